@@ -106,3 +106,24 @@ def interactions(encoded: DataFrame) -> DataFrame:
         dims.select("u").scalar().cast("long").alias("num_users"),
         dims.select("h").scalar().cast("long").alias("num_hotels"),
     )
+
+
+# Reference SQL (DuckDB).
+from reviewlens.operators.clean import CLEAN_REVIEWS_SQL
+
+ENCODED_SQL = f"""{CLEAN_REVIEWS_SQL},
+hotel_ids AS (SELECT hotel_url, row_number() OVER (ORDER BY min(line_no)) - 1 AS hotel_id FROM clean GROUP BY hotel_url),
+author_ids AS (SELECT author, row_number() OVER (ORDER BY min(line_no)) - 1 AS author_id FROM clean GROUP BY author),
+encoded AS (SELECT c.*, h.hotel_id, a.author_id FROM clean c JOIN hotel_ids h USING (hotel_url) JOIN author_ids a USING (author))"""
+
+ENCODE_IDS_SQL = f"WITH {ENCODED_SQL} SELECT line_no, hotel_id, author_id FROM encoded"
+
+COMPACT_IDS_SQL = f"""WITH {ENCODED_SQL},
+r AS (SELECT * FROM encoded WHERE rating IS NOT NULL AND NOT isnan(rating))
+SELECT line_no, (dense_rank() OVER (ORDER BY author_id) - 1)::BIGINT AS user_id,
+       (dense_rank() OVER (ORDER BY hotel_id) - 1)::BIGINT AS item_id FROM r"""
+
+INTERACTIONS_SQL = f"""WITH {ENCODED_SQL}
+SELECT line_no, author_id AS user_idx, hotel_id AS hotel_idx, rating,
+  (SELECT max(author_id) + 1 FROM encoded) AS num_users, (SELECT max(hotel_id) + 1 FROM encoded) AS num_hotels
+FROM encoded WHERE rating IS NOT NULL AND NOT isnan(rating)"""

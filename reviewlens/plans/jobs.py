@@ -82,3 +82,63 @@ def compact_ids(spark, base):
 
 def interactions(spark, base):
     return ids.interactions(ids.with_ids(clean.clean_reviews(_reviews(spark, base))))
+
+
+# Delivered feed
+from reviewlens.sources import feed as _feed
+
+
+def _feed_table(spark, base):
+    return read_table(spark, base, "review_feed")
+
+
+def validate_reviews(spark, base):
+    return _feed.validate_reviews(_feed_table(spark, base))
+
+
+def read_reviews(spark, base):
+    return _feed.read_reviews(_feed_table(spark, base))
+
+
+def count_records(spark, base):
+    return _feed.count_records(_feed_table(spark, base))
+
+
+def ingest_audit(spark, base):
+    return _feed.ingest_audit(_feed_table(spark, base))
+
+
+def feed_file_audit(spark, base):
+    return _feed.feed_file_audit(_feed_table(spark, base))
+
+
+# Features
+from reviewlens.operators import features as _features
+
+
+def _clean(spark, base):
+    return clean.clean_reviews(_reviews(spark, base))
+
+
+def flatten_sub_ratings(spark, base):
+    return _features.flatten_sub_ratings(_clean(spark, base))
+
+
+def impute_sub_ratings(spark, base):
+    return _features.impute_sub_ratings(_clean(spark, base))
+
+
+def content_features(spark, base):
+    return _features.content_features(_clean(spark, base))
+
+
+def feature_moments(spark, base):
+    return _features.feature_moments(_clean(spark, base))
+
+
+def standardize(spark, base):
+    return _features.standardize(_clean(spark, base))
+
+
+def describe_features(spark, base):
+    return _features.describe_features(_clean(spark, base))
