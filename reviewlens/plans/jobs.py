@@ -142,3 +142,80 @@ def standardize(spark, base):
 
 def describe_features(spark, base):
     return _features.describe_features(_clean(spark, base))
+
+
+# Sampling
+from reviewlens.operators import sampling as _sampling
+
+
+def sample_exact(spark, base):
+    return _sampling.sample_exact(_clean(spark, base)).select("line_no")
+
+
+def train_val_split(spark, base):
+    return _sampling.train_val_split(_clean(spark, base)).select("line_no", "split")
+
+
+# Items
+from reviewlens.operators import items as _items
+
+
+def _encoded(spark, base):
+    return ids.with_ids(_clean(spark, base))
+
+
+def pair_ratings(spark, base):
+    return _items.pair_ratings(_encoded(spark, base))
+
+
+def rating_matrix(spark, base):
+    return _items.rating_matrix(_items.pair_ratings(_encoded(spark, base)))
+
+
+def hotel_targets(spark, base):
+    return _items.hotel_targets(_items.pair_ratings(_encoded(spark, base)))
+
+
+# Evaluation of logged predictions and training histories
+from reviewlens.operators import evaluate as _evaluate
+
+
+def _predictions(spark, base):
+    return read_table(spark, base, "rating_predictions")
+
+
+def _history(spark, base):
+    return read_table(spark, base, "training_history")
+
+
+def regression_metrics(spark, base):
+    return _evaluate.regression_metrics(_predictions(spark, base), _reviews(spark, base))
+
+
+def model_leaderboard(spark, base):
+    return _evaluate.model_leaderboard(regression_metrics(spark, base))
+
+
+def baseline_metrics(spark, base):
+    return _evaluate.baseline_metrics(_predictions(spark, base), _reviews(spark, base))
+
+
+def prediction_comparison(spark, base):
+    return _evaluate.prediction_comparison(_predictions(spark, base), _reviews(spark, base))
+
+
+def residual_distribution(spark, base):
+    return _evaluate.residual_distribution(
+        _evaluate.scored_pairs(_predictions(spark, base), _reviews(spark, base)))
+
+
+def training_history_long(spark, base):
+    return _evaluate.training_history_long(_history(spark, base))
+
+
+def training_summary_table(spark, base):
+    return _evaluate.training_summary(_history(spark, base))
+
+
+def best_run_per_model(spark, base):
+    return _evaluate.best_run_per_model(_evaluate.training_summary(_history(spark, base)))
