@@ -52,10 +52,20 @@ def code_points(c: Column | str) -> Column:
 
 
 def tokens(c: Column | str) -> Column:
-    """Lower-cased letter/digit runs of a string; NULL gives an empty array."""
+    """Letter/digit runs of the lower-cased string; NULL gives an empty array."""
     return F.regexp_extract_all(F.lower(F.coalesce(_col(c), F.lit(""))),
                                 F.lit(TOKEN_PATTERN), 0)
 
 
+def raw_tokens(c: Column | str) -> Column:
+    """Letter/digit runs of the string as written, each then lower-cased."""
+    runs = F.regexp_extract_all(F.coalesce(_col(c), F.lit("")), F.lit(TOKEN_PATTERN), 0)
+    return F.transform(runs, lambda t: F.lower(t))
+
+
+def is_blank(c: Column) -> Column:
+    return c.rlike(f"^{WHITE_SPACE_CLASS}*$")
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c

@@ -219,3 +219,53 @@ def training_summary_table(spark, base):
 
 def best_run_per_model(spark, base):
     return _evaluate.best_run_per_model(_evaluate.training_summary(_history(spark, base)))
+
+
+# Text
+from reviewlens.functions.lexicon import Lexicon
+from reviewlens.operators import aspects as _aspects
+from reviewlens.operators import text as _text
+
+
+def lexicon(spark, base) -> Lexicon:
+    t = {n: read_table(spark, base, n) for n in
+         ("stop_words", "lemma_forms", "sentiment_lexicon", "sentiment_modifiers", "aspect_terms")}
+    return Lexicon.from_tables(t["stop_words"], t["lemma_forms"], t["sentiment_lexicon"],
+                               t["sentiment_modifiers"], t["aspect_terms"])
+
+
+def normalize_text(spark, base):
+    return _text.normalize_text(_clean(spark, base), lexicon(spark, base))
+
+
+def sentiment_scores(spark, base):
+    return _text.sentiment_scores(_clean(spark, base), lexicon(spark, base))
+
+
+def aspect_mentions(spark, base):
+    return _aspects.aspect_mentions(_clean(spark, base), lexicon(spark, base))
+
+
+def aspect_phrases(spark, base):
+    return _aspects.aspect_phrases(_clean(spark, base), lexicon(spark, base))
+
+
+def aspect_sentiment(spark, base):
+    return _aspects.aspect_sentiment(_clean(spark, base), lexicon(spark, base))
+
+
+def hotel_aspect_sentiment(spark, base):
+    return _aspects.hotel_aspect_sentiment(_clean(spark, base), lexicon(spark, base))
+
+
+def _processed(spark, base):
+    return _text.processed_tokens(_clean(spark, base), lexicon(spark, base))
+
+
+def tfidf_vocabulary(spark, base):
+    return _text.tfidf_vocabulary(_processed(spark, base))
+
+
+def tfidf(spark, base):
+    p = _processed(spark, base)
+    return _text.tfidf(p, _text.tfidf_vocabulary(p))
