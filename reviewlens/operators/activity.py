@@ -124,52 +124,58 @@ def hotel_rating_summary(reviews: DataFrame) -> DataFrame:
     return clean.groupBy(F.col("hotel_url").alias("hotel")).agg(*aggs)
 
 
-def unfiltered_statistics(reviews: DataFrame, min_reviews: int = 5) -> DataFrame:
-    """One row of raw-input statistics reported beside the active subset."""
-    counts = raw_counts(reviews)
-    stats = counts.groupBy("kind").agg(
-        F.min("n").alias("mn"), F.max("n").alias("mx"), F.avg("n").alias("avg"),
-        F.percentile(F.col("n").cast("double"), F.lit(0.5)).alias("med"),
-        F.count(F.lit(1)).alias("n_keys"))
+def _kind_stats(counts: DataFrame, kind: str, stats: tuple[str, ...]) -> list:
+    """Aggregates of n restricted to one kind, for a one-row summary."""
+    n = F.when(F.col("kind") == kind, F.col("n"))
+    make = {
+        "mean": lambda: F.avg(n), "avg": lambda: F.avg(n),
+        "median": lambda: F.percentile(n.cast("double"), F.lit(0.5)),
+        "min": lambda: F.min(n), "max": lambda: F.max(n),
+        "std": lambda: F.stddev_pop(n), "keys": lambda: F.count(n),
+    }
+    return [make[s]().alias(f"{kind}_{s}") for s in stats]
 
-    def pick(kind, c):
-        return stats.filter(F.col("kind") == kind).select(c).scalar()
 
+def unfiltered_statistics(reviews: DataFrame, min_reviews: int = 5) -> DataFrame:
+    """One row of raw-input statistics reported beside the active subset.
+
+    Per-kind statistics come from one conditional aggregation over the
+    key counts; the three one-row results are joined without a shuffle.
+    """
+    counts = raw_counts(reviews)
+    stats = counts.agg(*_kind_stats(counts, "hotel", ("keys", "min", "max", "avg", "median")),
+                       *_kind_stats(counts, "author", ("keys", "min", "max", "avg", "median")))
     totals = reviews.agg(F.count(F.lit(1)).alias("total_reviews"))
-    kept = filter_min_activity(reviews, min_reviews).agg(F.count(F.lit(1)))
-    return totals.select(
+    kept = filter_min_activity(reviews, min_reviews).agg(F.count(F.lit(1)).alias("kept_reviews"))
+    return totals.crossJoin(stats).crossJoin(kept).select(
         "total_reviews",
-        F.coalesce(pick("hotel", "n_keys"), F.lit(0)).cast("long").alias("unique_hotels"),
-        F.coalesce(pick("author", "n_keys"), F.lit(0)).cast("long").alias("unique_authors"),
-        pick("hotel", "mn").alias("hotel_min"), pick("hotel", "mx").alias("hotel_max"),
-        pick("hotel", "avg").alias("hotel_avg"), pick("hotel", "med").alias("hotel_median"),
-        pick("author", "mn").alias("author_min"), pick("author", "mx").alias("author_max"),
-        pick("author", "avg").alias("author_avg"), pick("author", "med").alias("author_median"),
-        kept.scalar().alias("kept_reviews"))
+        F.col("hotel_keys").alias("unique_hotels"), F.col("author_keys").alias("unique_authors"),
+        "hotel_min", "hotel_max", "hotel_avg", "hotel_median",
+        "author_min", "author_max", "author_avg", "author_median", "kept_reviews")
 
 
 def corpus_profile(reviews: DataFrame, k: int = 10) -> DataFrame:
-    """One row: totals, per-hotel and per-author distributions, top-k lists."""
-    counts = review_counts(reviews)
-    dist = distribution(counts)
-    top = top_keys(counts, k).groupBy("kind").agg(
-        F.array_sort(F.collect_list(F.struct("rank", "key", "n"))).alias("top"))
+    """One row: totals, per-hotel and per-author distributions, top-k lists.
 
-    def d(kind, c):
-        return dist.filter(F.col("kind") == kind).select(c).scalar()
+    The top lists are built from at most k rows per kind, and every part is
+    a one-row aggregate, so the final cross join is of single rows.
+    """
+    counts = review_counts(reviews)
+    stat_names = ("mean", "median", "min", "max", "std")
+    dist = counts.agg(*_kind_stats(counts, "hotel", stat_names), *_kind_stats(counts, "author", stat_names))
+    entry = "array<struct<key:string,n:bigint>>"
 
-    def t(kind):
-        lst = top.filter(F.col("kind") == kind).select(
-            F.transform("top", lambda x: F.struct(x["key"].alias("key"), x["n"].alias("n")))).scalar()
-        return F.coalesce(lst, F.array().cast("array<struct<key:string,n:bigint>>"))
+    def top_list(kind):
+        pairs = F.array_sort(F.collect_list(F.when(
+            F.col("kind") == kind, F.struct("rank", "key", "n"))))
+        return F.transform(pairs, lambda x: F.struct(x["key"].alias("key"), x["n"].alias("n"))) \
+                .cast(entry).alias(f"top_{kind}s")
 
-    out = corpus_totals(reviews).select("total_reviews", "unique_hotels", "unique_authors")
-    cols = ["total_reviews", "unique_hotels", "unique_authors"]
-    for kind in ("hotel", "author"):
-        for stat in ("mean", "median", "min", "max", "std"):
-            cols.append(d(kind, stat).alias(f"{kind}_{stat}"))
-    cols += [t("hotel").alias("top_hotels"), t("author").alias("top_authors")]
-    return out.select(*cols)
+    tops = top_keys(counts, k).agg(top_list("hotel"), top_list("author"))
+    return corpus_totals(reviews).crossJoin(dist).crossJoin(tops).select(
+        "total_reviews", "unique_hotels", "unique_authors",
+        *[f"{kind}_{s}" for kind in ("hotel", "author") for s in stat_names],
+        "top_hotels", "top_authors")
 
 
 # Reference SQL (DuckDB) for the queries above.
@@ -239,3 +245,17 @@ SELECT (SELECT count(*) FROM reviews) AS total_reviews,
   (SELECT count(*) FROM reviews r
     WHERE r.hotel_url IN (SELECT key FROM raw_counts WHERE kind = 'hotel' AND n >= 5)
       AND r.author IN (SELECT key FROM raw_counts WHERE kind = 'author' AND n >= 5)) AS kept_reviews"""
+
+CORPUS_REPORT_SQL = f"""WITH {CLEAN_COUNTS_SQL},
+st AS (SELECT kind, avg(n) AS mean, median(n::DOUBLE) AS median, min(n) AS mn, max(n) AS mx,
+              stddev_pop(n) AS std FROM counts GROUP BY kind),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY kind ORDER BY n DESC, key COLLATE "binary") AS r FROM counts),
+tops AS (SELECT kind, list({{'key': key, 'n': n}} ORDER BY r) AS top FROM ranked WHERE r <= 10 GROUP BY kind),
+tot AS (SELECT count(*) AS total_reviews, count(DISTINCT hotel_url) AS unique_hotels,
+               count(DISTINCT author) AS unique_authors FROM clean)
+SELECT tot.*,
+  h.mean AS hotel_mean, h.median AS hotel_median, h.mn AS hotel_min, h.mx AS hotel_max, h.std AS hotel_std,
+  a.mean AS author_mean, a.median AS author_median, a.mn AS author_min, a.mx AS author_max, a.std AS author_std,
+  coalesce((SELECT top FROM tops WHERE kind = 'hotel'), []) AS top_hotels,
+  coalesce((SELECT top FROM tops WHERE kind = 'author'), []) AS top_authors
+FROM tot LEFT JOIN st h ON h.kind = 'hotel' LEFT JOIN st a ON a.kind = 'author'"""

@@ -43,15 +43,15 @@ def dense_index(df: DataFrame, order_cols: list[str], out_col: str = "idx",
         n_buckets = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     bucket = _bucket_column(df, order_cols[0], n_buckets)
     ranked = df.withColumn(_BUCKET, bucket) \
-               .withColumn("_local", F.row_number().over(
+               .withColumn("_in_bucket", F.row_number().over(
                    Window.partitionBy(_BUCKET).orderBy(*order_cols)) - 1)
     # One row per range, so this window and the broadcast are bounded by n_buckets.
     sizes = ranked.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(
         Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     return ranked.join(F.broadcast(offsets.select(_BUCKET, "_offset")), _BUCKET) \
-                 .withColumn(out_col, (F.col("_offset") + F.col("_local")).cast("long")) \
-                 .drop(_BUCKET, "_local", "_offset")
+                 .withColumn(out_col, (F.col("_offset") + F.col("_in_bucket")).cast("long")) \
+                 .drop(_BUCKET, "_in_bucket", "_offset")
 
 
 def first_seen_dictionary(df: DataFrame, key_col: str, order_col: str = "line_no") -> DataFrame:

@@ -8,8 +8,21 @@ collected; the caller decides when to run, show or write the result.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from reviewlens.functions.lexicon import Lexicon
 from reviewlens.operators import activity, clean, ids
+from reviewlens.operators import aspects as _aspects
+from reviewlens.operators import evaluate as _evaluate
+from reviewlens.operators import features as _features
+from reviewlens.operators import items as _items
+from reviewlens.operators import sampling as _sampling
+from reviewlens.operators import text as _text
+from reviewlens.session import run_folder
+from reviewlens.sources import dictionaries as _dicts
+from reviewlens.sources import feed as _feed
+from reviewlens.sources import reports as _reports
+from reviewlens.sources import shards as _shards
 from reviewlens.sources.tables import read_table
 
 
@@ -85,7 +98,6 @@ def interactions(spark, base):
 
 
 # Delivered feed
-from reviewlens.sources import feed as _feed
 
 
 def _feed_table(spark, base):
@@ -113,7 +125,6 @@ def feed_file_audit(spark, base):
 
 
 # Features
-from reviewlens.operators import features as _features
 
 
 def _clean(spark, base):
@@ -145,7 +156,6 @@ def describe_features(spark, base):
 
 
 # Sampling
-from reviewlens.operators import sampling as _sampling
 
 
 def sample_exact(spark, base):
@@ -157,7 +167,6 @@ def train_val_split(spark, base):
 
 
 # Items
-from reviewlens.operators import items as _items
 
 
 def _encoded(spark, base):
@@ -177,7 +186,6 @@ def hotel_targets(spark, base):
 
 
 # Evaluation of logged predictions and training histories
-from reviewlens.operators import evaluate as _evaluate
 
 
 def _predictions(spark, base):
@@ -214,7 +222,9 @@ def training_history_long(spark, base):
 
 
 def training_summary_table(spark, base):
-    return _evaluate.training_summary(_history(spark, base))
+    """Per-run summary, written as CSV with a header and read back."""
+    return _reports.write_csv_summary(_evaluate.training_summary(_history(spark, base)),
+                                      run_folder(spark, "training_summary"))
 
 
 def best_run_per_model(spark, base):
@@ -222,9 +232,6 @@ def best_run_per_model(spark, base):
 
 
 # Text
-from reviewlens.functions.lexicon import Lexicon
-from reviewlens.operators import aspects as _aspects
-from reviewlens.operators import text as _text
 
 
 def lexicon(spark, base) -> Lexicon:
@@ -269,3 +276,85 @@ def tfidf_vocabulary(spark, base):
 def tfidf(spark, base):
     p = _processed(spark, base)
     return _text.tfidf(p, _text.tfidf_vocabulary(p))
+
+
+def quarantine_rejects(spark, base):
+    """Rejected delivered lines, written to a quarantine table."""
+    rejects = _feed.quarantine_rejects(_feed_table(spark, base))
+    return _reports.write_table(rejects, run_folder(spark, "quarantine"))
+
+
+# Reports
+def corpus_report(spark, base):
+    """One-row corpus profile, written as one JSON document."""
+    return _reports.write_json_report(activity.corpus_profile(_reviews(spark, base)),
+                                      run_folder(spark, "corpus_report"))
+
+
+def active_subset_report(spark, base):
+    """Raw-input statistics of the active-subset preparation, as JSON."""
+    return _reports.write_json_report(activity.unfiltered_statistics(_reviews(spark, base)),
+                                      run_folder(spark, "active_subset_report"))
+
+
+# Shards
+SHARD_COLUMNS = ("line_no", "hotel_url", "author", "rating")
+
+
+def _written_shards(spark, base, chunk_size=_shards.DEFAULT_CHUNK_SIZE):
+    path = run_folder(spark, "shards")
+    _shards.write_shards(_clean(spark, base).select(*SHARD_COLUMNS), path, chunk_size)
+    return path
+
+
+def write_shards(spark, base, chunk_size=_shards.DEFAULT_CHUNK_SIZE):
+    path = _written_shards(spark, base, chunk_size)
+    return _shards.read_shards(spark, path).select("line_no", "shard")
+
+
+def read_shards(spark, base, shard=None, chunk_size=_shards.DEFAULT_CHUNK_SIZE):
+    path = _written_shards(spark, base, chunk_size)
+    return _shards.read_shards(spark, path, shard).select("line_no", "shard", "hotel_url", "author", "rating")
+
+
+def shard_manifest(spark, base, chunk_size=_shards.DEFAULT_CHUNK_SIZE):
+    return _shards.read_manifest(spark, _written_shards(spark, base, chunk_size))
+
+
+def dataset_status(spark, base, chunk_size=_shards.DEFAULT_CHUNK_SIZE):
+    return _shards.dataset_status(shard_manifest(spark, base, chunk_size))
+
+
+def shard_offsets(spark, base, chunk_size=_shards.DEFAULT_CHUNK_SIZE):
+    return _shards.shard_offsets(shard_manifest(spark, base, chunk_size))
+
+
+def merge_counts(spark, base, chunk_size=_shards.DEFAULT_CHUNK_SIZE):
+    path = _written_shards(spark, base, chunk_size)
+    return _shards.merge_counts(_shards.shard_counts(_shards.read_shards(spark, path)))
+
+
+def training_batches(spark, base, chunk_size=_shards.DEFAULT_CHUNK_SIZE, batch_size=64, seed=42):
+    path = _written_shards(spark, base, chunk_size)
+    return _sampling.training_batches(_shards.read_shards(spark, path), batch_size, seed) \
+        .select("line_no", "shard", "batch", "position")
+
+
+# Stored dictionaries
+def id_dictionary_store(spark, base):
+    """Clean reviews in two batches (first half by line_no, then the rest);
+    each batch extends the stored hotel and author dictionaries."""
+    rows = _clean(spark, base).select("line_no", "hotel_url", "author")
+    n = rows.count()
+    numbered = ids.dense_index(rows, ["line_no"], "_pos")
+    batches = numbered.withColumn("batch", F.when(F.col("_pos") < n // 2, 1).otherwise(2))
+    dataset = run_folder(spark, "dataset")
+    out = None
+    for b in (1, 2):
+        part = batches.filter(F.col("batch") == b)
+        for kind, col in (("hotel", "hotel_url"), ("author", "author")):
+            d = _dicts.extend_dictionary(spark, dataset, kind, part, col, b)
+            if b == 2:
+                d = d.select(F.lit(kind).alias("kind"), "key", "id", "batch")
+                out = d if out is None else out.unionByName(d)
+    return out
