@@ -13,3 +13,11 @@ cluster. Sub-packages:
 """
 
 __all__ = ["functions", "operators", "plans", "sources", "streaming"]
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Python tasks (pandas kernels, training steps) are shipped by value, so
+# executors run them without the package being installed there.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

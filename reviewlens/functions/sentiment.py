@@ -28,33 +28,47 @@ BEFORE_CONTRAST = 0.5
 DISTANCE_SCALE = (1.0, 0.95, 0.9)
 
 
+def _shifted(arr: Column, d: int, fill: float, n: Column) -> Column:
+    """``arr`` moved right by ``d`` places (``fill`` in front), same length."""
+    return F.slice(F.concat(F.array_repeat(F.lit(fill), d), arr), 1, n)
+
+
 def final_valences(toks: Column, lex: Lexicon) -> Column:
-    """Per-token valence after boosters, negators and contrast."""
+    """Per-token valence after boosters, negators and contrast.
+
+    Linear in the number of tokens: the modifier arrays are shifted by one,
+    two and three places and combined element-wise, and the contrast factor
+    is built from the position of the first contrast word, so no lambda
+    body looks at any other array.
+    """
     val_map = lex.valence_map()
     boost_map = map_literal(lex.modifier_weights("booster", "dampener"), "double")
     neg_map = map_literal(lex.modifier_weights("negator"), "double")
     contrast = lex.modifier_weights("contrast")
     contrast_weight = max(contrast.values()) if contrast else 1.0
 
+    n = F.size(toks)
     vals = F.transform(toks, lambda t: F.coalesce(F.try_element_at(val_map, t), F.lit(0.0)))
     boosts = F.transform(toks, lambda t: F.coalesce(F.try_element_at(boost_map, t), F.lit(0.0)))
     negs = F.transform(toks, lambda t: F.coalesce(F.try_element_at(neg_map, t), F.lit(1.0)))
-    first_contrast = F.array_position(
-        F.transform(toks, lambda t: t.isin(*contrast) if contrast else F.lit(False)), True)
-
-    def at(arr, i, d, default):
-        return F.when(i >= d, F.element_at(arr, i - d + 1)).otherwise(F.lit(default))
-
-    def one(v, i):
-        boost = sum(at(boosts, i, d + 1, 0.0) * s for d, s in enumerate(DISTANCE_SCALE))
-        neg = at(negs, i, 1, 1.0) * at(negs, i, 2, 1.0) * at(negs, i, 3, 1.0)
-        factor = (F.when(first_contrast == 0, F.lit(1.0))
-                  .when(i + 1 < first_contrast, F.lit(BEFORE_CONTRAST))
-                  .when(i + 1 > first_contrast, F.lit(contrast_weight))
-                  .otherwise(F.lit(1.0)))
-        return (v + F.signum(v) * boost) * neg * factor
-
-    return F.transform(vals, lambda v, i: one(v, i))
+
+    b = [_shifted(boosts, d + 1, 0.0, n) for d in range(3)]
+    boost = F.zip_with(F.zip_with(b[0], b[1], lambda x, y: x * DISTANCE_SCALE[0] + y * DISTANCE_SCALE[1]),
+                       b[2], lambda x, y: x + y * DISTANCE_SCALE[2])
+    g = [_shifted(negs, d + 1, 1.0, n) for d in range(3)]
+    neg = F.zip_with(F.zip_with(g[0], g[1], lambda x, y: x * y), g[2], lambda x, y: x * y)
+
+    if contrast:
+        first = F.array_position(F.transform(toks, lambda t: t.isin(*contrast)), True).cast("int")
+        factor = F.when(first == 0, F.array_repeat(F.lit(1.0), n)).otherwise(F.concat(
+            F.array_repeat(F.lit(BEFORE_CONTRAST), first - 1), F.array(F.lit(1.0)),
+            F.array_repeat(F.lit(contrast_weight), n - first)))
+    else:
+        factor = F.array_repeat(F.lit(1.0), n)
+
+    boosted = F.zip_with(vals, boost, lambda v, x: v + F.signum(v) * x)
+    negated = F.zip_with(boosted, neg, lambda v, x: v * x)
+    return F.zip_with(negated, factor, lambda v, x: v * x)
 
 
 def scores_from_valences(v: Column) -> Column:

@@ -48,11 +48,18 @@ def flatten_sub_ratings(clean: DataFrame, keys: list[str] | None = None) -> Data
         F.try_element_at("property_dict", F.col("p.k")).alias("value"))
 
 
-def imputed_sub_ratings(clean: DataFrame) -> list[Column]:
-    """The six known sub-ratings, missing values replaced by the dataset mean."""
-    means = clean.agg(*[F.avg(_sub(k)).alias(f"m{i}") for i, k in enumerate(KNOWN_SUB_RATINGS)])
-    return [F.coalesce(_sub(k), means.select(f"m{i}").scalar()).alias(sub_rating_name(k))
-            for i, k in enumerate(KNOWN_SUB_RATINGS)]
+def fit_sub_rating_means(clean: DataFrame) -> list:
+    """Dataset mean of each known sub-rating (None when never present):
+    one aggregation, six numbers to the driver."""
+    row = clean.agg(*[F.avg(_sub(k)).alias(f"m{i}") for i, k in enumerate(KNOWN_SUB_RATINGS)]).first()
+    return [row[f"m{i}"] for i in range(len(KNOWN_SUB_RATINGS))]
+
+
+def imputed_sub_ratings(clean: DataFrame, means: list | None = None) -> list[Column]:
+    """The six known sub-ratings, missing values replaced by the fitted mean."""
+    means = fit_sub_rating_means(clean) if means is None else means
+    return [F.coalesce(_sub(k), F.lit(m).cast("double")).alias(sub_rating_name(k))
+            for k, m in zip(KNOWN_SUB_RATINGS, means)]
 
 
 def impute_sub_ratings(clean: DataFrame) -> DataFrame:

@@ -5,8 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewlens.functions.lexicon import Lexicon
 from reviewlens.functions.text import usable_rating
+from reviewlens.operators.features import imputed_sub_ratings
 from reviewlens.operators.ids import ENCODED_SQL
+from reviewlens.operators.text import SENTIMENT_COLUMNS, processed_tokens, with_sentiment
+
+# The 14 entries of a review's profile vector, in order.
+PROFILE_FEATURES = ("rating_sleep_quality", "rating_value", "rating_rooms", "rating_service",
+                    "rating_cleanliness", "rating_location") + SENTIMENT_COLUMNS
 
 
 def pair_ratings(encoded: DataFrame) -> DataFrame:
@@ -32,6 +39,32 @@ def hotel_targets(pairs: DataFrame, min_raters: int = 5) -> DataFrame:
         .filter(F.col("n_raters") > min_raters)
 
 
+def review_vectors(encoded: DataFrame, lex: Lexicon) -> DataFrame:
+    """Encoded clean reviews plus ``features``: the 14-entry profile vector
+    (six mean-imputed sub-ratings, then text and title sentiment)."""
+    with_subs = encoded.select("*", *imputed_sub_ratings(encoded))
+    scored = with_sentiment(processed_tokens(with_subs, lex), lex)
+    return scored.withColumn("features", F.array(*[F.col(c).cast("double") for c in PROFILE_FEATURES]))
+
+
+def hotel_profiles(vectors: DataFrame, col: str = "features") -> DataFrame:
+    """(hotel_id, profile, n_reviews): entry-wise mean per hotel.
+
+    The mean of each entry is a partial aggregation, so a hotel holding a
+    large share of the reviews is summed inside each task before the
+    shuffle. An entry null on every review of a hotel stays null.
+    """
+    width = len(PROFILE_FEATURES)
+    agg = vectors.groupBy("hotel_id").agg(
+        F.count(F.lit(1)).alias("n_reviews"), *[F.avg(F.col(col)[i]).alias(f"_m{i}") for i in range(width)])
+    return agg.select("hotel_id", F.array(*[f"_m{i}" for i in range(width)]).alias("profile"), "n_reviews")
+
+
+def hotel_training_set(profiles: DataFrame, targets: DataFrame) -> DataFrame:
+    """Profiles of hotels that have a target, with the target."""
+    return profiles.join(targets.select("hotel_id", "target"), "hotel_id").select("hotel_id", "profile", "target")
+
+
 PAIRS_SQL = f"""{ENCODED_SQL},
 pairs AS (SELECT author_id, hotel_id, avg(rating) AS rating, count(*) AS n FROM encoded
           WHERE rating IS NOT NULL AND NOT isnan(rating) GROUP BY 1, 2)"""

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from reviewlens.functions.lexicon import Lexicon
 from reviewlens.functions.sentiment import final_valences, scores_from_valences
 from reviewlens.functions.text import tokens
+from reviewlens.session import spread
 
 
 def processed_tokens(clean: DataFrame, lex: Lexicon) -> DataFrame:
@@ -23,7 +24,7 @@ def processed_tokens(clean: DataFrame, lex: Lexicon) -> DataFrame:
     def norm(c):
         kept = F.filter(tokens(c), lambda t: ~lex.is_stop(t))
         return F.transform(kept, lambda t: lex.lemma(t))
-    return clean.withColumn("text_tokens", norm("text")).withColumn("title_tokens", norm("title"))
+    return spread(clean).withColumns({"text_tokens": norm("text"), "title_tokens": norm("title")})
 
 
 def normalize_text(clean: DataFrame, lex: Lexicon) -> DataFrame:
@@ -38,14 +39,12 @@ SENTIMENT_PARTS = (("compound", "compound"), ("positive", "positive"),
 
 def with_sentiment(processed: DataFrame, lex: Lexicon) -> DataFrame:
     """Adds the eight ``{text,title}_sentiment_*`` columns."""
-    out = processed
-    for field in ("text", "title"):
-        out = out.withColumn(f"_v_{field}", final_valences(F.col(f"{field}_tokens"), lex))
-        out = out.withColumn(f"_s_{field}", scores_from_valences(F.col(f"_v_{field}")))
-        for part, _ in SENTIMENT_PARTS:
-            out = out.withColumn(f"{field}_sentiment_{part}", F.col(f"_s_{field}.{part}"))
-        out = out.drop(f"_v_{field}", f"_s_{field}")
-    return out
+    fields = ("text", "title")
+    out = processed.withColumns({f"_v_{f}": final_valences(F.col(f"{f}_tokens"), lex) for f in fields})
+    out = out.withColumns({f"_s_{f}": scores_from_valences(F.col(f"_v_{f}")) for f in fields})
+    return out.withColumns({f"{f}_sentiment_{part}": F.col(f"_s_{f}.{part}")
+                            for f in fields for part, _ in SENTIMENT_PARTS}) \
+              .drop(*[f"_v_{f}" for f in fields], *[f"_s_{f}" for f in fields])
 
 
 SENTIMENT_COLUMNS = tuple(f"{f}_sentiment_{p}" for f in ("text", "title") for p, _ in SENTIMENT_PARTS)
@@ -59,8 +58,8 @@ def sentiment_scores(clean: DataFrame, lex: Lexicon) -> DataFrame:
 def term_counts(processed: DataFrame, min_chars: int = 2) -> DataFrame:
     """(line_no, term, tf) over processed text plus title."""
     terms = F.filter(F.concat("text_tokens", "title_tokens"), lambda t: F.length(t) >= min_chars)
-    return processed.select("line_no", F.explode(terms).alias("term")) \
-                    .groupBy("line_no", "term").agg(F.count(F.lit(1)).alias("tf"))
+    exploded = processed.select("line_no", F.explode_outer(terms).alias("term"))
+    return exploded.filter(F.col("term").isNotNull()).groupBy("line_no", "term").agg(F.count(F.lit(1)).alias("tf"))
 
 
 def tfidf_vocabulary(processed: DataFrame, max_features: int = 1000, min_df: int = 5,

@@ -17,6 +17,7 @@ from reviewlens.operators import evaluate as _evaluate
 from reviewlens.operators import features as _features
 from reviewlens.operators import items as _items
 from reviewlens.operators import sampling as _sampling
+from reviewlens.operators import similarity as _similarity
 from reviewlens.operators import text as _text
 from reviewlens.session import run_folder
 from reviewlens.sources import dictionaries as _dicts
@@ -358,3 +359,35 @@ def id_dictionary_store(spark, base):
                 d = d.select(F.lit(kind).alias("kind"), "key", "id", "batch")
                 out = d if out is None else out.unionByName(d)
     return out
+
+
+# Hotel profiles and similarity
+def review_vectors(spark, base):
+    return _items.review_vectors(_encoded(spark, base), lexicon(spark, base))
+
+
+def hotel_profiles(spark, base):
+    return _items.hotel_profiles(review_vectors(spark, base))
+
+
+def hotel_training_set(spark, base):
+    encoded = _encoded(spark, base)
+    profiles = _items.hotel_profiles(_items.review_vectors(encoded, lexicon(spark, base)))
+    return _items.hotel_training_set(profiles, _items.hotel_targets(_items.pair_ratings(encoded)))
+
+
+def _hotel_unit_vectors(spark, base):
+    """Standardised unit profiles. The profile table (one row per hotel) is
+    checkpointed to the shared folder first, which cuts the long text and
+    id lineage before the search reads it several times."""
+    run_folder(spark, "profiles")
+    profiles = hotel_profiles(spark, base).checkpoint()
+    return _similarity.standardized_unit_vectors(profiles, width=len(_items.PROFILE_FEATURES))
+
+
+def similar_hotels(spark, base, k=5):
+    return _similarity.nearest_exact(_hotel_unit_vectors(spark, base), k)
+
+
+def similar_hotels_approx(spark, base, k=5):
+    return _similarity.nearest_approx(_hotel_unit_vectors(spark, base), k)

@@ -59,3 +59,14 @@ def shared_folder(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique sub-folder of the shared folder for one job's output."""
     return os.path.join(shared_folder(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def spread(df, key: str = "line_no"):
+    """Hash-repartition ``df`` by ``key`` when it has fewer partitions than
+    the session's parallelism, so CPU-heavy per-row work (tokenising,
+    JSON parsing, scoring) uses every core. Large inputs already have many
+    file splits and are returned unchanged, without a shuffle."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, key)

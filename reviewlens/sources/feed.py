@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.functions.text import strip_ws, usable_identity
+from reviewlens.session import spread
 
 # The seven keys every raw review object must hold (values may be null).
 REQUIRED_KEYS = ("hotel_url", "author", "date", "rating", "title", "text", "property_dict")
@@ -36,7 +37,7 @@ def parse_lines(feed: DataFrame, line_col: str = "line") -> DataFrame:
                  (F.try_variant_get(arr[1], "$", "string") == F.lit(END_MARKER)),
                  F.try_variant_get(arr[0], "$", "map<string,variant>"))
     required = F.array(*[F.lit(k) for k in REQUIRED_KEYS])
-    return feed.withColumn("_obj", obj) \
+    return spread(feed, "feed_id").withColumn("_obj", obj) \
         .withColumn("is_object", F.col("_obj").isNotNull()) \
         .withColumn("missing_keys", F.when(
             F.col("is_object"),
