@@ -25,6 +25,7 @@ from reviewlens.sources import feed as _feed
 from reviewlens.sources import reports as _reports
 from reviewlens.sources import shards as _shards
 from reviewlens.sources.tables import read_table
+from reviewlens.streaming import ingest as _ingest
 
 
 def _reviews(spark: SparkSession, base: str) -> DataFrame:
@@ -391,3 +392,18 @@ def similar_hotels(spark, base, k=5):
 
 def similar_hotels_approx(spark, base, k=5):
     return _similarity.nearest_approx(_hotel_unit_vectors(spark, base), k)
+
+
+# Streaming
+def resumable_ingest(spark, base):
+    """Ingest the delivered feed as a stream; returns the ingested reviews."""
+    dataset = run_folder(spark, "stream_dataset")
+    _ingest.run_ingest(spark, _ingest.feed_stream(spark, f"{base.rstrip('/')}/review_feed.parquet"), dataset)
+    return _ingest.ingested_reviews(spark, dataset)
+
+
+def feed_hotel_counts_stream(spark, base):
+    """Per-hotel running count and mean rating maintained by a stream."""
+    folder = run_folder(spark, "hotel_counts")
+    _ingest.run_hotel_counts(spark, _ingest.feed_stream(spark, f"{base.rstrip('/')}/review_feed.parquet"), folder)
+    return spark.read.parquet(f"{folder}/result")

@@ -66,6 +66,8 @@ def spread(df, key: str = "line_no"):
     the session's parallelism, so CPU-heavy per-row work (tokenising,
     JSON parsing, scoring) uses every core. Large inputs already have many
     file splits and are returned unchanged, without a shuffle."""
+    if df.isStreaming:
+        return df
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
