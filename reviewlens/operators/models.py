@@ -65,6 +65,10 @@ def train_network(kind: str, train: DataFrame, val: DataFrame, width: int,
     """Fit a network of ``kind`` on (features, label) rows; (model, history)."""
     mean, std = fit_scaler(train, width)
     model = neural.new_model(kind, width, mean, std, seed=(cfg or neural.TrainConfig()).seed)
+    # Start the rating output at the training mean, so training learns
+    # deviations from it rather than spending its first steps on the offset.
+    out = model.nets["head" if kind == "autoencoder" else "net"][-1]
+    out["b"] = np.full_like(out["b"], mean_label(train))
     return neural.fit(train, val, model, cfg)
 
 

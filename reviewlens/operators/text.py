@@ -82,3 +82,42 @@ def tfidf(processed: DataFrame, vocabulary: DataFrame) -> DataFrame:
         .withColumn("w", F.col("tf") * F.col("idf"))
     norm = F.sqrt(F.sum(F.col("w") * F.col("w")).over(Window.partitionBy("line_no")))
     return raw.select("line_no", "term_idx", (F.col("w") / norm).alias("weight"))
+
+
+# Reference SQL (DuckDB).
+from reviewlens.operators.clean import CLEAN_REVIEWS_SQL
+
+_TOKEN_RE = r"[\p{L}\p{N}]+"
+PROCESSED_TOKENS_SQL = rf"""{CLEAN_REVIEWS_SQL},
+raw_toks AS (
+  SELECT line_no, 'text' AS field, unnest(t) AS tok, generate_subscripts(t, 1) AS pos
+  FROM (SELECT line_no, regexp_extract_all(lower(coalesce(text, '')), '{_TOKEN_RE}') AS t FROM clean)
+  UNION ALL
+  SELECT line_no, 'title', unnest(t), generate_subscripts(t, 1)
+  FROM (SELECT line_no, regexp_extract_all(lower(coalesce(title, '')), '{_TOKEN_RE}') AS t FROM clean)),
+kept AS (
+  SELECT r.line_no, r.field, r.pos, coalesce(l.lemma, r.tok) AS tok
+  FROM raw_toks r LEFT JOIN lemma_forms l ON l.form = r.tok
+  WHERE r.tok NOT IN (SELECT word FROM stop_words))"""
+
+NORMALIZE_TEXT_SQL = f"""WITH {PROCESSED_TOKENS_SQL}
+SELECT c.line_no,
+  coalesce(string_agg(k.tok, ' ' ORDER BY k.pos) FILTER (WHERE k.field = 'text'), '') AS processed_text,
+  coalesce(string_agg(k.tok, ' ' ORDER BY k.pos) FILTER (WHERE k.field = 'title'), '') AS processed_title
+FROM clean c LEFT JOIN kept k USING (line_no) GROUP BY c.line_no"""
+
+VOCABULARY_SQL = f"""{PROCESSED_TOKENS_SQL},
+terms AS (SELECT line_no, tok AS term FROM kept WHERE length(tok) >= 2),
+n AS (SELECT count(*) AS n FROM clean),
+stats AS (SELECT term, count(DISTINCT line_no) AS df, count(*) AS total FROM terms GROUP BY term),
+top AS (SELECT * FROM stats, n WHERE df >= 5 AND df <= 0.95 * n.n
+        ORDER BY total DESC, term COLLATE "binary" LIMIT 1000),
+vocab AS (SELECT (row_number() OVER (ORDER BY term COLLATE "binary") - 1)::INTEGER AS term_idx, term, df, total,
+                 ln((1 + n) / (1 + df)) + 1 AS idf FROM top)"""
+
+TFIDF_VOCABULARY_SQL = f"WITH {VOCABULARY_SQL} SELECT term_idx, term, df, total, idf FROM vocab"
+
+TFIDF_SQL = f"""WITH {VOCABULARY_SQL},
+tf AS (SELECT line_no, term, count(*) AS tf FROM terms GROUP BY line_no, term),
+w AS (SELECT tf.line_no, v.term_idx, tf.tf * v.idf AS w FROM tf JOIN vocab v USING (term))
+SELECT line_no, term_idx, w / sqrt(sum(w * w) OVER (PARTITION BY line_no)) AS weight FROM w"""

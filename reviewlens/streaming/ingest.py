@@ -42,13 +42,13 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
 
 
 def feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The delivered-feed table at ``path`` (a folder of Parquet files, or
-    one Parquet file) as a streaming DataFrame."""
+    """The delivered-feed table at ``path`` (a folder of Parquet files, a
+    glob of such folders, or one Parquet file) as a streaming DataFrame."""
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    if _is_directory(spark, path):
+    if any(ch in path for ch in "*?[{") or _is_directory(spark, path):
         return reader.parquet(path)
     parent, name = path.rstrip("/").rsplit("/", 1)
     return reader.option("pathGlobFilter", name).parquet(parent)
