@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Largest word table embedded in an expression.
-MAX_INLINE_ENTRIES = 20_000
+MAX_INLINE_ENTRIES = 50_000
 
 
 def _bounded_rows(df: DataFrame, what: str):
@@ -62,6 +62,28 @@ class Lexicon:
                    mods,
                    word_map(aspect_terms, "term", "aspect"))
 
+    @classmethod
+    def from_union(cls, stop_words: DataFrame, lemma_forms: DataFrame, sentiment_lexicon: DataFrame,
+                   sentiment_modifiers: DataFrame, aspect_terms: DataFrame) -> "Lexicon":
+        """The same as ``from_tables`` with one job: the five tables are
+        unioned into (table, a, b, c) rows and collected once, after the
+        same size check."""
+        def rows(df, name, a, b=None, c=None):
+            return df.select(F.lit(name).alias("t"), F.col(a).cast("string").alias("a"),
+                             (F.col(b).cast("string") if b else F.lit(None).cast("string")).alias("b"),
+                             (F.col(c).cast("double") if c else F.lit(None).cast("double")).alias("c"))
+        union = rows(stop_words, "stop", "word") \
+            .unionByName(rows(lemma_forms, "lemma", "form", "lemma")) \
+            .unionByName(rows(sentiment_lexicon, "valence", "term", None, "valence")) \
+            .unionByName(rows(sentiment_modifiers, "modifier", "term", "kind", "weight")) \
+            .unionByName(rows(aspect_terms, "aspect", "term", "aspect"))
+        got = [r for r in _bounded_rows(union, "word tables") if r.a is not None]
+        return cls(sorted({r.a for r in got if r.t == "stop"}),
+                   {r.a: r.b for r in got if r.t == "lemma"},
+                   {r.a: float(r.c) for r in got if r.t == "valence"},
+                   {r.a: (r.b, float(r.c)) for r in got if r.t == "modifier"},
+                   {r.a: r.b for r in got if r.t == "aspect"})
+
     # Lookups -----------------------------------------------------------
     def is_stop(self, t: Column) -> Column:
         return t.isin(*self.stop_words) if self.stop_words else F.lit(False)

@@ -1,9 +1,10 @@
 """Dense numbering and id dictionaries.
 
 ``dense_index`` numbers rows 0..n-1 by an order without sending every row to
-one task: rows are cut into value ranges (approximate quantiles of the first
-order column), each range is numbered by its own window, and a running sum of
-the range sizes (one small row per range) gives each range its offset.
+one task: rows are cut into equal-width value ranges of the first order
+column (its bounds are scalar subqueries, so the plan stays lazy and needs
+no extra job), each range is numbered by its own window, and a running sum
+of the range sizes (one small row per range) gives each range its offset.
 """
 
 from __future__ import annotations
@@ -17,18 +18,15 @@ _BUCKET = "_range_bucket"
 
 
 def _bucket_column(df: DataFrame, first: str, n_buckets: int):
+    """Range number of the first order column, monotone in its value, so
+    equal values share a bucket and bucket order agrees with row order."""
     if n_buckets <= 1:
         return F.lit(0)
-    probs = [i / n_buckets for i in range(1, n_buckets)]
-    cuts = sorted(set(df.approxQuantile(first, probs, 1.0 / (4 * n_buckets))))
-    if not cuts:
-        return F.lit(0)
-    # Bucket = number of cut points not above the value; equal values always
-    # land in the same bucket, so the order across buckets is consistent.
-    expr = F.lit(0)
-    for i, cut in enumerate(cuts):
-        expr = F.when(F.col(first) >= F.lit(cut), F.lit(i + 1)).otherwise(expr)
-    return expr
+    bounds = df.agg(F.min(first).cast("double").alias("lo"), F.max(first).cast("double").alias("hi"))
+    lo, hi = bounds.select("lo").scalar(), bounds.select("hi").scalar()
+    width = F.greatest((hi - lo) / F.lit(n_buckets), F.lit(1e-300))
+    raw = F.floor((F.col(first).cast("double") - lo) / width)
+    return F.least(F.greatest(F.coalesce(raw, F.lit(0)), F.lit(0)), F.lit(n_buckets - 1)).cast("int")
 
 
 def dense_index(df: DataFrame, order_cols: list[str], out_col: str = "idx",

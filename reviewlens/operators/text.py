@@ -77,8 +77,14 @@ def tfidf_vocabulary(processed: DataFrame, max_features: int = 1000, min_df: int
 
 
 def tfidf(processed: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """(line_no, term_idx, weight), L2-normalised per review."""
-    raw = term_counts(processed).join(F.broadcast(vocabulary.select("term", "term_idx", "idf")), "term") \
+    """(line_no, term_idx, weight), L2-normalised per review.
+
+    Documents are hash-partitioned by line_no once; the per-document term
+    counts and the norm window then reuse that partitioning, and the
+    vocabulary (at most ``max_features`` rows) is broadcast.
+    """
+    docs = processed.repartition("line_no")
+    raw = term_counts(docs).join(F.broadcast(vocabulary.select("term", "term_idx", "idf")), "term") \
         .withColumn("w", F.col("tf") * F.col("idf"))
     norm = F.sqrt(F.sum(F.col("w") * F.col("w")).over(Window.partitionBy("line_no")))
     return raw.select("line_no", "term_idx", (F.col("w") / norm).alias("weight"))

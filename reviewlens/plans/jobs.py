@@ -239,8 +239,8 @@ def best_run_per_model(spark, base):
 def lexicon(spark, base) -> Lexicon:
     t = {n: read_table(spark, base, n) for n in
          ("stop_words", "lemma_forms", "sentiment_lexicon", "sentiment_modifiers", "aspect_terms")}
-    return Lexicon.from_tables(t["stop_words"], t["lemma_forms"], t["sentiment_lexicon"],
-                               t["sentiment_modifiers"], t["aspect_terms"])
+    return Lexicon.from_union(t["stop_words"], t["lemma_forms"], t["sentiment_lexicon"],
+                              t["sentiment_modifiers"], t["aspect_terms"])
 
 
 def normalize_text(spark, base):
