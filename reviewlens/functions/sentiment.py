@@ -88,3 +88,38 @@ def scores_from_valences(v: Column) -> Column:
 
 def sentiment(toks: Column, lex: Lexicon) -> Column:
     return scores_from_valences(final_valences(toks, lex))
+
+
+# Reference SQL (DuckDB) of the rules over a token table
+# ``toks(line_no, field, pos, tok)`` with consecutive positions per field.
+SENTIMENT_FROM_TOKENS_SQL = """
+mods AS (SELECT term, kind, weight FROM sentiment_modifiers),
+tv AS (
+  SELECT t.line_no, t.field, t.pos, t.tok, coalesce(l.valence, 0.0) AS v,
+         CASE WHEN m.kind IN ('booster', 'dampener') THEN m.weight ELSE 0.0 END AS bw,
+         CASE WHEN m.kind = 'negator' THEN m.weight ELSE 1.0 END AS nw,
+         m.kind = 'contrast' AS is_contrast
+  FROM toks t LEFT JOIN sentiment_lexicon l ON l.term = t.tok LEFT JOIN mods m ON m.term = t.tok),
+tw AS (
+  SELECT *,
+    coalesce(lag(bw, 1) OVER w, 0.0) AS b1, coalesce(lag(bw, 2) OVER w, 0.0) AS b2, coalesce(lag(bw, 3) OVER w, 0.0) AS b3,
+    coalesce(lag(nw, 1) OVER w, 1.0) AS n1, coalesce(lag(nw, 2) OVER w, 1.0) AS n2, coalesce(lag(nw, 3) OVER w, 1.0) AS n3,
+    min(CASE WHEN is_contrast THEN pos END) OVER (PARTITION BY line_no, field) AS first_contrast,
+    max(CASE WHEN is_contrast THEN weight END) OVER () AS contrast_weight
+  FROM (SELECT tv.*, m.weight FROM tv LEFT JOIN mods m ON m.term = tv.tok AND m.kind = 'contrast')
+  WINDOW w AS (PARTITION BY line_no, field ORDER BY pos)),
+fv AS (
+  SELECT line_no, field,
+    (v + sign(v) * (b1 * 1.0 + b2 * 0.95 + b3 * 0.9)) * n1 * n2 * n3 *
+    CASE WHEN first_contrast IS NULL THEN 1.0 WHEN pos < first_contrast THEN 0.5
+         WHEN pos > first_contrast THEN contrast_weight ELSE 1.0 END AS x
+  FROM tw),
+agg AS (
+  SELECT line_no, field, sum(x) AS s,
+    coalesce(sum(x + 1) FILTER (WHERE x > 0), 0) AS p, coalesce(sum(1 - x) FILTER (WHERE x < 0), 0) AS n,
+    count(*) FILTER (WHERE x = 0) AS z
+  FROM fv GROUP BY line_no, field),
+scores AS (
+  SELECT line_no, field, round(s / sqrt(s * s + 15), 4) AS compound, round(p / (p + n + z), 3) AS positive,
+         round(z / (p + n + z), 3) AS neutral, round(n / (p + n + z), 3) AS negative
+  FROM agg)"""

@@ -75,3 +75,43 @@ RATING_MATRIX_SQL = f"WITH {PAIRS_SQL} SELECT author_id, map(list(hotel_id), lis
 
 HOTEL_TARGETS_SQL = f"""WITH {PAIRS_SQL}
 SELECT hotel_id, count(*) AS n_raters, avg(rating) AS target FROM pairs GROUP BY hotel_id HAVING count(*) > 5"""
+
+
+# Reference SQL (DuckDB) for profiles, the hotel training set and exact
+# neighbours, on top of the sentiment SQL.
+from reviewlens.operators.features import _sql_sub
+from reviewlens.operators.activity import KNOWN_SUB_RATINGS
+from reviewlens.operators.text import SENTIMENT_TOKENS_SQL
+
+PROFILES_SQL = f"""{SENTIMENT_TOKENS_SQL},
+hid AS (SELECT hotel_url, row_number() OVER (ORDER BY min(line_no)) - 1 AS hotel_id FROM clean GROUP BY hotel_url),
+aid AS (SELECT author, row_number() OVER (ORDER BY min(line_no)) - 1 AS author_id FROM clean GROUP BY author),
+subm AS (SELECT {', '.join(f'avg({_sql_sub(k)}) AS m{i}' for i, k in enumerate(KNOWN_SUB_RATINGS))} FROM clean),
+rv AS (
+  SELECT h.hotel_id, [{', '.join(f'coalesce({_sql_sub(k)}, m{i})' for i, k in enumerate(KNOWN_SUB_RATINGS))},
+         {', '.join('s.' + c for c in SENTIMENT_COLUMNS)}] AS f
+  FROM clean c JOIN hid h USING (hotel_url) JOIN sentiment s USING (line_no), subm),
+profiles AS (
+  SELECT hotel_id, [{', '.join(f'avg(f[{i + 1}])' for i in range(14))}] AS profile, count(*) AS n_reviews
+  FROM rv GROUP BY hotel_id),
+pairs AS (
+  SELECT a.author_id, h.hotel_id, avg(c.rating) AS rating FROM clean c JOIN hid h USING (hotel_url)
+  JOIN aid a USING (author) WHERE c.rating IS NOT NULL AND NOT isnan(c.rating) GROUP BY 1, 2),
+targets AS (SELECT hotel_id, avg(rating) AS target FROM pairs GROUP BY hotel_id HAVING count(*) > 5)"""
+
+HOTEL_PROFILES_SQL = f"WITH {PROFILES_SQL} SELECT hotel_id, profile, n_reviews FROM profiles"
+
+HOTEL_TRAINING_SET_SQL = f"""WITH {PROFILES_SQL}
+SELECT hotel_id, profile, target FROM profiles JOIN targets USING (hotel_id)"""
+
+SIMILAR_HOTELS_SQL = f"""WITH {PROFILES_SQL},
+e AS (SELECT hotel_id, i, profile[i] AS x FROM profiles, range(1, 15) r(i)),
+st AS (SELECT i, avg(x) AS m, stddev_pop(x) AS sd FROM e GROUP BY i),
+z AS (SELECT hotel_id, i, CASE WHEN coalesce(sd, 0) = 0 THEN 0.0 ELSE coalesce((x - m) / sd, 0.0) END AS z
+      FROM e JOIN st USING (i)),
+nrm AS (SELECT hotel_id, sqrt(sum(z * z)) AS nz FROM z GROUP BY hotel_id),
+u AS (SELECT hotel_id, i, CASE WHEN nz = 0 THEN 0.0 ELSE z / nz END AS u FROM z JOIN nrm USING (hotel_id)),
+d AS (SELECT a.hotel_id, b.hotel_id AS neighbor_id, 1 - sum(a.u * b.u) AS distance
+      FROM u a JOIN u b ON a.i = b.i AND a.hotel_id <> b.hotel_id GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY hotel_id ORDER BY round(distance, 9), neighbor_id) AS rank FROM d)
+SELECT hotel_id, rank::INTEGER AS rank, neighbor_id, distance FROM r WHERE rank <= 5"""

@@ -127,3 +127,17 @@ TFIDF_SQL = f"""WITH {VOCABULARY_SQL},
 tf AS (SELECT line_no, term, count(*) AS tf FROM terms GROUP BY line_no, term),
 w AS (SELECT tf.line_no, v.term_idx, tf.tf * v.idf AS w FROM tf JOIN vocab v USING (term))
 SELECT line_no, term_idx, w / sqrt(sum(w * w) OVER (PARTITION BY line_no)) AS weight FROM w"""
+
+from reviewlens.functions.sentiment import SENTIMENT_FROM_TOKENS_SQL
+
+SENTIMENT_TOKENS_SQL = f"""{PROCESSED_TOKENS_SQL},
+toks AS (SELECT line_no, field, row_number() OVER (PARTITION BY line_no, field ORDER BY pos) AS pos, tok FROM kept),
+{SENTIMENT_FROM_TOKENS_SQL},
+sentiment AS (
+  SELECT c.line_no,""" + ",\n".join(
+    f"    coalesce({f[:2]}.{p}, 0.0) AS {f}_sentiment_{p}"
+    for f in ("text", "title") for p in ("compound", "positive", "neutral", "negative")) + """
+  FROM clean c LEFT JOIN scores te ON te.line_no = c.line_no AND te.field = 'text'
+               LEFT JOIN scores ti ON ti.line_no = c.line_no AND ti.field = 'title')"""
+
+SENTIMENT_SCORES_SQL = f"WITH {SENTIMENT_TOKENS_SQL} SELECT * FROM sentiment"
