@@ -40,6 +40,15 @@ def map_literal(d: dict, value_type: str = "string") -> Column:
                              F.lit([d[k] for k in keys]).cast(f"array<{value_type}>"))
 
 
+def lookup(d: dict, t: Column, value_type: str = "string") -> Column:
+    """``d[t]`` or NULL. A map literal is searched key by key, so the lookup
+    is guarded by a hashed IN-set test: only tokens that are in the table
+    pay for the search, which keeps large word tables cheap per token."""
+    if not d:
+        return F.lit(None).cast(value_type)
+    return F.when(t.isin(*sorted(d)), F.try_element_at(map_literal(d, value_type), t))
+
+
 class Lexicon:
     """The word tables of one dataset, ready to use in expressions."""
 
@@ -89,7 +98,10 @@ class Lexicon:
         return t.isin(*self.stop_words) if self.stop_words else F.lit(False)
 
     def lemma(self, t: Column) -> Column:
-        return F.coalesce(F.try_element_at(map_literal(self.lemmas), t), t)
+        return F.coalesce(lookup(self.lemmas, t), t)
+
+    def valence(self, t: Column) -> Column:
+        return lookup(self.valences, t, "double")
 
     def valence_map(self) -> Column:
         return map_literal(self.valences, "double")
@@ -103,3 +115,6 @@ class Lexicon:
 
     def aspect_map(self) -> Column:
         return map_literal(self.aspects)
+
+    def aspect(self, t: Column) -> Column:
+        return lookup(self.aspects, t)

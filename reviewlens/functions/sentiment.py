@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reviewlens.functions.lexicon import Lexicon, map_literal
+from reviewlens.functions.lexicon import Lexicon, lookup
 
 COMPOUND_ALPHA = 15.0
 BEFORE_CONTRAST = 0.5
@@ -41,16 +41,15 @@ def final_valences(toks: Column, lex: Lexicon) -> Column:
     is built from the position of the first contrast word, so no lambda
     body looks at any other array.
     """
-    val_map = lex.valence_map()
-    boost_map = map_literal(lex.modifier_weights("booster", "dampener"), "double")
-    neg_map = map_literal(lex.modifier_weights("negator"), "double")
+    boost_words = lex.modifier_weights("booster", "dampener")
+    neg_words = lex.modifier_weights("negator")
     contrast = lex.modifier_weights("contrast")
     contrast_weight = max(contrast.values()) if contrast else 1.0
 
     n = F.size(toks)
-    vals = F.transform(toks, lambda t: F.coalesce(F.try_element_at(val_map, t), F.lit(0.0)))
-    boosts = F.transform(toks, lambda t: F.coalesce(F.try_element_at(boost_map, t), F.lit(0.0)))
-    negs = F.transform(toks, lambda t: F.coalesce(F.try_element_at(neg_map, t), F.lit(1.0)))
+    vals = F.transform(toks, lambda t: F.coalesce(lex.valence(t), F.lit(0.0)))
+    boosts = F.transform(toks, lambda t: F.coalesce(lookup(boost_words, t, "double"), F.lit(0.0)))
+    negs = F.transform(toks, lambda t: F.coalesce(lookup(neg_words, t, "double"), F.lit(1.0)))
 
     b = [_shifted(boosts, d + 1, 0.0, n) for d in range(3)]
     boost = F.zip_with(F.zip_with(b[0], b[1], lambda x, y: x * DISTANCE_SCALE[0] + y * DISTANCE_SCALE[1]),
