@@ -16,6 +16,7 @@ from reviewlens.operators import aspects as _aspects
 from reviewlens.operators import evaluate as _evaluate
 from reviewlens.operators import features as _features
 from reviewlens.operators import items as _items
+from reviewlens.operators import quality as _quality
 from reviewlens.operators import sampling as _sampling
 from reviewlens.operators import similarity as _similarity
 from reviewlens.operators import text as _text
@@ -407,3 +408,12 @@ def feed_hotel_counts_stream(spark, base):
     folder = run_folder(spark, "hotel_counts")
     _ingest.run_hotel_counts(spark, _ingest.feed_stream(spark, f"{base.rstrip('/')}/review_feed.parquet"), folder)
     return spark.read.parquet(f"{folder}/result")
+
+
+# Quality and trends
+def duplicate_reviews(spark, base):
+    return _quality.duplicate_reviews(_reviews(spark, base))
+
+
+def hotel_rating_trend(spark, base):
+    return _quality.hotel_rating_trend(_reviews(spark, base))

@@ -288,7 +288,8 @@ def score_reviews(spark, base):
         allrows.select("line_no", F.col("author_id").alias("user_idx"), F.col("hotel_id").alias("hotel_idx")),
         spark.read.parquet(users), spark.read.parquet(hotels), mean)
     out.append(cf_scores.select("line_no", F.lit("collaborative").alias("model"), "prediction"))
-    # Hybrid: fuse the two base scores with a fusion layer fitted on validation-free rows.
+    # Hybrid: the fusion layer is fitted on validation rows, which the base
+    # models did not train on, and then applied to every review.
     both = c_scores.select("line_no", F.col("prediction").alias("c")).join(
         cf_scores.select("line_no", F.col("prediction").alias("cf")), "line_no")
     fused_in = both.join(labelled.select("line_no", "label"), "line_no", "left") \
