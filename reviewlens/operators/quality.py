@@ -7,6 +7,8 @@
   and adaptive execution splits the join if one group is very large.
 - ``hotel_rating_trend`` gives per hotel and calendar quarter the number of
   rated reviews with a parseable date and their mean rating.
+- ``author_rating_bias`` measures how far each active author rates above or
+  below the hotels' mean ratings, the offset a bias-corrected score removes.
 """
 
 from __future__ import annotations
@@ -47,6 +49,23 @@ def hotel_rating_trend(reviews: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n_reviews"), F.avg("rating").alias("mean_rating"))
 
 
+def author_rating_bias(reviews: DataFrame, min_reviews: int = 5) -> DataFrame:
+    """(author, n_reviews, mean_rating, bias) for authors with at least
+    ``min_reviews`` rated clean reviews; bias is the mean of (rating minus
+    the hotel's mean rating over all its rated clean reviews).
+
+    Hotel means are one partial aggregation joined back on the hotel key
+    (adaptive execution splits a very large hotel's partition); the author
+    aggregation is partial as well.
+    """
+    rated = clean_reviews(reviews).filter(usable_rating("rating"))
+    hotel_mean = rated.groupBy("hotel_url").agg(F.avg("rating").alias("_hotel_mean"))
+    dev = rated.join(hotel_mean, "hotel_url").withColumn("_dev", F.col("rating") - F.col("_hotel_mean"))
+    return dev.groupBy("author").agg(F.count(F.lit(1)).alias("n_reviews"), F.avg("rating").alias("mean_rating"),
+                                     F.avg("_dev").alias("bias")) \
+        .filter(F.col("n_reviews") >= min_reviews)
+
+
 # Reference SQL (DuckDB).
 from reviewlens.operators.clean import PARSE_DATES_SQL
 
@@ -67,3 +86,9 @@ SELECT c.hotel_url AS hotel, date_trunc('quarter', d.review_date)::DATE AS quart
 FROM clean c JOIN d USING (line_no)
 WHERE c.rating IS NOT NULL AND NOT isnan(c.rating) AND d.review_date IS NOT NULL
 GROUP BY 1, 2"""
+
+AUTHOR_RATING_BIAS_SQL = f"""WITH {CLEAN_REVIEWS_SQL},
+r AS (SELECT * FROM clean WHERE rating IS NOT NULL AND NOT isnan(rating)),
+h AS (SELECT hotel_url, avg(rating) AS hm FROM r GROUP BY hotel_url)
+SELECT author, count(*) AS n_reviews, avg(rating) AS mean_rating, avg(rating - hm) AS bias
+FROM r JOIN h USING (hotel_url) GROUP BY author HAVING count(*) >= 5"""

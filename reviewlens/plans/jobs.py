@@ -417,3 +417,7 @@ def duplicate_reviews(spark, base):
 
 def hotel_rating_trend(spark, base):
     return _quality.hotel_rating_trend(_reviews(spark, base))
+
+
+def author_rating_bias(spark, base):
+    return _quality.author_rating_bias(_reviews(spark, base))
