@@ -66,13 +66,19 @@ def impute_sub_ratings(clean: DataFrame) -> DataFrame:
     return clean.select("line_no", *imputed_sub_ratings(clean))
 
 
-def content_features(clean: DataFrame) -> DataFrame:
-    """(line_no, features[8], label): zero-filled sub-ratings and lengths."""
+def content_features(clean: DataFrame, transform=None) -> DataFrame:
+    """(line_no, features[8], label): zero-filled sub-ratings and lengths.
+
+    ``transform``, if given, is a ``DataFrame -> DataFrame`` callable applied
+    to the result (for example a pandas UDF over ``features``); it must keep
+    the three columns.
+    """
     df = with_lengths(clean)
     feats = [F.coalesce(_sub(k), F.lit(0.0)) for k in KNOWN_SUB_RATINGS]
     feats += [F.col("text_length").cast("double"), F.col("title_length").cast("double")]
-    return df.select("line_no", F.array(*feats).alias("features"),
-                     F.when(usable_rating("rating"), F.col("rating")).alias("label"))
+    out = df.select("line_no", F.array(*feats).alias("features"),
+                    F.when(usable_rating("rating"), F.col("rating")).alias("label"))
+    return out.transform(transform) if transform is not None else out
 
 
 def moments(df: DataFrame, col: str, names: tuple[str, ...]) -> DataFrame:

@@ -19,10 +19,15 @@ from reviewlens.functions.text import tokens
 from reviewlens.session import spread
 
 
-def processed_tokens(clean: DataFrame, lex: Lexicon) -> DataFrame:
-    """Adds ``text_tokens`` and ``title_tokens``: normalised token arrays."""
+def processed_tokens(clean: DataFrame, lex: Lexicon, extra_stop_words=()) -> DataFrame:
+    """Adds ``text_tokens`` and ``title_tokens``: normalised token arrays.
+
+    ``extra_stop_words`` are removed in addition to the stop-word table.
+    """
+    extra = sorted({w.lower() for w in extra_stop_words})
+
     def norm(c):
-        kept = F.filter(tokens(c), lambda t: ~lex.is_stop(t))
+        kept = F.filter(tokens(c), lambda t: ~lex.is_stop(t) & (~t.isin(*extra) if extra else F.lit(True)))
         return F.transform(kept, lambda t: lex.lemma(t))
     return spread(clean).withColumns({"text_tokens": norm("text"), "title_tokens": norm("title")})
 

@@ -192,3 +192,12 @@ def test_stream_restart_equals_one_run(spark, sf0001):
     once = sorted(tuple(r) for r in ingest.ingested_reviews(spark, one_dir).collect())
     assert len(restarted) == len(once)
     assert [r[0] for r in restarted] == [r[0] for r in once]
+
+
+def test_extra_stop_words_and_lemmas(spark):
+    lex = Lexicon(["the"], {"rooms": "room"}, {}, {}, {})
+    df = spark.createDataFrame([(1, "The rooms were GREAT, the Hotel too", None)],
+                               "line_no long, text string, title string")
+    from reviewlens.operators import text
+    out = text.processed_tokens(df, lex, extra_stop_words=("Hotel",)).first()
+    assert out.text_tokens == ["room", "were", "great", "too"] and out.title_tokens == []
