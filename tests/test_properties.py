@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.functions.lexicon import Lexicon
 from reviewlens.functions.sentiment import sentiment
-from reviewlens.operators import activity, ids, items, models, sampling, similarity
+from reviewlens.operators import activity, ids, items, models, sampling, similarity, text
 from reviewlens.sources import shards
 from reviewlens.streaming import ingest
 
@@ -198,6 +198,5 @@ def test_extra_stop_words_and_lemmas(spark):
     lex = Lexicon(["the"], {"rooms": "room"}, {}, {}, {})
     df = spark.createDataFrame([(1, "The rooms were GREAT, the Hotel too", None)],
                                "line_no long, text string, title string")
-    from reviewlens.operators import text
     out = text.processed_tokens(df, lex, extra_stop_words=("Hotel",)).first()
     assert out.text_tokens == ["room", "were", "great", "too"] and out.title_tokens == []
