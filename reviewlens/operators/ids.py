@@ -63,17 +63,22 @@ def first_seen_dictionary(df: DataFrame, key_col: str, order_col: str = "line_no
         .select(F.col(key_col).alias("key"), "id", "first")
 
 
-def with_ids(clean: DataFrame) -> DataFrame:
-    """Clean reviews plus hotel_id and author_id in first-seen order.
-
-    The joins are left to the planner: adaptive execution broadcasts a
-    dictionary that turns out small and splits a hot key's partition.
+def with_ids(clean: DataFrame, rows: DataFrame | None = None) -> DataFrame:
+    """``rows`` (default: the clean reviews themselves) plus hotel_id and
+    author_id numbered in first-seen order over ``clean``.
+
+    The dictionaries read only the key and line columns of ``clean``. Pass
+    slim ``rows`` (keys plus derived numbers) to keep wide text columns out
+    of the two joins' shuffles. The joins are left to the planner: adaptive
+    execution broadcasts a dictionary that turns out small and splits a hot
+    key's partition.
     """
     hotels = first_seen_dictionary(clean, "hotel_url") \
         .select(F.col("key").alias("hotel_url"), F.col("id").alias("hotel_id"))
     authors = first_seen_dictionary(clean, "author") \
         .select(F.col("key").alias("author"), F.col("id").alias("author_id"))
-    return clean.join(hotels, "hotel_url").join(authors, "author")
+    target = clean if rows is None else rows
+    return target.join(hotels, "hotel_url").join(authors, "author")
 
 
 def encode_ids(clean: DataFrame) -> DataFrame:

@@ -365,7 +365,15 @@ def id_dictionary_store(spark, base):
 
 # Hotel profiles and similarity
 def review_vectors(spark, base):
-    return _items.review_vectors(_encoded(spark, base), lexicon(spark, base))
+    """(line_no, hotel_url, author, rating, features, hotel_id, author_id).
+
+    The 14 features are computed on the clean reviews first, so only keys
+    and numbers, never the review text, cross the id joins' shuffles.
+    """
+    clean_rows = _clean(spark, base)
+    vectors = _items.review_vectors(clean_rows, lexicon(spark, base)) \
+        .select("line_no", "hotel_url", "author", "rating", "features")
+    return ids.with_ids(clean_rows, vectors)
 
 
 def hotel_profiles(spark, base):
@@ -373,9 +381,8 @@ def hotel_profiles(spark, base):
 
 
 def hotel_training_set(spark, base):
-    encoded = _encoded(spark, base)
-    profiles = _items.hotel_profiles(_items.review_vectors(encoded, lexicon(spark, base)))
-    return _items.hotel_training_set(profiles, _items.hotel_targets(_items.pair_ratings(encoded)))
+    profiles = hotel_profiles(spark, base)
+    return _items.hotel_training_set(profiles, _items.hotel_targets(_items.pair_ratings(_encoded(spark, base))))
 
 
 def _hotel_unit_vectors(spark, base):

@@ -177,7 +177,7 @@ def hybrid_model(spark, base):
 def _forest(spark, base):
     encoded = jobs._encoded(spark, base)
     run_folder(spark, "profiles")
-    profiles = items.hotel_profiles(items.review_vectors(encoded, jobs.lexicon(spark, base))).checkpoint()
+    profiles = jobs.hotel_profiles(spark, base).checkpoint()
     training = items.hotel_training_set(profiles, items.hotel_targets(items.pair_ratings(encoded)))
     model = M.fit_forest(training)
     model.write().overwrite().save(run_folder(spark, "forest"))
