@@ -43,26 +43,29 @@ def load_dictionary(spark: SparkSession, dataset: str, kind: str,
     return df
 
 
-def new_entries(stored: DataFrame, rows: DataFrame, key_col: str, order_col: str,
-                batch: int) -> DataFrame:
+def new_entries(stored: DataFrame, rows: DataFrame, key_col: str, order_col, batch: int) -> DataFrame:
     """(key, id, batch) for keys of ``rows`` missing from ``stored``.
 
-    Ids continue at max(stored id) + 1, or 0, in order of each new key's
-    first ``order_col``. Only the keys cross the shuffle, once each after a
-    map-side minimum, and the anti-join against the stored keys is planned
-    by the optimizer (broadcast when the dictionary is small).
+    ``order_col`` is one column or a list (compared left to right, the
+    first numeric). Ids continue at max(stored id) + 1, or 0, in order of
+    each new key's first appearance. Only keys cross the shuffle, once each
+    after a map-side minimum, so a key, file or arrival time holding a
+    large share of the rows costs one record per task; the anti-join
+    against the stored keys is planned by the optimizer.
     """
+    cols = [order_col] if isinstance(order_col, str) else list(order_col)
     firsts = rows.filter(F.col(key_col).isNotNull()) \
-        .groupBy(F.col(key_col).alias("key")).agg(F.min(order_col).alias("_first"))
+        .groupBy(F.col(key_col).alias("key")).agg(F.min(F.struct(*cols)).alias("_first")) \
+        .select("key", *[F.col(f"_first.{c}").alias(f"_o{i}") for i, c in enumerate(cols)])
     fresh = firsts.join(stored.select("key"), "key", "left_anti")
     start = stored.agg(F.coalesce(F.max("id") + 1, F.lit(0)).cast("long")).scalar()
-    numbered = dense_index(fresh, ["_first", "key"], "_rank")
+    numbered = dense_index(fresh, [f"_o{i}" for i in range(len(cols))] + ["key"], "_rank")
     return numbered.select("key", (F.col("_rank") + start).cast("long").alias("id"),
                            F.lit(int(batch)).cast("int").alias("batch"))
 
 
 def extend_dictionary(spark: SparkSession, dataset: str, kind: str, rows: DataFrame,
-                      key_col: str, batch: int, order_col: str = "line_no") -> DataFrame:
+                      key_col: str, batch: int, order_col="line_no") -> DataFrame:
     """Store this batch's new keys for ``kind`` and return the full dictionary."""
     stored = load_dictionary(spark, dataset, kind, before_batch=batch)
     added = new_entries(stored, rows, key_col, order_col, batch)

@@ -28,7 +28,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.functions.text import strip_ws
-from reviewlens.operators.ids import dense_index
 from reviewlens.sources import dictionaries as D
 from reviewlens.sources.feed import classify
 
@@ -72,20 +71,17 @@ def process_batch(spark: SparkSession, dataset: str, batch: DataFrame, batch_id:
         rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
             .partitionBy("batch").parquet(f"{dataset}/quarantine")
 
-        kept = c.filter(F.col("outcome") == "kept")
-        ordered = dense_index(kept.select("feed_id", "hotel_url", "author", "rating", *STREAM_ORDER)
-                              .withColumn("_t", F.unix_micros("arrived_at")),
-                              ["_t", "file_name", "line_in_file", "feed_id"], "seq")
-        ordered = ordered.persist()
-        dicts = {}
-        for kind, col in (("hotel", "hotel_url"), ("author", "author")):
-            dicts[kind] = D.extend_dictionary(spark, dataset, kind, ordered, col, int(batch_id) + 1, "seq")
-        encoded = D.apply_dictionary(D.apply_dictionary(ordered, dicts["hotel"], "hotel_url", "hotel_id"),
+        kept = c.filter(F.col("outcome") == "kept") \
+            .select("feed_id", "hotel_url", "author", "rating", *STREAM_ORDER) \
+            .withColumn("_t", F.unix_micros("arrived_at"))
+        order = ["_t", "file_name", "line_in_file", "feed_id"]
+        dicts = {kind: D.extend_dictionary(spark, dataset, kind, kept, col, int(batch_id) + 1, order)
+                 for kind, col in (("hotel", "hotel_url"), ("author", "author"))}
+        encoded = D.apply_dictionary(D.apply_dictionary(kept, dicts["hotel"], "hotel_url", "hotel_id"),
                                      dicts["author"], "author", "author_id")
         encoded.select("feed_id", "hotel_id", "author_id", "rating", F.lit(int(batch_id)).alias("batch")) \
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
             .partitionBy("batch").parquet(f"{dataset}/reviews")
-        ordered.unpersist()
     finally:
         c.unpersist()
 
