@@ -258,6 +258,7 @@ def score_reviews(spark, base):
     cf = _features.content_features(enc).select("line_no", F.col("features").alias("content_features"))
     allrows = vectors.join(cf, "line_no").withColumn("label", F.lit(None).cast("double"))
     folder = run_folder(spark, "score_models")
+    store = f"{folder}/models"
     labelled = M.labelled(allrows)
     train, val = M.split(labelled)
 
@@ -268,16 +269,16 @@ def score_reviews(spark, base):
     content, _ = M.train_network("content", as_features(train, "content_features"),
                                  as_features(val, "content_features"), len(CONTENT_FEATURES),
                                  neural.TrainConfig(max_epochs=CONTENT_EPOCHS))
-    M.save_model(spark, folder, content, "content")
+    M.save_model(spark, store, content, "content")
     for kind in ("deep", "autoencoder"):
         model, _ = M.train_network(kind, as_features(train, "features"), as_features(val, "features"), len(DEEP_FEATURES))
-        M.save_model(spark, folder, model, kind)
+        M.save_model(spark, store, model, kind)
     als_train = train.select(F.col("author_id").alias("user_idx"), F.col("hotel_id").alias("hotel_idx"), "label")
     als, mean = M.fit_collaborative(als_train)
-    users, hotels = M.store_factors(als, folder)
+    users, hotels = M.store_factors(als, f"{folder}/factors")
 
     def reload(kind):
-        return M.load_model(spark, folder, kind)
+        return M.load_model(spark, store, kind)
 
     c_scores = neural.score(as_features(allrows, "content_features"), reload("content"))
     out.append(c_scores.select("line_no", F.lit("content").alias("model"), "prediction"))
@@ -297,7 +298,7 @@ def score_reviews(spark, base):
     f_rows = fused_in.join(val.select("line_no"), "line_no", "left_semi").filter(F.col("label").isNotNull())
     f_train, f_val = M.split(f_rows, 0.2, seed=44)
     fusion, _ = M.train_network("fusion", f_train, f_val, 2, neural.TrainConfig(max_epochs=20))
-    M.save_model(spark, folder, fusion, "fusion")
+    M.save_model(spark, store, fusion, "fusion")
     h = neural.score(fused_in.select("line_no", "features", F.col("label")), reload("fusion"))
     out.append(h.select("line_no", F.lit("hybrid").alias("model"), "prediction"))
     result = out[0]

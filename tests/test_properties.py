@@ -200,3 +200,22 @@ def test_extra_stop_words_and_lemmas(spark):
                                "line_no long, text string, title string")
     out = text.processed_tokens(df, lex, extra_stop_words=("Hotel",)).first()
     assert out.text_tokens == ["room", "were", "great", "too"] and out.title_tokens == []
+
+
+def test_stored_model_reloads_and_scores_identically(spark):
+    rng = np.random.default_rng(5)
+    model = models.neural.new_model("content", 3, np.zeros(3), np.ones(3), seed=1)
+    model.meta.update({"best_val_loss": 0.5, "best_epoch": 2})
+    folder = tempfile.mkdtemp(prefix="store-")
+    models.save_model(spark, folder, model, "run-a")
+    worse = models.neural.new_model("content", 3, np.zeros(3), np.ones(3), seed=2)
+    worse.meta.update({"best_val_loss": 0.9, "best_epoch": 1})
+    models.save_model(spark, folder, worse, "run-b")
+    best = models.best_models(spark, folder).first()
+    assert (best.run_id, best.best_epoch) == ("run-a", 2)
+    rows = spark.createDataFrame([(i, [float(x) for x in rng.standard_normal(3)], None) for i in range(50)],
+                                 "line_no long, features array<double>, label double")
+    first = sorted(tuple(r) for r in models.neural.score(rows, model).select("line_no", "prediction").collect())
+    again = sorted(tuple(r) for r in models.neural.score(rows, models.load_model(spark, folder, "content"))
+                   .select("line_no", "prediction").collect())
+    assert first == again
