@@ -63,8 +63,8 @@ def text_lengths(reviews: DataFrame) -> DataFrame:
     return with_lengths(clean_reviews(reviews)).select("line_no", "text_length", "title_length")
 
 
-# Clean reviews in SQL (DuckDB dialect), the shared start of the reference
-# queries below and in the other operator modules.
+# Clean reviews in SQL (DuckDB dialect), the shared start of the reference SQL
+# of the queries below and in the other operator modules.
 WS_SQL = r"[\x{09}-\x{0D}\x{85}\p{Z}]"
 CLEAN_REVIEWS_SQL = rf"""
 clean AS (
