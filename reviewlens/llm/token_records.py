@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.llm.components import stored
-from reviewlens.llm.files import make_folder, open_file, task_file
+from reviewlens.llm.files import dealt_by_bytes, make_folder, open_file, task_file
 from reviewlens.llm.segments import SegmentCache
 from reviewlens.llm.words import ragged, text_chunks
 from reviewlens.session import run_folder
@@ -222,4 +222,4 @@ def _checksums(batches):
 def record_checksums(index: DataFrame) -> DataFrame:
     """Read back every record of ``index``: doc_id, start, n_tokens and the CRC-32
     of its ids as little-endian 32-bit integers."""
-    return index.mapInArrow(_checksums, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return dealt_by_bytes(index).mapInArrow(_checksums, "doc_id long, start long, n_tokens long, ids_crc32 long")

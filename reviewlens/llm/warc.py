@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.llm.components import stored
-from reviewlens.llm.files import make_folder, open_file, task_file
+from reviewlens.llm.files import dealt_by_bytes, make_folder, open_file, task_file
 from reviewlens.session import run_folder
 
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -152,7 +152,9 @@ def normalise_archives(plan: DataFrame, folder: str | None = None) -> DataFrame:
         columns = list(zip(*index)) or [[]] * 4
         return pa.table(dict(zip(("page_id", "file", "offset", "size"), columns)), pa.schema([("page_id", pa.int64()), ("file", pa.string()), ("offset", pa.int64()), ("size", pa.int64())]))
 
-    return stored(plan.groupBy("file").applyInArrow(rewrite, "page_id long, file string, offset long, size long"), "warc-index")
+    # A task for each archive: the plan's rows are small, the archives are not.
+    archives = plan.select(F.count_distinct("file")).first()[0]
+    return stored(plan.repartition(max(archives, 1), "file").groupBy("file").applyInArrow(rewrite, "page_id long, file string, offset long, size long"), "warc-index")
 
 
 def read_archives(index: DataFrame) -> DataFrame:
@@ -178,4 +180,4 @@ def read_archives(index: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*found), (pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64()))],
                                                  names=["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"])
 
-    return index.mapInArrow(read, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long")
+    return dealt_by_bytes(index).mapInArrow(read, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long")
