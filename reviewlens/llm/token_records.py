@@ -15,6 +15,7 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -104,19 +105,69 @@ _CUT = re.compile(r"(?<=\S) (?=\S)")
 _loaded: dict[str, tuple[SegmentCache, int]] = {}
 
 
+# How byte-level BPE cuts a text into words before it merges bytes, and its sign for each byte.
+_WORDS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+_PRINTED = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_SIGNS = np.zeros(256, "<u4")
+_SIGNS[_PRINTED] = _PRINTED
+_SIGNS[_SIGNS == 0] = 256 + np.arange(256 - len(_PRINTED))
+
+
+class _SegmentEncoder:
+    """Encodes segments with a tokenizer's own model, each distinct word once and
+    thousands of words in one call."""
+
+    def __init__(self, tokenizer):
+        from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import CharDelimiterSplit
+
+        self.tokenizer, self.bare = tokenizer, Tokenizer(tokenizer.model)
+        self.bare.pre_tokenizer = CharDelimiterSplit(" ")
+        self.special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+        self.words = SegmentCache(self._words, 150_000)
+
+    def _words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids, lengths = [], np.zeros(len(words), np.int64)
+        for i in range(0, len(words), 5000):
+            raw = np.frombuffer("\0".join(words[i:i + 5000]).encode(), np.uint8)
+            signs = _SIGNS[raw]
+            signs[raw == 0] = 0x20  # where one word ends; no sign is a space
+            found = self.bare.encode(signs.tobytes().decode("utf-32-le"), add_special_tokens=False)
+            ids.append(np.array(found.ids, np.int32))
+            np.add.at(lengths, np.array(found.word_ids, np.int64) + i, 1)
+        return np.concatenate(ids), lengths
+
+    def __call__(self, keys: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        words, counts, whole = [], [], []
+        special = [t for t in [*self.special, "\0"] if any(t in k for k in keys)]
+        for i, key in enumerate(keys):
+            # Only a text's first segment has no space before it; its key starts with one.
+            text = key[1:] if key[:1] == " " else " " + key
+            if special and any(t in text for t in special):
+                whole.append((i, self.tokenizer.encode(text, add_special_tokens=False).ids))
+                counts.append(0)
+            elif key.isalpha():
+                words.append(text)
+                counts.append(1)
+            else:
+                parts = _WORDS.findall(text)
+                words += parts
+                counts.append(len(parts))
+        ids, lengths = self.words(words)
+        ends = np.concatenate([[0], np.cumsum(lengths)])[np.concatenate([[0], np.cumsum(counts)])]
+        lengths = np.diff(ends)
+        for i, own in reversed(whole):
+            ids = np.concatenate([ids[:ends[i]], np.array(own, np.int32), ids[ends[i]:]])
+            lengths[i] = len(own)
+        return ids, lengths
+
+
 def _tokenizer(path: str) -> tuple[SegmentCache, int]:
     if path not in _loaded:
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(path)
-
-        def encode(keys):
-            # Only a text's first segment has no space before it; its key starts with one.
-            found = tokenizer.encode_batch_fast([k[1:] if k[:1] == " " else " " + k for k in keys], add_special_tokens=False)
-            ids = [x.ids for x in found]
-            return np.concatenate([np.asarray(x, np.int32) for x in ids]), np.array([len(x) for x in ids])
-
-        _loaded[path] = SegmentCache(encode), tokenizer.get_vocab_size()
+        _loaded[path] = SegmentCache(_SegmentEncoder(tokenizer)), tokenizer.get_vocab_size()
     return _loaded[path]
 
 

@@ -178,11 +178,15 @@ class UnigramModel:
             edge, base = edge[more], base[more]
         return out, lengths
 
+    def _paths(self, segments: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        parts = [self._best_paths(segments[i:i + 20_000]) for i in range(0, len(segments), 20_000)]
+        return np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])
+
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after the other, and each text's number of ids.
         An empty text has none."""
         if self._cache is None:
-            self._cache = SegmentCache(self._best_paths)
+            self._cache = SegmentCache(self._paths)
         segments, counts = [], []
         for text in texts:
             # No piece has a marker after another character, so a text may be cut before each run of spaces.

@@ -24,7 +24,7 @@ _BASE_INVERSE = pow(_BASE, -1, 2**64)
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
-def text_chunks(texts: pa.Array, limit: int = 1 << 21) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def text_chunks(texts: pa.Array, limit: int = 1 << 20) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(first row, bytes, row offsets) of runs of rows with about ``limit`` bytes.
 
     A null text counts as empty. A row is never split, so one longer than
@@ -74,7 +74,7 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: b
     n = len(data) + 1
     if len(_powers[0]) < n:
         for i, base in enumerate((_BASE, _BASE_INVERSE)):
-            steps = np.full(max(n, 1 << 22), base, np.uint64)
+            steps = np.full(max(n, (1 << 20) + 1), base, np.uint64)
             steps[0] = 1
             _powers[i] = np.multiply.accumulate(steps)
     codes = _BYTE_CODES[_LOWER] if lower else _BYTE_CODES

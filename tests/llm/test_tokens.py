@@ -14,7 +14,7 @@ FOLDER = os.environ["TOKENIZER_DIR"]
 BPE = f"{FOLDER}/byte_bpe_50k.json"
 # Made-up texts with every kind of white space, long runs, rare characters and repeats.
 TEXTS = ["", " ", "  ", "a", " a", "a ", "a  b", "the  cat \n sat", "\n\n x", "don't 'll  stop", "x\t y", "x \t y  z 　", "日本語 テキスト 🙂🙂", "Ça va été",
-         "a" * 70_000, "   lots   of   space   ", "1234567 89,0.\r\n\r\nEnd", "the the the the", "\x00\x01 \x1c x"]
+         "a" * 70_000, "   lots   of   space   ", "1234567 89,0.\r\n\r\nEnd", "the the the the", "x <|endoftext|> y<|endoftext|>", "ĠĊ Ġ", "abc¹²½ Ⅷ ٣ हिन्दी e\u0301x \u00ad\x7f", "\x00\x01 \x1c x"]
 _rnd = random.Random(9)
 TEXTS += ["".join(_rnd.choice(" \n ab\tcé.,🙂1'") for _ in range(_rnd.randint(1, 60))) for _ in range(400)]
 
