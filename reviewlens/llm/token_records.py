@@ -22,54 +22,53 @@ from pyspark.sql import functions as F
 from reviewlens.llm.components import stored
 from reviewlens.llm.files import dealt_by_bytes, make_folder, open_file, task_file
 from reviewlens.llm.segments import SegmentCache
-from reviewlens.llm.words import ragged, text_chunks
+from reviewlens.llm.words import text_chunks
 from reviewlens.session import run_folder
 
-_BLOCK = 1024  # bytes whose checksums are taken at once
+_BLOCK = 512  # bytes whose checksums are taken at once
 
 
 def _crc_tables() -> tuple[np.ndarray, np.ndarray]:
-    """CRC-32C of each byte value by its distance to the end of a block, and
-    what each byte of a checksum becomes when a block follows it."""
+    """CRC-32C of each byte value by its place in a block, and what each byte of a
+    checksum becomes when a block follows it."""
     table = np.arange(256, dtype=np.uint32)
     for _ in range(8):
         table = (table >> np.uint32(1)) ^ np.where(table & 1, np.uint32(0x82F63B78), np.uint32(0))
     step = lambda x: (x >> np.uint32(8)) ^ table[x & np.uint32(255)]
-    by_distance = [table]
+    by_place = [table]
     for _ in range(_BLOCK - 1):
-        by_distance.append(step(by_distance[-1]))
+        by_place.append(step(by_place[-1]))
     shifted = np.arange(256, dtype=np.uint32)[None] << np.arange(0, 32, 8, dtype=np.uint32)[:, None]
     for _ in range(_BLOCK):
         shifted = step(shifted)
-    return np.array(by_distance).ravel(), shifted
+    return np.array(by_place[::-1]), shifted
 
 
-_BY_DISTANCE, _SHIFTED = _crc_tables()
+_BY_PLACE, _SHIFTED = _crc_tables()
 
 
 def masked_crc32c(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Masked CRC-32C of each piece of ``data``, every one at least 4 bytes long
     or empty."""
     sizes = np.diff(offsets)
-    data = data.copy()
-    full = sizes > 0
-    data[(offsets[:-1][full, None] + np.arange(4)).ravel()] ^= 0xFF  # stands for the initial value
-    distance = np.repeat(offsets[1:], sizes) - 1 - np.arange(len(data))
-    values = _BY_DISTANCE[(distance % _BLOCK) * 256 + data]
     blocks = -(-sizes // _BLOCK)
     last = np.cumsum(blocks)
-    owner_end = np.repeat(offsets[1:], blocks)
-    number = np.repeat(last, blocks) - np.arange(int(blocks.sum()))  # blocks to the end, this one included
-    starts = np.maximum(owner_end - number * _BLOCK, np.repeat(offsets[:-1], blocks))
-    sums = np.bitwise_xor.reduceat(values, starts) if len(starts) else np.zeros(0, np.uint32)
+    # Each piece fills whole blocks, with zeros in front, which change no checksum.
+    laid = np.zeros(int(blocks.sum()) * _BLOCK, np.uint8)
+    for start, size, end in zip(offsets.tolist(), sizes.tolist(), (last * _BLOCK).tolist()):
+        laid[end - size:end] = data[start:start + size]
+    full = sizes > 0
+    laid[((last * _BLOCK - sizes)[full, None] + np.arange(4)).ravel()] ^= 0xFF  # stands for the initial value
+    sums = np.zeros(int(blocks.sum()), np.uint32)
+    for table, column in zip(_BY_PLACE, np.ascontiguousarray(laid.reshape(-1, _BLOCK).T)):
+        sums ^= table[column]
     crc = np.zeros(len(sizes), np.uint32)
     for i in range(int(blocks.max(initial=0))):
         rows = np.flatnonzero(blocks > i)
         old = crc[rows]
+        crc[rows] = sums[last[rows] - blocks[rows] + i]
         for j in range(4 if i else 0):
-            part = _SHIFTED[j][(old >> np.uint32(8 * j)) & np.uint32(255)]
-            crc[rows] = part if j == 0 else crc[rows] ^ part
-        crc[rows] ^= sums[last[rows] - blocks[rows] + i]
+            crc[rows] ^= _SHIFTED[j][(old >> np.uint32(8 * j)) & np.uint32(255)]
     crc = np.where(full, ~crc, np.uint32(0))
     return ((crc >> np.uint32(15)) | (crc << np.uint32(17))) + np.uint32(0xA282EAD8)
 
@@ -78,22 +77,19 @@ def frame(payload: np.ndarray, offsets: np.ndarray) -> tuple[bytes, np.ndarray]:
     """The records of the payload's pieces, and the offset of each record."""
     sizes = np.diff(offsets)
     heads = sizes.astype("<u8").view(np.uint8)
-    places = np.concatenate([[0], np.cumsum(sizes + 16)])
-    out = np.zeros(places[-1], np.uint8)
-    field = lambda at, n: (at[:, None] + np.arange(n)).ravel()
-    out[field(places[:-1], 8)] = heads
-    out[field(places[:-1] + 8, 4)] = masked_crc32c(heads, np.arange(len(sizes) + 1) * 8).astype("<u4").view(np.uint8)
-    out[ragged(places[:-1] + 12, sizes)] = payload
-    out[field(places[1:] - 4, 4)] = masked_crc32c(payload, offsets).astype("<u4").view(np.uint8)
-    return out.tobytes(), places
+    head_sums = masked_crc32c(heads, np.arange(len(sizes) + 1) * 8).astype("<u4").tobytes()
+    sums, heads, whole = masked_crc32c(payload, offsets).astype("<u4").tobytes(), heads.tobytes(), memoryview(np.ascontiguousarray(payload))
+    at = offsets.tolist()
+    parts = [p for i in range(len(sizes)) for p in (heads[8 * i:8 * i + 8], head_sums[4 * i:4 * i + 4], whole[at[i]:at[i + 1]], sums[4 * i:4 * i + 4])]
+    return b"".join(parts), np.concatenate([[0], np.cumsum(sizes + 16)])
 
 
 def unframe(data: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Payload bytes and their offsets of records that start at ``places`` (the
     end of the last included). Raises ValueError if a length or checksum is wrong."""
-    sizes = np.diff(places) - 16
-    offsets = np.concatenate([[0], np.cumsum(sizes)])
-    payload = data[ragged(places[:-1] + 12, sizes)]
+    at = places.tolist()
+    offsets = np.concatenate([[0], np.cumsum(np.diff(places) - 16)])
+    payload = np.concatenate([np.zeros(0, np.uint8), *(data[a + 12:b - 4] for a, b in zip(at[:-1], at[1:]))])
     if frame(payload, offsets)[0] != data.tobytes():
         raise ValueError("a record's length or checksum is wrong")
     return payload, offsets
@@ -202,7 +198,9 @@ def _writer(folder: str, path: str, end_id: int):
                 width = 2 if max(_tokenizer(path)[1], end_id + 1) <= 1 << 16 else 4
                 ends = np.cumsum(counts + 1)
                 out = np.full(int(ends[-1]), end_id, f"<u{width}")
-                out[ragged(ends - counts - 1, counts)] = ids
+                own = np.ones(len(out), bool)
+                own[ends - 1] = False
+                out[own] = ids
                 raw, places = frame(out.view(np.uint8), np.concatenate([[0], ends]) * width)
                 file.write(raw)
                 n = len(counts)
