@@ -105,17 +105,20 @@ def load_model(spark: SparkSession, path: str, kind: str) -> neural.Model:
 
 
 # ------------------------------------------------------------ collaborative
-def fit_collaborative(train: DataFrame, rank: int = 32, max_iter: int = 10, reg: float = 0.3,
+def fit_collaborative(train: DataFrame, rank: int = 32, blocks: int | None = None, max_iter: int = 10, reg: float = 0.3,
                       seed: int = 42, user: str = "user_idx", item: str = "hotel_idx") -> tuple[ALSModel, float]:
     """Explicit-feedback ALS on (user, item, label) and the training mean.
 
     Factors are fitted to ratings minus the training mean, so the factor
     dot product models each pair's deviation from it; with the modest
     regularisation, authors with a single review stay near the mean
-    instead of being overfitted. Predicted rating = mean + dot product.
+    instead of being overfitted. One of the ``rank`` factors is kept for that
+    mean, which ``store_factors`` adds. ``blocks`` cuts each side into so many
+    parts; by default as many as the session has shuffle partitions.
     """
+    blocks = blocks or max(10, int(train.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     mean = mean_label(train)
-    als = ALS(rank=rank, maxIter=max_iter, regParam=reg, implicitPrefs=False, seed=seed,
+    als = ALS(rank=rank - 1, numUserBlocks=blocks, numItemBlocks=blocks, maxIter=max_iter, regParam=reg, implicitPrefs=False, seed=seed,
               userCol=user, itemCol=item, ratingCol="_centred", coldStartStrategy="nan",
               nonnegative=False)
     model = als.fit(train.select(F.col(user).cast("int"), F.col(item).cast("int"),
@@ -123,17 +126,20 @@ def fit_collaborative(train: DataFrame, rank: int = 32, max_iter: int = 10, reg:
     return model, mean
 
 
-def store_factors(model: ALSModel, path: str) -> tuple[str, str]:
+def store_factors(model: ALSModel, path: str, mean: float) -> tuple[str, str]:
+    """Write author and hotel factors whose dot product is the predicted rating:
+    the last factor is the training mean for authors and 1 for hotels."""
     users, items = f"{path.rstrip('/')}/author_factors", f"{path.rstrip('/')}/hotel_factors"
-    model.userFactors.write.mode("overwrite").parquet(users)
-    model.itemFactors.write.mode("overwrite").parquet(items)
+    for factors, last, target in ((model.userFactors, mean, users), (model.itemFactors, 1.0, items)):
+        factors.select("id", F.concat(F.col("features").cast("array<double>"), F.array(F.lit(float(last)))).alias("features")) \
+            .write.mode("overwrite").parquet(target)
     return users, items
 
 
 def predict_from_factors(rows: DataFrame, user_factors: DataFrame, item_factors: DataFrame,
                          mean: float, user: str = "user_idx", item: str = "hotel_idx") -> DataFrame:
-    """Adds ``prediction`` = mean + dot(user factors, item factors), or the
-    mean when either side has no factors. The joins are left to the planner."""
+    """Adds ``prediction`` = dot(user factors, item factors), or the
+    training mean when either side has no factors. The joins are left to the planner."""
     fallback = mean
     u = user_factors.select(F.col("id").cast("long").alias(user), F.col("features").alias("_uf"))
     i = item_factors.select(F.col("id").cast("long").alias(item), F.col("features").alias("_if"))
@@ -141,7 +147,7 @@ def predict_from_factors(rows: DataFrame, user_factors: DataFrame, item_factors:
                       F.lit(0.0), lambda s, x: s + x)
     return rows.join(u, user, "left").join(i, item, "left") \
         .withColumn("prediction", F.when(F.col("_uf").isNull() | F.col("_if").isNull(), F.lit(fallback))
-                    .otherwise(F.lit(mean) + dot)).drop("_uf", "_if")
+                    .otherwise(dot)).drop("_uf", "_if")
 
 
 def _top_scores(k: int):

@@ -108,7 +108,7 @@ def interaction_rows(spark: SparkSession, base: str) -> DataFrame:
 def _collaborative(spark, base):
     train, val = M.split(interaction_rows(spark, base))
     model, mean = M.fit_collaborative(train)
-    users, hotels = M.store_factors(model, run_folder(spark, "collaborative"))
+    users, hotels = M.store_factors(model, run_folder(spark, "collaborative"), mean)
     pred = M.predict_from_factors(val, spark.read.parquet(users), spark.read.parquet(hotels), mean)
     return train, val, pred, mean
 
@@ -132,8 +132,8 @@ def collaborative_holdout_evaluation(spark, base):
 def recommend_for_authors(spark, base, k=10):
     """Top k unreviewed hotels per author from ALS trained on all interactions."""
     rows = interaction_rows(spark, base)
-    model, _ = M.fit_collaborative(rows)
-    users, hotels = M.store_factors(model, run_folder(spark, "recommend"))
+    model, mean = M.fit_collaborative(rows)
+    users, hotels = M.store_factors(model, run_folder(spark, "recommend"), mean)
     seen = rows.select(F.col("user_idx").alias("author_id"), F.col("hotel_idx").alias("hotel_id"))
     return M.recommend(spark.read.parquet(users), spark.read.parquet(hotels), seen, k)
 
@@ -154,7 +154,7 @@ def hybrid_model(spark, base):
     base_train, fusion_train = M.split(train, 0.25, seed=43)
     folder = run_folder(spark, "hybrid")
     als, mean = M.fit_collaborative(base_train)
-    users, hotels = M.store_factors(als, folder)
+    users, hotels = M.store_factors(als, folder, mean)
     uf, hf = spark.read.parquet(users), spark.read.parquet(hotels)
     content, _ = M.train_network("content", base_train, fusion_train, len(CONTENT_FEATURES),
                                  neural.TrainConfig(max_epochs=CONTENT_EPOCHS))
@@ -275,7 +275,7 @@ def score_reviews(spark, base):
         M.save_model(spark, store, model, kind)
     als_train = train.select(F.col("author_id").alias("user_idx"), F.col("hotel_id").alias("hotel_idx"), "label")
     als, mean = M.fit_collaborative(als_train)
-    users, hotels = M.store_factors(als, f"{folder}/factors")
+    users, hotels = M.store_factors(als, f"{folder}/factors", mean)
 
     def reload(kind):
         return M.load_model(spark, store, kind)

@@ -45,18 +45,18 @@ def build_session(master: str = "local[*]", app: str = "reviewlens",
 def shared_folder(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    When the setting is unset (a local session, as in tests) a fresh folder
-    is created under the system temp directory and recorded in the session,
-    so later calls and ``DataFrame.checkpoint`` use the same place.
+    When the setting is unset in a local session, a fresh folder under the
+    system temp directory serves instead. On a cluster the machines could not
+    share such a folder, so an unset setting is an error there.
     """
     sc = spark.sparkContext
     current = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    local = tempfile.mkdtemp(prefix="reviewlens-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    sc.setCheckpointDir(local)
-    return local
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="reviewlens-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def run_folder(spark: SparkSession, name: str) -> str:

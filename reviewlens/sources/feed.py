@@ -30,7 +30,9 @@ def _is_number(v: Column) -> Column:
 
 def parse_lines(feed: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``_obj`` (map of top-level values, NULL unless the line is exactly
-    one JSON object), ``is_object`` and ``missing_keys``."""
+    one JSON object), ``is_object`` and ``missing_keys``. Of a repeated key, the
+    last value counts, so the session is set to accept such objects."""
+    feed.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(line_col), F.lit(f',"{END_MARKER}"]')))
     arr = F.try_variant_get(wrapped, "$", "array<variant>")
     obj = F.when((F.size(arr) == 2) &

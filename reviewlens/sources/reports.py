@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame
 
 def write_json_report(report: DataFrame, path: str) -> DataFrame:
     """Write a (small) report as one JSON document and read it back."""
-    report.coalesce(1).write.mode("overwrite").json(path)
+    report.repartition(1).write.mode("overwrite").json(path)
     return report.sparkSession.read.schema(report.schema).json(path)
 
 
 def write_csv_summary(summary: DataFrame, path: str) -> DataFrame:
     """Write a flat summary as CSV with a header row and read it back."""
-    summary.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    summary.repartition(1).write.mode("overwrite").option("header", True).csv(path)
     return summary.sparkSession.read.schema(summary.schema).option("header", True).csv(path)
 
 

@@ -15,12 +15,16 @@ the shards themselves.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reviewlens.operators.ids import dense_index
 
 MANIFEST_DIR = "_manifest"
+SCHEMA_DIR = "_schema"
 DEFAULT_CHUNK_SIZE = 1_000_000
 
 
@@ -53,6 +57,8 @@ def write_shards(df: DataFrame, path: str, chunk_size: int = DEFAULT_CHUNK_SIZE,
     else:
         raise ValueError(f"unknown format {fmt!r}")
     spark = df.sparkSession
+    spark.createDataFrame([(sharded.schema.json(),)], "schema string") \
+        .write.mode("overwrite").text(f"{path.rstrip('/')}/{SCHEMA_DIR}")
     manifest = shard_manifest(read_shards(spark, path, fmt=fmt, schema=sharded.schema))
     manifest.coalesce(1).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{MANIFEST_DIR}")
     return path
@@ -60,10 +66,15 @@ def write_shards(df: DataFrame, path: str, chunk_size: int = DEFAULT_CHUNK_SIZE,
 
 def read_shards(spark: SparkSession, path: str, shard: int | None = None,
                 fmt: str = "parquet", schema=None) -> DataFrame:
-    """All shards, or one; the shard filter prunes partitions at the scan."""
-    reader = spark.read
-    if schema is not None and fmt == "json":
-        reader = reader.schema(schema)
+    """All shards, or one; the shard filter prunes partitions at the scan.
+
+    Column types come from the schema stored with the shards, so a dataset
+    without rows can be read too.
+    """
+    if schema is None:
+        stored = spark.read.text(f"{path.rstrip('/')}/{SCHEMA_DIR}").where("value <> ''").first()[0]
+        schema = StructType.fromJson(json.loads(stored))
+    reader = spark.read.schema(schema)
     df = reader.parquet(path) if fmt == "parquet" else reader.json(path)
     if shard is not None:
         df = df.filter(F.col("shard") == F.lit(int(shard)))
