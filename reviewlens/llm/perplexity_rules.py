@@ -165,7 +165,8 @@ def apply_quality_rules(docs: DataFrame, min_words: int = 50, max_repeat_percent
     spread = F.greatest(F.col("q3") - F.col("q1"), F.lit(0.01))
     bands = scores.where("not base_failed").groupBy("lang").agg(quartile(0.25).alias("q1"), quartile(0.75).alias("q3")) \
         .select("lang", (F.col("q1") - below * spread).alias("lower"), (F.col("q3") + above * spread).alias("upper"))
-    return scores.join(bands, "lang", "left").select(
+    # One row for each language, as in the model itself, so no language's documents meet in one task.
+    return scores.join(F.broadcast(bands), "lang", "left").select(
         "doc_id", *STATS, "base_failed",
         (~F.col("base_failed") & F.coalesce(F.col("log_perplexity").between(F.col("lower"), F.col("upper")), F.lit(False))).alias("kept"),
         "log_perplexity", "lower", "upper")
