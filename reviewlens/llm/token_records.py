@@ -120,7 +120,7 @@ class _SegmentEncoder:
         self.tokenizer, self.bare = tokenizer, Tokenizer(tokenizer.model)
         self.bare.pre_tokenizer = CharDelimiterSplit(" ")
         self.special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
-        self.words = SegmentCache(self._words, 150_000)
+        self.words = SegmentCache(self._words)
 
     def _words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         ids, lengths = [], np.zeros(len(words), np.int64)
@@ -135,7 +135,8 @@ class _SegmentEncoder:
 
     def __call__(self, keys: list[str]) -> tuple[np.ndarray, np.ndarray]:
         words, counts, whole = [], [], []
-        special = [t for t in [*self.special, "\0"] if any(t in k for k in keys)]
+        joined = "\n".join(keys)
+        special = [t for t in [*self.special, "\0"] if t in joined]
         for i, key in enumerate(keys):
             # Only a text's first segment has no space before it; its key starts with one.
             text = key[1:] if key[:1] == " " else " " + key
