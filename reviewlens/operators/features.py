@@ -17,35 +17,27 @@ from reviewlens.operators.clean import CLEAN_REVIEWS_SQL, WS_SQL, with_lengths
 # Feature names of the 8-entry content example, in vector order.
 CONTENT_FEATURES = tuple(k.replace(" ", "_") for k in KNOWN_SUB_RATINGS) + ("text_length", "title_length")
 
-MAX_SUB_RATING_KEYS = 10_000
-
 
 def _sub(key: str) -> Column:
     v = F.try_element_at("property_dict", F.lit(key))
     return F.when(usable_rating(v), v)
 
 
-def fit_sub_rating_keys(clean: DataFrame) -> list[str]:
-    """Sorted distinct property_dict keys; the fitted output schema.
+def flatten_sub_ratings(clean: DataFrame) -> DataFrame:
+    """Long form (line_no, column, value) for every clean review and every key
+    that any clean review has. The keys reach the rows as one array, so no row
+    is joined or shuffled."""
+    keys = clean.select(F.explode(F.map_keys("property_dict")).alias("k")).distinct() \
+        .agg(F.collect_list("k")).scalar()
+    return clean.select("line_no", "property_dict", F.explode(keys).alias("k")).select(
+        "line_no", F.concat(F.lit("rating_"), F.translate("k", " ", "_")).alias("column"),
+        F.try_element_at("property_dict", F.col("k")).alias("value"))
 
-    The key set becomes column names, so it is brought to the driver, but
-    only after a size check.
-    """
-    keys = clean.select(F.explode(F.map_keys("property_dict")).alias("k")).distinct()
-    rows = keys.limit(MAX_SUB_RATING_KEYS + 1).collect()
-    if len(rows) > MAX_SUB_RATING_KEYS:
-        raise ValueError(f"more than {MAX_SUB_RATING_KEYS} sub-rating keys")
-    return sorted(r.k for r in rows)
-
-
-def flatten_sub_ratings(clean: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Long form (line_no, column, value) for every clean review and fitted key."""
-    keys = fit_sub_rating_keys(clean) if keys is None else keys
-    pairs = F.array(*[F.struct(F.lit(sub_rating_name(k)).alias("column"), F.lit(k).alias("k"))
-                      for k in keys]) if keys else F.array().cast("array<struct<column:string,k:string>>")
-    return clean.select("line_no", "property_dict", F.explode(pairs).alias("p")).select(
-        "line_no", F.col("p.column").alias("column"),
-        F.try_element_at("property_dict", F.col("p.k")).alias("value"))
+
+def other_sub_ratings() -> Column:
+    """The review's sub-ratings beside the six known ones, by key as written."""
+    return F.coalesce(F.map_filter("property_dict", lambda k, v: ~k.isin(*KNOWN_SUB_RATINGS) & usable_rating(v)),
+                      F.create_map().cast("map<string,double>"))
 
 
 def fit_sub_rating_means(clean: DataFrame) -> list:

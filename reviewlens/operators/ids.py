@@ -29,18 +29,31 @@ def _bucket_column(df: DataFrame, first: str, n_buckets: int):
     return F.least(F.greatest(F.coalesce(raw, F.lit(0)), F.lit(0)), F.lit(n_buckets - 1)).cast("int")
 
 
+def _with_quantile_bucket(df: DataFrame, first: str, n_buckets: int) -> DataFrame:
+    """Add the range number of the first order column, with about as many rows
+    in each range however its values are spread."""
+    shares = [i / n_buckets for i in range(1, n_buckets)]
+    bounds = df.agg(F.percentile_approx(first, shares, 10 * n_buckets)).scalar()
+    below = F.size(F.filter("_bounds", lambda b: b < F.col(first)))
+    return df.withColumn("_bounds", bounds).withColumn(_BUCKET, F.coalesce(below, F.lit(0))).drop("_bounds")
+
+
 def dense_index(df: DataFrame, order_cols: list[str], out_col: str = "idx",
-                n_buckets: int | None = None) -> DataFrame:
+                n_buckets: int | None = None, even: bool = True) -> DataFrame:
     """Add ``out_col`` = 0-based position of each row in ``order_cols`` order.
 
-    The first order column must be numeric. Rows that tie on all order
+    The first order column must be numeric. Ranges have equal width if its values
+    are ``even``, else about equally many rows. Rows that tie on all order
     columns get distinct but arbitrary positions, so pass a unique tie-break.
     """
     spark = df.sparkSession
     if n_buckets is None:
         n_buckets = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    bucket = _bucket_column(df, order_cols[0], n_buckets)
-    ranked = df.withColumn(_BUCKET, bucket) \
+    if even or n_buckets == 1:
+        bucketed = df.withColumn(_BUCKET, _bucket_column(df, order_cols[0], n_buckets))
+    else:
+        bucketed = _with_quantile_bucket(df, order_cols[0], n_buckets)
+    ranked = bucketed \
                .withColumn("_in_bucket", F.row_number().over(
                    Window.partitionBy(_BUCKET).orderBy(*order_cols)) - 1)
     # One row per range, so this window and the broadcast are bounded by n_buckets.
@@ -59,7 +72,7 @@ def first_seen_dictionary(df: DataFrame, key_col: str, order_col: str = "line_no
     share of the rows is combined on the map side.
     """
     firsts = df.groupBy(key_col).agg(F.min(order_col).alias("first"))
-    return dense_index(firsts, ["first"], "id") \
+    return dense_index(firsts, ["first"], "id", even=False) \
         .select(F.col(key_col).alias("key"), "id", "first")
 
 

@@ -13,12 +13,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.functions.dates import parse_review_date
-from reviewlens.functions.text import usable_rating
+from reviewlens.functions.text import strip_ws, usable_rating
 from reviewlens.operators.clean import CLEAN_REVIEWS_SQL, clean_reviews
+from reviewlens.sources.feed import classify
 
 # Fields that make two reviews copies of each other.
 COPY_FIELDS = ("hotel_url", "author", "date", "title", "text", "rating", "_props")
@@ -40,6 +41,36 @@ def duplicate_reviews(reviews: DataFrame) -> DataFrame:
         .select(keyed["line_no"], "first_line_no", "n_copies")
 
 
+REVIEW_FIELDS = ("hotel_url", "author", "date", "rating", "title", "text", "property_dict")
+
+
+def review_digest() -> Column:
+    """SHA-256 of what makes two reviews the same: trimmed strings, the rating
+    and the numbers of the sub-ratings in key order. NaN counts as null."""
+    number = lambda v: F.when(usable_rating(v), v + F.lit(0.0))  # -0.0 equals 0.0
+    strings = [strip_ws(c) for c in ("hotel_url", "author", "date", "title", "text")]
+    subs = F.array_sort(F.map_entries(F.map_filter("property_dict", lambda k, v: usable_rating(v))))
+    fields = F.struct(*[s.alias(f"s{i}") for i, s in enumerate(strings)], number(F.col("rating")).alias("rating"),
+                      F.transform(subs, lambda e: F.struct(e["key"].alias("k"), number(e["value"]).alias("v"))).alias("subs"))
+    return F.sha2(F.to_json(fields), 256)
+
+
+def merge_deliveries(reviews: DataFrame, feed: DataFrame) -> DataFrame:
+    """The corpus and each delivered review it lacks, once: source (``corpus``
+    or ``delivery``), id (line_no or feed_id) and the review as it was written.
+
+    Of equal deliveries the first to arrive is added. Only digests and keys are
+    shuffled to find these; texts are joined by id afterwards.
+    """
+    kept = classify(feed).where("outcome = 'kept'")
+    first = kept.select(review_digest().alias("digest"), "feed_id", F.struct("arrived_at", "file_name", "line_in_file", "feed_id").alias("at")) \
+        .groupBy("digest").agg(F.min_by("feed_id", "at").alias("feed_id"))
+    known = reviews.select(review_digest().alias("digest")).distinct()
+    added = first.join(known, "digest", "left_anti").select("feed_id")
+    return reviews.select(F.lit("corpus").alias("source"), F.col("line_no").alias("id"), *REVIEW_FIELDS).unionByName(
+        kept.join(added, "feed_id", "left_semi").select(F.lit("delivery").alias("source"), F.col("feed_id").alias("id"), *REVIEW_FIELDS))
+
+
 def hotel_rating_trend(reviews: DataFrame) -> DataFrame:
     """(hotel, quarter, n_reviews, mean_rating) over rated, dated clean reviews."""
     c = clean_reviews(reviews).withColumn("_d", parse_review_date("date"))

@@ -14,8 +14,6 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewlens.operators.ids import dense_index
-
 
 def sample_hash(seed: int, key: str = "line_no") -> Column:
     """Uniform 60-bit integer from MD5 of ``'<seed>:<key>'``."""
@@ -23,12 +21,41 @@ def sample_hash(seed: int, key: str = "line_no") -> Column:
     return F.conv(F.substring(digest, 1, 15), 16, 10).cast("long")
 
 
-def flag_smallest(df: DataFrame, n: int, seed: int, flag: str = "chosen",
+_RANGE_BITS = 16  # hash ranges counted to find a cut-off: 2 ** 16
+
+
+def hash_cut(df: DataFrame, n, seed: int, key: str = "line_no") -> tuple[int, int] | None:
+    """The largest (hash, key) among the ``n`` smallest, None if there is none.
+    ``n`` is a number or a function of the number of rows.
+
+    Rows are counted per hash range, then only the range that holds the
+    cut-off is ordered. Both passes read the key alone.
+    """
+    hashed = df.select(sample_hash(seed, key).alias("h"), F.col(key).alias("k"))
+    place = F.shiftright("h", 60 - _RANGE_BITS)
+    counts = sorted(hashed.groupBy(place.alias("r")).count().collect())  # at most 2 ** 16 rows
+    total = sum(c for _, c in counts)
+    left = min(n(total) if callable(n) else int(n), total)
+    if left <= 0:
+        return None
+    for r, c in counts:
+        if left <= c:
+            break
+        left -= c
+    last = hashed.where(place == r).orderBy("h", "k").limit(left).agg(F.max(F.struct("h", "k")).alias("m")).first().m
+    return last.h, last.k
+
+
+def flag_smallest(df: DataFrame, n, seed: int, flag: str = "chosen",
                   key: str = "line_no") -> DataFrame:
     """Flag the ``n`` rows with the smallest (hash, key), i.e. a uniform
-    sample of exactly min(n, N) rows without replacement."""
-    ranked = dense_index(df.withColumn("_h", sample_hash(seed, key)), ["_h", key], "_pos")
-    return ranked.withColumn(flag, F.col("_pos") < F.lit(int(n))).drop("_h", "_pos")
+    sample of exactly min(n, N) rows without replacement. Keys must be unique.
+    No row is shuffled: each is compared with the cut-off."""
+    cut = hash_cut(df, n, seed, key)
+    if cut is None:
+        return df.withColumn(flag, F.lit(False))
+    h = sample_hash(seed, key)
+    return df.withColumn(flag, (h < cut[0]) | ((h == cut[0]) & (F.col(key) <= cut[1])))
 
 
 def sample_exact(df: DataFrame, n: int = 2_000_000, seed: int = 42) -> DataFrame:
@@ -43,8 +70,7 @@ def validation_size(n_rows: int, fraction: float) -> int:
 
 def train_val_split(df: DataFrame, fraction: float = 0.2, seed: int = 42) -> DataFrame:
     """Add ``split``: exactly ceil(fraction * N) rows are 'validation'."""
-    n_val = validation_size(df.count(), fraction)
-    return flag_smallest(df, n_val, seed, "_val") \
+    return flag_smallest(df, lambda rows: validation_size(rows, fraction), seed, "_val") \
         .withColumn("split", F.when(F.col("_val"), "validation").otherwise("train")).drop("_val")
 
 

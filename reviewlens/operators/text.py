@@ -2,21 +2,19 @@
 
 Normalisation keeps tokens as arrays in the row (lower-case, letter/digit
 runs, stop words dropped, then lemmatised); sentiment is scored on those
-arrays in the same row. TF-IDF needs corpus statistics, so it explodes terms
-once and aggregates: per-(review, term) counts are combined inside each task
-before any shuffle, and the fitted vocabulary (at most ``max_features``
-terms, a proven bound) is broadcast to weight the counts.
+arrays in the same row. TF-IDF counts each review's terms inside its row: only
+totals per term are shuffled to fit the vocabulary, and nothing to weight the
+counts with it (at most ``max_features`` terms, embedded in the expressions).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewlens.functions.lexicon import Lexicon
+from reviewlens.functions.lexicon import Lexicon, lookup
 from reviewlens.functions.sentiment import final_valences, scores_from_valences
 from reviewlens.functions.text import tokens
-from reviewlens.session import spread
 
 
 def processed_tokens(clean: DataFrame, lex: Lexicon, extra_stop_words=()) -> DataFrame:
@@ -29,7 +27,7 @@ def processed_tokens(clean: DataFrame, lex: Lexicon, extra_stop_words=()) -> Dat
     def norm(c):
         kept = F.filter(tokens(c), lambda t: ~lex.is_stop(t) & (~t.isin(*extra) if extra else F.lit(True)))
         return F.transform(kept, lambda t: lex.lemma(t))
-    return spread(clean).withColumns({"text_tokens": norm("text"), "title_tokens": norm("title")})
+    return clean.withColumns({"text_tokens": norm("text"), "title_tokens": norm("title")})
 
 
 def normalize_text(clean: DataFrame, lex: Lexicon) -> DataFrame:
@@ -60,11 +58,28 @@ def sentiment_scores(clean: DataFrame, lex: Lexicon) -> DataFrame:
 
 
 # TF-IDF ------------------------------------------------------------------
-def term_counts(processed: DataFrame, min_chars: int = 2) -> DataFrame:
-    """(line_no, term, tf) over processed text plus title."""
-    terms = F.filter(F.concat("text_tokens", "title_tokens"), lambda t: F.length(t) >= min_chars)
-    exploded = processed.select("line_no", F.explode_outer(terms).alias("term"))
-    return exploded.filter(F.col("term").isNotNull()).groupBy("line_no", "term").agg(F.count(F.lit(1)).alias("tf"))
+def _terms(min_chars: int = 2) -> Column:
+    return F.filter(F.concat("text_tokens", "title_tokens"), lambda t: F.length(t) >= min_chars)
+
+
+def with_term_counts(processed: DataFrame, terms: Column) -> DataFrame:
+    """(line_no, counts): each row's distinct ``terms`` with their number, as
+    an array of (term, tf) in term order.
+
+    Equal terms are neighbours once sorted, so the counts are the distances
+    between the places where a new term starts. ``explode_outer`` of a single
+    element keeps the optimizer from sorting anew for each use of the array.
+    """
+    rows = processed.select("line_no", F.explode_outer(F.array(F.array_sort(terms))).alias("_t"))
+    before = F.concat(F.array(F.lit(None).cast("string")), F.slice("_t", 1, F.greatest(F.size("_t") - 1, F.lit(0))))
+    starts = F.filter(F.transform(F.arrays_zip(F.col("_t").alias("t"), before.alias("b")),
+                                  lambda x, i: F.struct(x["t"].alias("term"), i.alias("at"), (x["b"].isNull() | (x["b"] != x["t"])).alias("new"))),
+                      lambda x: x["new"] & x["term"].isNotNull())
+    rows = rows.select("line_no", F.size("_t").alias("_n"), F.explode_outer(F.array(starts)).alias("_s"))
+    ends = F.concat(F.transform(F.slice("_s", 2, F.greatest(F.size("_s") - 1, F.lit(0))), lambda x: x["at"]), F.array("_n"))
+    return rows.select("line_no", F.filter(
+        F.zip_with("_s", ends, lambda x, end: F.struct(x["term"].alias("term"), (end - x["at"]).cast("long").alias("tf"))),
+        lambda x: x["term"].isNotNull()).alias("counts"))
 
 
 def tfidf_vocabulary(processed: DataFrame, max_features: int = 1000, min_df: int = 5,
@@ -72,7 +87,7 @@ def tfidf_vocabulary(processed: DataFrame, max_features: int = 1000, min_df: int
     """(term_idx, term, df, total, idf): the most frequent eligible terms,
     numbered alphabetically; idf = ln((1 + N) / (1 + df)) + 1."""
     n_docs = processed.agg(F.count(F.lit(1))).scalar()
-    stats = term_counts(processed).groupBy("term").agg(
+    stats = with_term_counts(processed, _terms()).select(F.inline("counts")).groupBy("term").agg(
         F.count(F.lit(1)).alias("df"), F.sum("tf").alias("total"))
     eligible = stats.filter((F.col("df") >= min_df) & (F.col("df") <= F.lit(max_df) * n_docs))
     top = eligible.orderBy(F.desc("total"), F.asc("term")).limit(max_features)
@@ -84,15 +99,20 @@ def tfidf_vocabulary(processed: DataFrame, max_features: int = 1000, min_df: int
 def tfidf(processed: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """(line_no, term_idx, weight), L2-normalised per review.
 
-    Documents are hash-partitioned by line_no once; the per-document term
-    counts and the norm window then reuse that partitioning, and the
-    vocabulary (at most ``max_features`` rows) is broadcast.
+    Tokens outside the vocabulary are dropped first; the rest are counted,
+    weighted and normalised inside the row, without any shuffle.
     """
-    docs = processed.repartition("line_no")
-    raw = term_counts(docs).join(F.broadcast(vocabulary.select("term", "term_idx", "idf")), "term") \
-        .withColumn("w", F.col("tf") * F.col("idf"))
-    norm = F.sqrt(F.sum(F.col("w") * F.col("w")).over(Window.partitionBy("line_no")))
-    return raw.select("line_no", "term_idx", (F.col("w") / norm).alias("weight"))
+    vocab = vocabulary.select("term", "term_idx", "idf").collect()
+    if not vocab:
+        return processed.select("line_no", F.lit(0).alias("term_idx"), F.lit(0.0).alias("weight")).limit(0)
+    number, idf = {r.term: r.term_idx for r in vocab}, {r.term: r.idf for r in vocab}
+    known = F.filter(_terms(), lambda t: t.isin(*number))
+    weighted = with_term_counts(processed, known).select("line_no", F.explode_outer(F.array(F.transform(
+        "counts", lambda x: F.struct(lookup(number, x["term"], "int").alias("term_idx"),
+                                     (x["tf"] * lookup(idf, x["term"], "double")).alias("w"))))).alias("_w"))
+    norm = F.sqrt(F.aggregate("_w", F.lit(0.0), lambda s, x: s + x["w"] * x["w"]))
+    return weighted.select("line_no", norm.alias("_norm"), F.inline("_w")) \
+                   .select("line_no", "term_idx", (F.col("w") / F.col("_norm")).alias("weight"))
 
 
 # Reference SQL (DuckDB).

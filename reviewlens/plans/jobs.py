@@ -20,7 +20,7 @@ from reviewlens.operators import quality as _quality
 from reviewlens.operators import sampling as _sampling
 from reviewlens.operators import similarity as _similarity
 from reviewlens.operators import text as _text
-from reviewlens.session import run_folder
+from reviewlens.session import run_folder, spread
 from reviewlens.sources import dictionaries as _dicts
 from reviewlens.sources import feed as _feed
 from reviewlens.sources import reports as _reports
@@ -104,7 +104,7 @@ def interactions(spark, base):
 
 
 def _feed_table(spark, base):
-    return read_table(spark, base, "review_feed")
+    return spread(read_table(spark, base, "review_feed"), "feed_id")
 
 
 def validate_reviews(spark, base):
@@ -116,7 +116,7 @@ def read_reviews(spark, base):
 
 
 def count_records(spark, base):
-    return _feed.count_records(_feed_table(spark, base))
+    return _feed.count_records(read_table(spark, base, "review_feed"))
 
 
 def ingest_audit(spark, base):
@@ -127,6 +127,16 @@ def feed_file_audit(spark, base):
     return _feed.feed_file_audit(_feed_table(spark, base))
 
 
+def monthly_feed_volume(spark, base):
+    return _feed.monthly_feed_volume(_feed_table(spark, base))
+
+
+def merge_deliveries(spark, base):
+    """The review corpus with the delivered reviews it lacks, written as a table."""
+    merged = _quality.merge_deliveries(_reviews(spark, base), _feed_table(spark, base))
+    return _reports.write_table(merged, run_folder(spark, "merged_reviews"))
+
+
 # Features
 
 
@@ -134,6 +144,11 @@ def _clean(spark, base):
     return clean.clean_reviews(_reviews(spark, base))
 
 
+def _clean_texts(spark, base):
+    """Clean reviews for work on whole texts, spread over all cores."""
+    return clean.clean_reviews(spread(_reviews(spark, base)))
+
+
 def flatten_sub_ratings(spark, base):
     return _features.flatten_sub_ratings(_clean(spark, base))
 
@@ -245,31 +260,31 @@ def lexicon(spark, base) -> Lexicon:
 
 
 def normalize_text(spark, base):
-    return _text.normalize_text(_clean(spark, base), lexicon(spark, base))
+    return _text.normalize_text(_clean_texts(spark, base), lexicon(spark, base))
 
 
 def sentiment_scores(spark, base):
-    return _text.sentiment_scores(_clean(spark, base), lexicon(spark, base))
+    return _text.sentiment_scores(_clean_texts(spark, base), lexicon(spark, base))
 
 
 def aspect_mentions(spark, base):
-    return _aspects.aspect_mentions(_clean(spark, base), lexicon(spark, base))
+    return _aspects.aspect_mentions(_clean_texts(spark, base), lexicon(spark, base))
 
 
 def aspect_phrases(spark, base):
-    return _aspects.aspect_phrases(_clean(spark, base), lexicon(spark, base))
+    return _aspects.aspect_phrases(_clean_texts(spark, base), lexicon(spark, base))
 
 
 def aspect_sentiment(spark, base):
-    return _aspects.aspect_sentiment(_clean(spark, base), lexicon(spark, base))
+    return _aspects.aspect_sentiment(_clean_texts(spark, base), lexicon(spark, base))
 
 
 def hotel_aspect_sentiment(spark, base):
-    return _aspects.hotel_aspect_sentiment(_clean(spark, base), lexicon(spark, base))
+    return _aspects.hotel_aspect_sentiment(_clean_texts(spark, base), lexicon(spark, base))
 
 
 def _processed(spark, base):
-    return _text.processed_tokens(_clean(spark, base), lexicon(spark, base))
+    return _text.processed_tokens(_clean_texts(spark, base), lexicon(spark, base))
 
 
 def tfidf_vocabulary(spark, base):
@@ -371,7 +386,7 @@ def review_vectors(spark, base):
     and numbers, never the review text, cross the id joins' shuffles.
     """
     clean_rows = _clean(spark, base)
-    vectors = _items.review_vectors(clean_rows, lexicon(spark, base)) \
+    vectors = _items.review_vectors(_clean_texts(spark, base), lexicon(spark, base)) \
         .select("line_no", "hotel_url", "author", "rating", "features")
     return ids.with_ids(clean_rows, vectors)
 

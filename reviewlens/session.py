@@ -65,10 +65,13 @@ def run_folder(spark: SparkSession, name: str) -> str:
 
 
 def spread(df, key: str = "line_no"):
-    """Hash-repartition ``df`` by ``key`` when it has fewer partitions than
+    """Hash-repartition the scan ``df`` by ``key`` when it has fewer splits than
     the session's parallelism, so CPU-heavy per-row work (tokenising,
     JSON parsing, scoring) uses every core. Large inputs already have many
-    file splits and are returned unchanged, without a shuffle."""
+    file splits and are returned unchanged, without a shuffle.
+
+    Give it a table as read, without joins or aggregations: counting the
+    partitions of such a frame would run them."""
     if df.isStreaming:
         return df
     target = df.sparkSession.sparkContext.defaultParallelism

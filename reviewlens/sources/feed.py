@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.functions.text import strip_ws, usable_identity
-from reviewlens.session import spread
 
 # The seven keys every raw review object must hold (values may be null).
 REQUIRED_KEYS = ("hotel_url", "author", "date", "rating", "title", "text", "property_dict")
@@ -39,7 +38,9 @@ def parse_lines(feed: DataFrame, line_col: str = "line") -> DataFrame:
                  (F.try_variant_get(arr[1], "$", "string") == F.lit(END_MARKER)),
                  F.try_variant_get(arr[0], "$", "map<string,variant>"))
     required = F.array(*[F.lit(k) for k in REQUIRED_KEYS])
-    return spread(feed, "feed_id").withColumn("_obj", obj) \
+    # As the element of an exploded array, the object is parsed once, however
+    # many filters and columns use it.
+    return feed.withColumn("_obj", F.explode_outer(F.array(obj))) \
         .withColumn("is_object", F.col("_obj").isNotNull()) \
         .withColumn("missing_keys", F.when(
             F.col("is_object"),
@@ -121,6 +122,16 @@ def feed_file_audit(feed: DataFrame) -> DataFrame:
         F.min("arrived_at").alias("first_arrival"))
 
 
+def monthly_feed_volume(feed: DataFrame) -> DataFrame:
+    """(month, n_lines, n_kept, n_hotels) per calendar month of arrival in UTC,
+    whatever the session's time zone."""
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_micros("arrived_at") / 86_400_000_000).cast("int"))
+    kept = F.col("outcome") == "kept"
+    return classify(feed).groupBy(F.trunc(day, "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("n_lines"), F.count_if(kept).alias("n_kept"),
+        F.count_distinct(F.when(kept, strip_ws("hotel_url"))).alias("n_hotels"))
+
+
 # Reference SQL (DuckDB) for the feed queries.
 _KEYS_LIST = "[" + ", ".join(f"'{k}'" for k in REQUIRED_KEYS) + "]"
 PARSED_FEED_SQL = f"""parsed AS (
@@ -186,3 +197,9 @@ SELECT file_name, count(*) AS n_lines,
   count(*) FILTER (WHERE outcome = 'kept') AS kept,
   min(arrived_at) AS first_arrival
 FROM outcomes GROUP BY file_name"""
+
+MONTHLY_FEED_VOLUME_SQL = f"""WITH {FEED_OUTCOME_SQL}
+SELECT date_trunc('month', arrived_at)::DATE AS month, count(*) AS n_lines,
+  count(*) FILTER (WHERE outcome = 'kept') AS n_kept,
+  count(DISTINCT h) FILTER (WHERE outcome = 'kept') AS n_hotels
+FROM outcomes GROUP BY 1"""

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.functions.text import strip_ws
+from reviewlens.session import spread
 from reviewlens.sources import dictionaries as D
 from reviewlens.sources.feed import classify
 
@@ -61,7 +62,7 @@ def _batch_rows(batch: DataFrame) -> DataFrame:
 
 def process_batch(spark: SparkSession, dataset: str, batch: DataFrame, batch_id: int) -> None:
     """Quarantine, dictionary extension and review append for one batch."""
-    c = _batch_rows(batch).persist()
+    c = _batch_rows(spread(batch, "feed_id")).persist()
     try:
         rejects = c.filter(F.col("outcome").isin("malformed", "missing_key")).select(
             "feed_id", "file_name", "line_in_file",
