@@ -150,7 +150,7 @@ def predict_from_factors(rows: DataFrame, user_factors: DataFrame, item_factors:
                     .otherwise(dot)).drop("_uf", "_if")
 
 
-def _top_scores(k: int):
+def _top_scores(k: int, places: int | None):
     """pandas function over one (author block, hotel block) group."""
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -170,7 +170,8 @@ def _top_scores(k: int):
             su, si = seen["id"].to_numpy(np.int64), seen["other"].to_numpy(np.int64)
             ok = np.isin(su, uid) & np.isin(si, iid)
             s[upos[su[ok]].to_numpy(), ipos[si[ok]].to_numpy()] = -np.inf
-        order = np.lexsort((np.broadcast_to(iid, s.shape), -s), axis=-1)[:, :k]
+        key = -s if places is None else -np.round(s, places)
+        order = np.lexsort((np.broadcast_to(iid, s.shape), key), axis=-1)[:, :k]
         rows = np.repeat(np.arange(len(uid)), order.shape[1])
         cols = order.ravel()
         keep = np.isfinite(s[rows, cols])
@@ -181,8 +182,9 @@ def _top_scores(k: int):
 
 
 def recommend(user_factors: DataFrame, item_factors: DataFrame, seen: DataFrame, k: int = 10,
-              block_size: int = 2048) -> DataFrame:
+              block_size: int = 2048, places: int | None = None) -> DataFrame:
     """(author_id, rank, hotel_id, score): the best k unseen hotels per author.
+    Scores that are equal, after rounding to ``places`` if given, go by hotel id.
 
     ``seen`` holds (author_id, hotel_id) pairs to exclude. Authors and hotels
     are cut into hash blocks; every author row meets every hotel block once,
@@ -208,8 +210,9 @@ def recommend(user_factors: DataFrame, item_factors: DataFrame, seen: DataFrame,
         .distinct().select(F.lit(2).alias("role"), "id", "other", F.lit(None).cast("array<double>").alias("vec"),
                            (block("id", nu) * ni + block("other", ni)).alias("group"))
     scored = users.unionByName(items).unionByName(pairs).groupBy("group") \
-        .applyInPandas(_top_scores(k), "author_id long, hotel_id long, score double")
-    w = Window.partitionBy("author_id").orderBy(F.desc("score"), F.asc("hotel_id"))
+        .applyInPandas(_top_scores(k, places), "author_id long, hotel_id long, score double")
+    key = F.col("score") if places is None else F.round("score", places)
+    w = Window.partitionBy("author_id").orderBy(key.desc(), F.asc("hotel_id"))
     return scored.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k) \
         .select("author_id", F.col("rank").cast("int").alias("rank"), "hotel_id", "score")
 

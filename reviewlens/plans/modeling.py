@@ -22,7 +22,7 @@ from reviewlens.operators import models as M
 from reviewlens.operators.features import CONTENT_FEATURES
 from reviewlens.operators.sampling import sample_exact
 from reviewlens.plans import jobs
-from reviewlens.session import run_folder
+from reviewlens.session import run_folder, spread
 
 CONTENT_EPOCHS = 10
 DEEP_FEATURES = items.PROFILE_FEATURES
@@ -308,52 +308,64 @@ def score_reviews(spark, base):
 
 
 # ------------------------------------------------------------ attribution
-def feature_attribution(spark, base, background_rows=50, permutations=16, seed=42):
-    """Permutation-sampled Shapley values of the content model.
-
-    For each validation review and sampled feature order, features are
-    switched from background values to the review's values one at a time;
-    each switch's change in mean prediction over the background rows is that
-    feature's contribution. Rows are explained in Arrow batches with the
-    model and the (bounded) background sample broadcast. Returns per
-    feature the mean absolute attribution and its rank.
+def shapley_weights(width: int) -> tuple[np.ndarray, np.ndarray]:
+    """All subsets of ``width`` features as a boolean table, and the matrix that
+    turns the subsets' values into one Shapley value per feature."""
+    subsets = (np.arange(2 ** width)[:, None] >> np.arange(width)) & 1 == 1
+    size = subsets.sum(axis=1)
+    share = np.array([math.factorial(s) * math.factorial(width - s - 1) / math.factorial(width) for s in range(width)])
+    return subsets, np.where(subsets, share[np.maximum(size - 1, 0)][:, None], -share[np.minimum(size, width - 1)][:, None]).T
+
+
+def attributions(rows: DataFrame, model: neural.Model, background: np.ndarray) -> DataFrame:
+    """(line_no, feature, attribution, prediction, base_value): exact Shapley values
+    of ``features`` for each row's prediction.
+
+    Features left out take their values from the background rows, averaged over
+    these. With eight features there are only 256 subsets, so all are evaluated.
+    The model and the background (a bounded sample) are broadcast.
     """
-    rows = content_rows(spark, base)
-    train, val = M.split(rows)
-    model, _ = M.train_network("content", train, val, len(CONTENT_FEATURES),
-                               neural.TrainConfig(max_epochs=CONTENT_EPOCHS))
-    bg = np.array([r.features for r in sample_exact(train, background_rows, seed).select("features").collect()],
-                  dtype=np.float64)
-    b_model = spark.sparkContext.broadcast(model.to_bytes())
-    b_bg = spark.sparkContext.broadcast(model.scale(bg))
-    width = len(CONTENT_FEATURES)
+    sc = rows.sparkSession.sparkContext
+    shared = sc.broadcast((model.to_bytes(), model.scale(background)))
+    names = np.array(CONTENT_FEATURES)
 
     def run(batches):
-        m = neural.Model.from_bytes(b_model.value)
-        background = b_bg.value
+        m, bg = neural.Model.from_bytes(shared.value[0]), shared.value[1]
+        subsets, weights = shapley_weights(len(names))
         for pdf in batches:
             if not len(pdf):
                 continue
-            x = m.scale(np.vstack(pdf["features"].to_numpy()))
-            phi = np.zeros_like(x)
-            for j, xi in enumerate(x):
-                rng = np.random.default_rng([seed, int(pdf["line_no"].iloc[j])])
-                for _ in range(permutations):
-                    order = rng.permutation(width)
-                    cur = background.copy()
-                    prev = m.predict(cur).mean()
-                    for f in order:
-                        cur[:, f] = xi[f]
-                        now = m.predict(cur).mean()
-                        phi[j, f] += now - prev
-                        prev = now
-            phi /= permutations
-            yield pd.DataFrame({"line_no": np.repeat(pdf["line_no"].to_numpy(), width),
-                                "feature": np.tile(np.array(CONTENT_FEATURES), len(pdf)),
-                                "phi": phi.ravel()})
-
-    phis = val.select("line_no", "features").mapInPandas(run, "line_no long, feature string, phi double")
-    ranked = phis.groupBy("feature").agg(F.avg(F.abs("phi")).alias("mean_abs_shap"),
-                                         F.avg("phi").alias("mean_shap"), F.count(F.lit(1)).alias("n_rows"))
+            values = np.array([m.predict(np.where(subsets[:, None], x, bg).reshape(-1, len(names))).reshape(len(subsets), -1).mean(axis=1)
+                               for x in m.scale(np.vstack(pdf["features"].to_numpy()))])
+            each = lambda v: np.repeat(v, len(names))
+            yield pd.DataFrame({"line_no": each(pdf["line_no"].to_numpy()), "feature": np.tile(names, len(pdf)),
+                                "attribution": (values @ weights.T).ravel(), "prediction": each(values[:, -1]), "base_value": each(values[:, 0])})
+
+    return rows.select("line_no", "features").mapInPandas(
+        run, "line_no long, feature string, attribution double, prediction double, base_value double")
+
+
+def _explained(spark, base, background_rows, seed):
+    """The stored content model, its validation rows and background features."""
+    rows = content_rows(spark, base)
+    model, val, _ = _train_and_store(spark, "content", rows, len(CONTENT_FEATURES), neural.TrainConfig(max_epochs=CONTENT_EPOCHS))
+    train = rows.join(val.select("line_no"), "line_no", "left_anti")
+    sample = sample_exact(train, background_rows, seed).select("features").collect()
+    return model, val, np.array([r.features for r in sample], dtype=np.float64)
+
+
+def review_attributions(spark, base, background_rows=50, seed=42):
+    """How much each feature moves each clean review's predicted rating."""
+    model, _, background = _explained(spark, base, background_rows, seed)
+    rows = spread(_features.content_features(jobs._clean(spark, base)).select("line_no", "features"))
+    return attributions(rows, model, background)
+
+
+def feature_attribution(spark, base, background_rows=50, seed=42):
+    """The ten features that move the content model's predictions for validation
+    reviews most, by mean absolute attribution."""
+    model, val, background = _explained(spark, base, background_rows, seed)
+    ranked = attributions(val, model, background).groupBy("feature").agg(
+        F.avg(F.abs("attribution")).alias("mean_abs_shap"), F.avg("attribution").alias("mean_shap"), F.count(F.lit(1)).alias("n_rows"))
     w = Window.orderBy(F.desc("mean_abs_shap"), F.asc("feature"))
     return ranked.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= 10)
