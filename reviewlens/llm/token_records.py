@@ -120,7 +120,7 @@ class _SegmentEncoder:
         self.tokenizer, self.bare = tokenizer, Tokenizer(tokenizer.model)
         self.bare.pre_tokenizer = CharDelimiterSplit(" ")
         self.special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
-        self.words = SegmentCache(self._words)
+        self.words = SegmentCache(self._words, 800_000)
 
     def _words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         ids, lengths = [], np.zeros(len(words), np.int64)
@@ -164,7 +164,7 @@ def _tokenizer(path: str) -> tuple[SegmentCache, int]:
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(path)
-        _loaded[path] = SegmentCache(_SegmentEncoder(tokenizer)), tokenizer.get_vocab_size()
+        _loaded[path] = SegmentCache(_SegmentEncoder(tokenizer), 800_000), tokenizer.get_vocab_size()
     return _loaded[path]
 
 
