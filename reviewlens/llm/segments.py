@@ -28,7 +28,9 @@ class SegmentCache:
         self.ends = np.zeros(1 << 16, np.int64)  # of each slot in ids; slot 0 is unused
 
     def _add(self, segments: list[str]) -> None:
-        ids, lengths = self.encode(segments)
+        self._store(segments, *self.encode(segments))
+
+    def _store(self, segments: list[str], ids: np.ndarray, lengths: np.ndarray) -> None:
         n = len(self.slots)
         used = int(self.ends[n])
         while len(self.ids) < used + len(ids):
@@ -43,6 +45,9 @@ class SegmentCache:
         """All ids one after the other, and the number of ids of each segment."""
         if len(self.slots) > self.limit:
             self._clear()
+        return self._find(segments)
+
+    def _find(self, segments: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         slots = np.fromiter(map(self.slots.get, segments, repeat(0)), np.int64, len(segments))
         missing = np.flatnonzero(slots == 0)
         if len(missing):

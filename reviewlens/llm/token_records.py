@@ -10,6 +10,7 @@ in any order.
 
 from __future__ import annotations
 
+import os
 import re
 import zlib
 
@@ -109,62 +110,73 @@ _SIGNS[_PRINTED] = _PRINTED
 _SIGNS[_SIGNS == 0] = 256 + np.arange(256 - len(_PRINTED))
 
 
-class _SegmentEncoder:
+class _WordCache(SegmentCache):
     """Encodes segments with a tokenizer's own model, each distinct word once and
-    thousands of words in one call."""
+    thousands of words in one call.
+
+    A segment's key is its text without the space before it. Only a text's first
+    segment has no such space; its key is its text after a space.
+    """
 
     def __init__(self, tokenizer):
         from tokenizers import Tokenizer
         from tokenizers.pre_tokenizers import CharDelimiterSplit
 
+        super().__init__(self._words, 1_200_000)
         self.tokenizer, self.bare = tokenizer, Tokenizer(tokenizer.model)
         self.bare.pre_tokenizer = CharDelimiterSplit(" ")
         self.special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
-        self.words = SegmentCache(self._words, 800_000)
-
-    def _words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids, lengths = [], np.zeros(len(words), np.int64)
-        for i in range(0, len(words), 5000):
-            raw = np.frombuffer("\0".join(words[i:i + 5000]).encode(), np.uint8)
+        vocabulary = tokenizer.get_vocab()
+        self.sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)  # bytes that each id stands for
+        self.sizes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+
+    def _words(self, keys: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of keys that are one word each."""
+        ids, lengths = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
+        for i in range(0, len(keys), 5000):
+            raw = np.frombuffer("\0".join([key[1:] if key[:1] == " " else " " + key for key in keys[i:i + 5000]]).encode(), np.uint8)
             signs = _SIGNS[raw]
-            signs[raw == 0] = 0x20  # where one word ends; no sign is a space
-            found = self.bare.encode(signs.tobytes().decode("utf-32-le"), add_special_tokens=False)
-            ids.append(np.array(found.ids, np.int32))
-            np.add.at(lengths, np.array(found.word_ids, np.int64) + i, 1)
-        return np.concatenate(ids), lengths
-
-    def __call__(self, keys: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        words, counts, whole = [], [], []
+            gaps = np.flatnonzero(raw == 0)
+            signs[gaps] = 0x20  # where one word ends; no sign is a space
+            found = np.array(self.bare.encode_batch_fast([signs.tobytes().decode("utf-32-le")], add_special_tokens=False)[0].ids, np.int32)
+            word_ends = np.append(gaps - np.arange(len(gaps)), len(raw) - len(gaps))
+            ids.append(found)
+            lengths.append(np.diff(np.searchsorted(np.cumsum(self.sizes[found]), word_ends, "right"), prepend=0))
+        return np.concatenate(ids), np.concatenate(lengths)
+
+    def _add(self, keys: list[str]) -> None:
+        words, cut, counts, parts = [], [], [], []
         joined = "\n".join(keys)
         special = [t for t in [*self.special, "\0"] if t in joined]
-        for i, key in enumerate(keys):
-            # Only a text's first segment has no space before it; its key starts with one.
+        for key in keys:
+            if key.isalpha():
+                words.append(key)
+                continue
             text = key[1:] if key[:1] == " " else " " + key
             if special and any(t in text for t in special):
-                whole.append((i, self.tokenizer.encode(text, add_special_tokens=False).ids))
-                counts.append(0)
-            elif key.isalpha():
-                words.append(text)
-                counts.append(1)
+                ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+                self._store([key], np.array(ids, np.int32), np.array([len(ids)]))
+                continue
+            found = _WORDS.findall(text)
+            if len(found) == 1:
+                words.append(key)
             else:
-                parts = _WORDS.findall(text)
-                words += parts
-                counts.append(len(parts))
-        ids, lengths = self.words(words)
-        ends = np.concatenate([[0], np.cumsum(lengths)])[np.concatenate([[0], np.cumsum(counts)])]
-        lengths = np.diff(ends)
-        for i, own in reversed(whole):
-            ids = np.concatenate([ids[:ends[i]], np.array(own, np.int32), ids[ends[i]:]])
-            lengths[i] = len(own)
-        return ids, lengths
+                cut.append(key)
+                counts.append(len(found))
+                parts += found
+        self._store(words, *self._words(words))
+        if cut:
+            ids, lengths = self._find([p[1:] if p[0] == " " and p[1:2] != " " else " " + p for p in parts])
+            self._store(cut, ids, np.diff(np.append(0, np.cumsum(lengths))[np.cumsum(counts)], prepend=0))
 
 
 def _tokenizer(path: str) -> tuple[SegmentCache, int]:
     if path not in _loaded:
         from tokenizers import Tokenizer
 
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         tokenizer = Tokenizer.from_file(path)
-        _loaded[path] = SegmentCache(_SegmentEncoder(tokenizer), 800_000), tokenizer.get_vocab_size()
+        _loaded[path] = _WordCache(tokenizer), tokenizer.get_vocab_size()
     return _loaded[path]
 
 
