@@ -58,6 +58,13 @@ def impute_sub_ratings(clean: DataFrame) -> DataFrame:
     return clean.select("line_no", *imputed_sub_ratings(clean))
 
 
+def content_vector() -> Column:
+    """The content example of a review with its lengths: zero-filled sub-ratings,
+    then both lengths."""
+    return F.array(*[F.coalesce(_sub(k), F.lit(0.0)) for k in KNOWN_SUB_RATINGS],
+                   F.col("text_length").cast("double"), F.col("title_length").cast("double"))
+
+
 def content_features(clean: DataFrame, transform=None) -> DataFrame:
     """(line_no, features[8], label): zero-filled sub-ratings and lengths.
 
@@ -65,10 +72,7 @@ def content_features(clean: DataFrame, transform=None) -> DataFrame:
     to the result (for example a pandas UDF over ``features``); it must keep
     the three columns.
     """
-    df = with_lengths(clean)
-    feats = [F.coalesce(_sub(k), F.lit(0.0)) for k in KNOWN_SUB_RATINGS]
-    feats += [F.col("text_length").cast("double"), F.col("title_length").cast("double")]
-    out = df.select("line_no", F.array(*feats).alias("features"),
+    out = with_lengths(clean).select("line_no", content_vector().alias("features"),
                     F.when(usable_rating("rating"), F.col("rating")).alias("label"))
     return out.transform(transform) if transform is not None else out
 

@@ -248,65 +248,6 @@ def embedding_map(spark, base):
                                       F.coalesce(xy[1], F.lit(0.0)).alias("y"))
 
 
-# ------------------------------------------------------------ scoring
-def score_reviews(spark, base):
-    """Every clean review scored by the five stored rating models."""
-    vectors = review_feature_rows(spark, base)
-    run_folder(spark, "vectors")
-    vectors = vectors.checkpoint()
-    enc = jobs._encoded(spark, base)
-    cf = _features.content_features(enc).select("line_no", F.col("features").alias("content_features"))
-    allrows = vectors.join(cf, "line_no").withColumn("label", F.lit(None).cast("double"))
-    folder = run_folder(spark, "score_models")
-    store = f"{folder}/models"
-    labelled = M.labelled(allrows)
-    train, val = M.split(labelled)
-
-    def as_features(df, col):
-        return df.select("line_no", F.col(col).alias("features"), "label", "author_id", "hotel_id")
-
-    out = []
-    content, _ = M.train_network("content", as_features(train, "content_features"),
-                                 as_features(val, "content_features"), len(CONTENT_FEATURES),
-                                 neural.TrainConfig(max_epochs=CONTENT_EPOCHS))
-    M.save_model(spark, store, content, "content")
-    for kind in ("deep", "autoencoder"):
-        model, _ = M.train_network(kind, as_features(train, "features"), as_features(val, "features"), len(DEEP_FEATURES))
-        M.save_model(spark, store, model, kind)
-    als_train = train.select(F.col("author_id").alias("user_idx"), F.col("hotel_id").alias("hotel_idx"), "label")
-    als, mean = M.fit_collaborative(als_train)
-    users, hotels = M.store_factors(als, f"{folder}/factors", mean)
-
-    def reload(kind):
-        return M.load_model(spark, store, kind)
-
-    c_scores = neural.score(as_features(allrows, "content_features"), reload("content"))
-    out.append(c_scores.select("line_no", F.lit("content").alias("model"), "prediction"))
-    for kind in ("deep", "autoencoder"):
-        s = neural.score(as_features(allrows, "features"), reload(kind))
-        out.append(s.select("line_no", F.lit(kind).alias("model"), "prediction"))
-    cf_scores = M.predict_from_factors(
-        allrows.select("line_no", F.col("author_id").alias("user_idx"), F.col("hotel_id").alias("hotel_idx")),
-        spark.read.parquet(users), spark.read.parquet(hotels), mean)
-    out.append(cf_scores.select("line_no", F.lit("collaborative").alias("model"), "prediction"))
-    # Hybrid: the fusion layer is fitted on validation rows, which the base
-    # models did not train on, and then applied to every review.
-    both = c_scores.select("line_no", F.col("prediction").alias("c")).join(
-        cf_scores.select("line_no", F.col("prediction").alias("cf")), "line_no")
-    fused_in = both.join(labelled.select("line_no", "label"), "line_no", "left") \
-        .withColumn("features", F.array("cf", "c"))
-    f_rows = fused_in.join(val.select("line_no"), "line_no", "left_semi").filter(F.col("label").isNotNull())
-    f_train, f_val = M.split(f_rows, 0.2, seed=44)
-    fusion, _ = M.train_network("fusion", f_train, f_val, 2, neural.TrainConfig(max_epochs=20))
-    M.save_model(spark, store, fusion, "fusion")
-    h = neural.score(fused_in.select("line_no", "features", F.col("label")), reload("fusion"))
-    out.append(h.select("line_no", F.lit("hybrid").alias("model"), "prediction"))
-    result = out[0]
-    for o in out[1:]:
-        result = result.unionByName(o)
-    return result
-
-
 # ------------------------------------------------------------ attribution
 def shapley_weights(width: int) -> tuple[np.ndarray, np.ndarray]:
     """All subsets of ``width`` features as a boolean table, and the matrix that
