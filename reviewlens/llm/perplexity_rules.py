@@ -9,6 +9,9 @@ and their counts.
 A document is rejected by a rule on its words, or if its perplexity lies
 outside its language's band. The bands come from the perplexities of all
 documents that pass the rules.
+
+Equal and nearly equal texts of a language count once, in the model and in the
+bands, so a text with very many copies can't make its own perplexity the norm.
 """
 
 from __future__ import annotations
@@ -20,11 +23,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.llm.components import stored
+from reviewlens.llm.jaccard_join import BANDS, band_keys
 from reviewlens.llm.text_stats import text_stats
-from reviewlens.llm.words import text_chunks
+from reviewlens.llm.words import mix, shingle_sets, text_chunks
 
 SYMBOLS, ORDER = 40, 4
 SIZE = SYMBOLS**ORDER
+MARKS = 1 << 23
 
 
 def _classes() -> np.ndarray:
@@ -87,10 +92,59 @@ def _count(batches):
     yield from flush()
 
 
-def count_sequences(docs: DataFrame) -> DataFrame:
-    """(lang, code, n): how often each sequence occurs in all texts of a language."""
-    return docs.select("lang", "text").mapInArrow(_count, "lang string, code int, n long") \
-        .groupBy("lang", "code").agg(F.sum("n").alias("n"))
+def count_sequences(docs: DataFrame, copies: DataFrame) -> DataFrame:
+    """(lang, code, n): how often each sequence occurs in the texts of a language,
+    without those whose doc_id is in ``copies``.
+
+    All texts are counted where they lie, and the copies' counts taken off again,
+    so only copies are sent to the join.
+    """
+    count = lambda rows: rows.select("lang", "text").mapInArrow(_count, "lang string, code int, n long")
+    return count(docs).unionByName(count(_with_ids(docs, copies)).withColumn("n", -F.col("n"))) \
+        .groupBy("lang", "code").agg(F.sum("n").alias("n")).where("n > 0")
+
+
+def _with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose doc_id is in ``ids``. A table of ``MARKS`` marks,
+    one for each remainder of the ids' hashes, holds most others back from the join."""
+    mark = F.pmod(F.xxhash64("doc_id"), F.lit(MARKS)).cast("int").alias("mark")
+    marks = np.zeros(MARKS, bool)
+    marks[ids.select(mark).distinct().toArrow()["mark"].to_numpy()] = True
+    shared = docs.sparkSession.sparkContext.broadcast(np.packbits(marks))
+
+    def marked(batches):
+        known = np.unpackbits(shared.value).astype(bool)
+        for batch in batches:
+            yield batch.filter(pa.array(known[batch.column("mark").to_numpy()]))
+
+    rows = docs.select("*", mark)
+    return rows.mapInArrow(marked, rows.schema).drop("mark").join(ids, "doc_id", "left_semi")
+
+
+def _text_keys(batches):
+    for batch in batches:
+        for row, data, offsets in text_chunks(batch.column("text")):
+            values, at = shingle_sets(data, offsets)
+            keys = band_keys(values, at)
+            keys = mix(keys[:, ::2] * np.uint64(0x9E3779B97F4A7C15) + keys[:, 1::2])
+            ends = np.concatenate([[0], np.cumsum((np.diff(at) > 0) * (BANDS // 2))]).astype(np.int32)
+            part = batch.slice(row, len(at) - 1)
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("lang"), pa.ListArray.from_arrays(ends, keys.ravel().view(np.int64))],
+                                             names=["doc_id", "lang", "keys"])
+
+
+def text_keys(docs: DataFrame) -> DataFrame:
+    """(doc_id, lang, keys): 16 keys for each text with words, each of six min-hashes
+    of its five-word shingles. Texts with a Jaccard similarity of 0.8 share a key
+    with a probability of 0.99, those with 0.3 with one of 0.01."""
+    return docs.select("doc_id", F.coalesce("lang", F.lit("")).alias("lang"), "text").mapInArrow(_text_keys, "doc_id long, lang string, keys array<long>")
+
+
+def later_copies(keys: DataFrame) -> DataFrame:
+    """doc_id of each text that shares a key with one of a smaller id in its language."""
+    rows = keys.select("doc_id", F.explode("keys").alias("key"), "lang").select("doc_id", F.xxhash64("key", "lang").alias("key"))
+    first = rows.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    return rows.join(first, "key").where("doc_id > first").select("doc_id").distinct()
 
 
 def log_probabilities(codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -148,11 +202,13 @@ def apply_quality_rules(docs: DataFrame, min_words: int = 50, max_repeat_percent
     ``max_repeat_percent`` of them in repeated three-word windows. The band of a
     language reaches from ``below`` interquartile ranges under the first quartile
     of the documents that pass to ``above`` over the third; it is wider there
-    because a quotation in another language is no fault. Null texts count as empty and fail; a null language is
+    because a quotation in another language is no fault. Of equal and nearly equal
+    texts only the one with the smallest id counts for the model and the band. Null texts count as empty and fail; a null language is
     a language of its own. Every row of ``docs`` gives one row.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang"))
-    counts = count_sequences(texts).toArrow()  # at most 40^4 rows for each language
+    keys = stored(text_keys(texts), "text-keys")
+    counts = count_sequences(texts, stored(later_copies(keys), "copies")).toArrow()  # at most 40^4 rows for each language
     model = {}
     for lang, rows in _by_language(counts.combine_chunks().to_batches()[0]) if len(counts) else ():
         rows = rows.sort_by("code")
@@ -163,7 +219,9 @@ def apply_quality_rules(docs: DataFrame, min_words: int = 50, max_repeat_percent
     scores = stored(score_texts(texts, model).withColumn("base_failed", failed), "perplexities")
     quartile = lambda p: F.percentile_approx("log_perplexity", F.lit(p), F.lit(10_000))
     spread = F.greatest(F.col("q3") - F.col("q1"), F.lit(0.01))
-    bands = scores.where("not base_failed").groupBy("lang").agg(quartile(0.25).alias("q1"), quartile(0.75).alias("q3")) \
+    passed = scores.where("not base_failed")
+    copies = later_copies(keys.join(passed.select("doc_id"), "doc_id", "left_semi"))
+    bands = passed.join(copies, "doc_id", "left_anti").groupBy("lang").agg(quartile(0.25).alias("q1"), quartile(0.75).alias("q3")) \
         .select("lang", (F.col("q1") - below * spread).alias("lower"), (F.col("q3") + above * spread).alias("upper"))
     # One row for each language, as in the model itself, so no language's documents meet in one task.
     return scores.join(F.broadcast(bands), "lang", "left").select(

@@ -39,6 +39,14 @@ def test_rules(spark):
     assert apply_quality_rules(spark.createDataFrame([], "doc_id long, text string, lang string")).collect() == []
 
 
+def test_copies_of_one_text_do_not_set_the_band(spark):
+    # Made-up texts: four fifths are copies of one of them, half of these with another last word.
+    clean, copied = [_clean(120) for _ in range(60)], _clean(120)
+    texts = clean + [copied + (f" {_word()}" if i % 2 else "") for i in range(240)]
+    got = apply_quality_rules(spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string")).collect()
+    assert len(got) == len(texts) and all(r.kept for r in got)
+
+
 def test_language_model_is_a_distribution():
     text = np.frombuffer(b"the cat sat on the mat. the cat", np.uint8)
     codes, counts = np.unique(sequence_codes(text, np.array([0, 10, len(text)])), return_counts=True)
