@@ -37,8 +37,13 @@ def find_spans(text: str) -> tuple[list[Span], list[tuple[int, int]]]:
     found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     runs = [m.span() for m in RUN.finditer(text)]
     found += [(m.start(), 2, m.end()) for a, b in runs if b - a >= 32 for m in HEX.finditer(text, a, b)]
+    if not found:
+        return found, runs
     found.sort()
-    others = [r for r in runs if not any(a < r[1] and r[0] < b for a, _, b in found)] if found else runs
+    others, at = [], 0
+    for a, _, b in [*found, (len(text), 0, 0)]:  # what lies between findings, so the rest of a run stays a candidate
+        others += [m.span() for m in RUN.finditer(text, at, max(at, a))]
+        at = max(at, b)
     return found, others
 
 
@@ -139,7 +144,9 @@ def labelled_findings(docs: DataFrame, documents: int = 20_000, findings: int =
                 found, others = find_spans(text or "")
                 # A finding's window starts at its value, as a candidate's does.
                 starts = [(m.start() if kind == 0 and (m := re.search(r"[A-Za-z0-9+/_.=-]{8,}$", text[a:b])) else 0) + a for a, kind, b in found]
-                rows += [(window(text, s), 1) for s in starts] + [(window(text, a), 0) for a, _ in others]
+                # The rest of a run beside a finding may be a secret too, so it is no example of either kind.
+                edges = {x for a, _, b in found for x in (a, b)}
+                rows += [(window(text, s), 1) for s in starts] + [(window(text, a), 0) for a, b in others if a not in edges and b not in edges]
             yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.string()), pa.array([r[1] for r in rows], pa.int32())], names=["window", "label"])
 
     ids = docs.select(id_col).orderBy(F.xxhash64(id_col), id_col).limit(documents)

@@ -6,7 +6,7 @@ import re
 
 import numpy as np
 
-from reviewlens.llm.secret_scan import labelled_findings, redact_secrets, scan_secrets, train_network, train_on_findings, window
+from reviewlens.llm.secret_scan import find_spans, labelled_findings, redact_secrets, scan_secrets, train_network, train_on_findings, window
 
 _rnd = random.Random(12)
 _hex = lambda n: "".join(_rnd.choice("0123456789abcdef") for _ in range(n))
@@ -57,3 +57,10 @@ def test_held_out_windows_and_threshold():
     scores, truth = net.score([w for w, _ in rows[2000:]]), np.array([l for _, l in rows[2000:]])
     assert (scores[truth == 1] >= net.threshold).mean() >= 0.97 and (scores[truth == 0] >= net.threshold).mean() < 0.05
     assert not (train_network(["x" * 72] * 20, np.zeros(20, int)).score(["y" * 72]) >= 2).any()
+
+
+def test_rest_of_a_run_is_a_candidate():
+    # Made-up key id with its secret behind a slash, and another run.
+    key = "AKIA" + "B7" * 8
+    text = f"{key}/{'wJalrXUtnFEMI7bPxRfi' * 2} {'x' * 30}"
+    assert find_spans(text) == ([(0, 1, 20)], [(20, 61), (62, 92)])
