@@ -31,7 +31,10 @@ def text_features(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     n, sizes = len(offsets) - 1, np.maximum(np.diff(offsets), 1)
     classes = _CLASS[data]
     pairs = np.repeat(np.arange(n) * N_PAIRS, np.diff(offsets)) + classes * 9
-    pairs[:-1] += classes[1:]
+    after = np.zeros_like(classes)
+    after[:-1] = classes[1:]
+    after[offsets[1:][np.diff(offsets) > 0] - 1] = 0  # a text's last byte doesn't see the next text
+    pairs += after
     shares = np.bincount(pairs, minlength=n * N_PAIRS).reshape(n, N_PAIRS) / sizes[:, None]
     s = text_stats(data, offsets)
     words, lines = np.maximum(s["n_words"], 1), np.maximum(s["n_lines"], 1)

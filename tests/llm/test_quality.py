@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from reviewlens.llm.perplexity_rules import SYMBOLS, apply_quality_rules, log_probabilities, sequence_codes
-from reviewlens.llm.quality_model import score_quality, train_quality_model
+from reviewlens.llm.quality_model import score_quality, text_features, train_quality_model
 
 _rnd = random.Random(8)
 _word = lambda: "".join(_rnd.choice("ethanors") for _ in range(_rnd.randint(1, 8)))
@@ -56,6 +56,13 @@ def test_language_model_is_a_distribution():
     assert (sequence_codes(text, np.array([0, 10, len(text)]))[10:] == other).all()  # rows don't see each other
 
 
+def test_features_do_not_depend_on_the_next_text():
+    texts = [b"ab", b"", b"Z", b"!!", b""]
+    together = text_features(np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)]))
+    alone = [text_features(np.frombuffer(t, np.uint8), np.array([0, len(t)]))[0] for t in texts]
+    assert (together == alone).all()
+
+
 def test_classifier_on_held_out_texts(spark):
     junk = lambda n: _rnd.choice([lambda: (_word() + " ") * n, lambda: " ".join(_word() + "***" for _ in range(n)), lambda: _clean(n).upper() + "!!"])()
     good = [_rnd.random() < 0.8 for _ in range(1500)]
