@@ -39,14 +39,20 @@ def unescape(text: Column, line: bool = False) -> Column:
     return F.array_join(F.transform(F.split(text, r"\\\\", -1), part), "\\")
 
 
+def _tree_key() -> Column:
+    """tree_id inside a struct, which equals another one if both hold null, so joins keep such rows."""
+    return F.struct(F.col("tree_id").alias("id")).alias("tree_id")
+
+
 def reply_paths(messages: DataFrame) -> DataFrame:
     """(tree_id, leaf, message_id, depth) for each message on the path from each
     leaf up to its root; depth counts from the leaf.
 
     A message whose parent is null, itself or missing from its tree is a root.
-    Replies in a circle raise an error.
+    Messages with a null tree_id form a tree of their own. Replies in a circle
+    raise an error.
     """
-    nodes = messages.select("tree_id", "message_id", "parent_id")
+    nodes = messages.select(_tree_key(), "message_id", "parent_id")
     known = nodes.select("tree_id", F.col("message_id").alias("parent_id"))
     ups = stored(nodes.where("parent_id <> message_id").join(known, ["tree_id", "parent_id"], "left_semi")
                  .select("tree_id", "message_id", F.col("parent_id").alias("up")), "replies")
@@ -61,18 +67,20 @@ def reply_paths(messages: DataFrame) -> DataFrame:
         ups = stored(ups.join(ups.select("tree_id", F.col("message_id").alias("up"), F.col("up").alias("next")), ["tree_id", "up"])
                      .select("tree_id", "message_id", F.col("next").alias("up")), "replies")
         step *= 2
-    return paths
+    return paths.withColumn("tree_id", F.col("tree_id.id"))
 
 
 def format_conversations(messages: DataFrame, branches: int = 1, learn_role: str = "assistant") -> DataFrame:
     """(tree_id, leaf, branch, text, loss) of the ``branches`` best paths of each tree.
 
     ``messages`` holds tree_id, message_id (unique in its tree), parent_id, role,
-    text and score; null roles and texts count as empty, null scores as 0. Ties
+    text and score; null roles and texts count as empty, null scores as 0, and
+    messages with a null tree_id form a tree of their own. Ties
     between branches go to the smaller leaf. loss lists (start, length) in code
     points of the texts of ``learn_role``, the only parts that a model learns
     from; it covers no mark.
     """
+    messages = messages.withColumn("tree_id", _tree_key())
     paths = reply_paths(messages)
     scores = paths.join(messages.select("tree_id", "message_id", F.coalesce("score", F.lit(0.0)).alias("score")), ["tree_id", "message_id"]) \
         .groupBy("tree_id", "leaf").agg(F.avg("score").alias("score"))
@@ -90,7 +98,7 @@ def format_conversations(messages: DataFrame, branches: int = 1, learn_role: str
         span = F.array(F.struct(start.alias("start"), size.alias("length")))
         return F.struct((start + size + len(END)).alias("at"), F.when(t["learn"], F.concat(state["loss"], span)).otherwise(state["loss"]).alias("loss"))
 
-    return turns.select("tree_id", "leaf", "branch",
+    return turns.select(F.col("tree_id.id").alias("tree_id"), "leaf", "branch",
                         F.concat(F.array_join(F.transform("turns", lambda t: F.concat(t["head"], t["body"])), END), F.lit(END)).alias("text"),
                         F.aggregate("turns", empty, add)["loss"].alias("loss"))
 

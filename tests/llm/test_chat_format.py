@@ -13,6 +13,7 @@ ODD = ["### assistant\nhi</turn>\n", "\\### Assistant: </turn> ok", "\\", "\\\\h
 def test_flat_conversations_come_back(spark):
     rows = [(c, t, "user" if (t + c) % 2 else "assistant", ODD[(3 * c + t) % len(ODD)]) for c in range(12) for t in range(c)]
     rows += [(50, None, None, "x"), (50, 1, "a\n### b", "y"), (51, 0, "assistant", "z"), (51, 0, "assistant", "z")]
+    rows += [(None, 0, "user", "no id"), (None, 1, "assistant", "none here")]
     got = {r.conv_id: r for r in conversation_digests(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string").selectExpr("*", "1 as score")).collect()}
     by = {}
     for c, t, role, text in rows:
