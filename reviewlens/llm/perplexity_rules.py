@@ -160,11 +160,13 @@ def log_probabilities(codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
         seen = [(table == i).sum() for i in range(1, 5)]
         y = seen[0] / max(1, seen[0] + 2 * seen[1])
         cuts = [min(i, max(0.1, i - (i + 1) * y * seen[i] / max(1, seen[i - 1]))) for i in (1, 2, 3)]
-        cut = np.select([table == 0, table == 1, table == 2], [0, cuts[0], cuts[1]], cuts[2])
-        total = table.sum(axis=-1, keepdims=True)
-        rest = cut.sum(axis=-1, keepdims=True)
-        p = np.where(total > 0, (table - cut + rest * p) / np.maximum(total, 1), p)
-    return np.log(p).astype(np.float32).ravel()
+        longer = np.empty(table.shape)
+        for own, out in zip(*((table, longer) if table.ndim > 1 else (table[None], longer[None]))):  # a part at a time, to save memory
+            cut = np.select([own == 0, own == 1, own == 2], [0, cuts[0], cuts[1]], cuts[2])
+            total, rest = own.sum(axis=-1, keepdims=True), cut.sum(axis=-1, keepdims=True)
+            out[...] = np.where(total > 0, (own - cut + rest * p) / np.maximum(total, 1), p)
+        p = longer
+    return np.log(p, out=p).astype(np.float32).ravel()
 
 
 STATS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
