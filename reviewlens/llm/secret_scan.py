@@ -4,7 +4,8 @@ Three patterns find assigned passwords and tokens, access keys and long
 hexadecimal strings; what they find always counts. Every other long run of key
 characters is a candidate. A convolutional network over its characters and the
 text around it decides, with a threshold that keeps a given share of known
-findings. Half of the training windows hide the text before the value, so the
+findings. It slides over the whole candidate and its highest score counts,
+so a key at the end of a long address is seen too. Half of the training windows hide the text before the value, so the
 network also learns what a key looks like where no word announces it.
 """
 
@@ -24,9 +25,10 @@ from reviewlens.llm.words import text_chunks
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
-RUN = re.compile(r"[A-Za-z0-9+/_.=-]{20,}")
+SHORTEST = 16  # characters of a candidate
+RUN = re.compile(r"[A-Za-z0-9+/_.=-]{%d,}" % SHORTEST)
 KINDS = ("assign", "access", "hex", "learned")
-BEFORE, WIDTH = 24, 72  # characters before a candidate's start, and in all
+BEFORE, WIDTH, STEP = 24, 72, 16  # characters before a window's place, in all, and between two places
 
 Span = tuple[int, int, int]  # start, number of the kind, end
 
@@ -53,6 +55,13 @@ def window(text: str, start: int) -> str:
     return (" " * -first + text[max(first, 0):first + WIDTH]).ljust(WIDTH)
 
 
+def windows_over(text: str, start: int, end: int) -> list[str]:
+    """Windows over a whole candidate and the text on both sides. Those that start
+    inside hide what lies before, as half of the training windows do."""
+    inner = range(start + STEP, end - SHORTEST + 1, STEP)
+    return [window(text, start), *((" " * BEFORE + text[a:a + WIDTH - BEFORE]).ljust(WIDTH) for a in inner)]
+
+
 def _codes(windows: list[str]) -> np.ndarray:
     codes = np.frombuffer("".join(windows).encode("utf-32-le"), np.uint32).reshape(-1, WIDTH)
     return np.where((codes >= 32) & (codes < 127), codes - 31, 0).astype(np.int64)
@@ -146,7 +155,7 @@ def labelled_findings(docs: DataFrame, documents: int = 20_000, findings: int =
                 starts = [(m.start() if kind == 0 and (m := re.search(r"[A-Za-z0-9+/_.=-]{8,}$", text[a:b])) else 0) + a for a, kind, b in found]
                 # The rest of a run beside a finding may be a secret too, so it is no example of either kind.
                 edges = {x for a, _, b in found for x in (a, b)}
-                rows += [(window(text, s), 1) for s in starts] + [(window(text, a), 0) for a, b in others if a not in edges and b not in edges]
+                rows += [(window(text, s), 1) for s in starts] + [(w, 0) for a, b in others if a not in edges and b not in edges for w in windows_over(text, a, b)]
             yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.string()), pa.array([r[1] for r in rows], pa.int32())], names=["window", "label"])
 
     ids = docs.select(id_col).orderBy(F.xxhash64(id_col), id_col).limit(documents)
@@ -166,10 +175,12 @@ def _all_spans(texts: list[str], net: SecretNetwork) -> list[list[Span]]:
     for i, text in enumerate(texts):
         found, others = find_spans(text)
         spans.append(found)
-        places += [(i, a, b) for a, b in others]
-        windows += [window(text, a) for a, _ in others]
-    for (i, a, b), accepted in zip(places, net.score(windows) >= net.threshold if windows else ()):
-        if accepted:
+        for a, b in others:
+            places.append((i, a, b, len(windows)))
+            windows += windows_over(text, a, b)
+    best = np.maximum.reduceat(net.score(windows), [first for *_, first in places]) if places else ()
+    for (i, a, b, _), score in zip(places, best):
+        if score >= net.threshold:
             spans[i].append((a, 3, b))
     return [sorted(s) for s in spans]
 

@@ -64,3 +64,13 @@ def test_rest_of_a_run_is_a_candidate():
     key = "AKIA" + "B7" * 8
     text = f"{key}/{'wJalrXUtnFEMI7bPxRfi' * 2} {'x' * 30}"
     assert find_spans(text) == ([(0, 1, 20)], [(20, 61), (62, 92)])
+
+
+def test_short_keys_and_keys_at_the_end_of_an_address(spark):
+    _, docs = made_up_docs(spark)
+    net = train_on_findings(labelled_findings(docs))
+    # Made-up addresses and keys.
+    path = "//hooks.example.com/services/another/one/there/"
+    rows = [(i, f"{_words(9)} {_hex(16) if i % 2 else path + _hex(24)} {_words(9)}") for i in range(100)]
+    found = scan_secrets(spark.createDataFrame(rows, "doc_id long, text string"), net).where("spans like '%learned%'")
+    assert found.where("doc_id % 2 = 0").count() > 45 and found.where("doc_id % 2 = 1").count() > 45
