@@ -13,6 +13,8 @@ from __future__ import annotations
 
 import hashlib
 import re
+import warnings
+import zlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewlens.llm.components import stored
 from reviewlens.llm.words import text_chunks
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
@@ -98,21 +101,22 @@ class SecretNetwork:
 def train_network(windows: list[str], labels: np.ndarray, recall: float = 0.99, filters: int = 24, epochs: int = 8, seed: int = 0) -> SecretNetwork:
     """Fit on three quarters of the labelled windows, and calibrate on the rest:
     the threshold is a probability of one half, or lower where that is needed to
-    find a share ``recall`` of the secrets there. Without examples of both kinds, nothing is ever accepted."""
+    find a share ``recall`` of the secrets there. Fewer than eight examples of a kind
+    serve for both. Without examples of both kinds, nothing is ever accepted."""
     rnd, size, span = np.random.default_rng(seed), 12, 5
     net = SecretNetwork(rnd.normal(0, 0.5, (96, size)).astype(np.float32), rnd.normal(0, (2 / (span * size)) ** 0.5, (span * size, filters)).astype(np.float32),
                         np.zeros(filters, np.float32), np.append(rnd.normal(0, 0.2, filters), 0).astype(np.float32), threshold=2.0)
-    if min(labels.sum(), (1 - labels).sum()) < 8:
+    if not 0 < labels.sum() < len(labels):
         return net
     codes = _codes(windows)
     hidden = codes.copy()
     hidden[:, :BEFORE] = _codes([" " * WIDTH])[0, :BEFORE]
-    order = rnd.permutation(len(codes))
-    train, rest = order[len(order) // 4:], order[:len(order) // 4]
-    good, bad = (train[labels[train] == i] for i in (1, 0))
+    kinds = [rnd.permutation(np.flatnonzero(labels == i)) for i in (1, 0)]
+    good, bad = (k[len(k) // 4:] if len(k) >= 8 else k for k in kinds)
+    rest = np.concatenate([k[:len(k) // 4] if len(k) >= 8 else k for k in kinds])
     weights = [net.vectors, net.filters, net.shifts, net.output]
     moments = [[np.zeros_like(w), np.zeros_like(w)] for w in weights]
-    for step in range(1, epochs * max(75, len(train) // 128) + 1):
+    for step in range(1, epochs * max(75, (len(good) + len(bad)) // 128) + 1):
         rows = np.concatenate([rnd.choice(good, 64), rnd.choice(bad, 64)])
         own = np.where(rnd.random((128, 1)) < 0.5, hidden[rows], codes[rows])
         x, r = net.responses(own)
@@ -142,31 +146,54 @@ def train_network(windows: list[str], labels: np.ndarray, recall: float = 0.99,
     return net
 
 
-def labelled_findings(docs: DataFrame, documents: int = 20_000, findings: int = 8_000, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(window, label) of at most ``findings`` candidates of each label, from at most
-    ``documents`` documents chosen by a hash of the id. What the patterns find is
-    labelled 1, any other candidate 0."""
+def _ordinary(text: str, found: list[Span]) -> list[str]:
+    """Two windows of ordinary text: as it stands, and with its words joined as in
+    a long name or path. None if a finding lies there."""
+    code = zlib.crc32(text.encode())
+    at = text.find(" ", code % max(1, len(text))) + 1
+    if not at or any(a < at + 2 * WIDTH and at - BEFORE < b for a, _, b in found):
+        return []
+    joined = re.sub(r"[^A-Za-z0-9]+", ("", "-", "/", "_")[code >> 8 & 3], text[at:at + 2 * WIDTH])
+    length = SHORTEST + (code >> 12) % (WIDTH - BEFORE)
+    return [window(text, at), window(text[:at] + joined[:length] + " " + text[at + length:], at)]
+
+
+def labelled_findings(docs: DataFrame, findings: int = 8_000, text_col: str = "text") -> DataFrame:
+    """(window, label) from all documents: label 1 for what the patterns find, 0 for
+    other candidates and for ordinary text; at most ``findings`` of each of the
+    three, chosen by a hash of the window."""
     def label(batches):
+        held: list[set] = [set(), set(), set()]  # ordinary text, findings, other candidates
+        least = lambda rows: sorted(rows)[:findings]
         for batch in batches:
-            rows = []
-            for text in batch.column(0).to_pylist():
-                found, others = find_spans(text or "")
-                # A finding's window starts at its value, as a candidate's does.
-                starts = [(m.start() if kind == 0 and (m := re.search(r"[A-Za-z0-9+/_.=-]{8,}$", text[a:b])) else 0) + a for a, kind, b in found]
-                # The rest of a run beside a finding may be a secret too, so it is no example of either kind.
-                edges = {x for a, _, b in found for x in (a, b)}
-                rows += [(window(text, s), 1) for s in starts] + [(w, 0) for a, b in others if a not in edges and b not in edges for w in windows_over(text, a, b)]
-            yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.string()), pa.array([r[1] for r in rows], pa.int32())], names=["window", "label"])
-
-    ids = docs.select(id_col).orderBy(F.xxhash64(id_col), id_col).limit(documents)
-    rows = docs.join(F.broadcast(ids), id_col, "left_semi").select(text_col).mapInArrow(label, "window string, label int").distinct()
-    pick = lambda label: rows.where(F.col("label") == label).orderBy(F.xxhash64("window"), "window").limit(findings)
-    return pick(1).unionByName(pick(0))
+            for _, texts in _texts(batch.column(0)):
+                for text in texts:
+                    found, others = find_spans(text)
+                    # A finding's window starts at its value, as a candidate's does.
+                    starts = [(m.start() if kind == 0 and (m := re.search(r"[A-Za-z0-9+/_.=-]{8,}$", text[a:b])) else 0) + a for a, kind, b in found]
+                    # The rest of a run beside a finding may be a secret too, so it is no example of either kind.
+                    edges = {x for a, _, b in found for x in (a, b)}
+                    other = [w for a, b in others if a not in edges and b not in edges for w in windows_over(text, a, b)]
+                    for kind, own in enumerate((_ordinary(text, found), [window(text, s) for s in starts], other)):
+                        held[kind].update((zlib.crc32(w.encode()), w) for w in own)
+                        if len(held[kind]) > 2 * findings:
+                            held[kind] = set(least(held[kind]))
+        for kind, own in enumerate(held):
+            rows = least(own)
+            yield pa.RecordBatch.from_arrays([pa.array([kind] * len(rows), pa.int32()), pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.string())],
+                                             names=["kind", "place", "window"])
+
+    rows = stored(docs.select(text_col).mapInArrow(label, "kind int, place long, window string").distinct(), "findings")
+    pick = lambda kind: rows.where(F.col("kind") == kind).orderBy("place", "window").limit(findings).select("window", F.lit(int(kind == 1)).alias("label"))
+    return pick(0).unionByName(pick(1)).unionByName(pick(2))
 
 
 def train_on_findings(labelled: DataFrame, recall: float = 0.99) -> SecretNetwork:
-    """Train on a bounded table (window, label) of labelled findings."""
+    """Train on a bounded table (window, label) of labelled findings. Warns if there
+    is no known secret to learn from; then only the patterns find any."""
     rows = sorted(map(tuple, labelled.select("window", "label").collect()))
+    if not any(label for _, label in rows):
+        warnings.warn("no known secret to learn from: only the fixed patterns are searched")
     return train_network([w for w, _ in rows], np.array([l for _, l in rows], int), recall)
 
 

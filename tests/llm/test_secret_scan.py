@@ -74,3 +74,12 @@ def test_short_keys_and_keys_at_the_end_of_an_address(spark):
     rows = [(i, f"{_words(9)} {_hex(16) if i % 2 else path + _hex(24)} {_words(9)}") for i in range(100)]
     found = scan_secrets(spark.createDataFrame(rows, "doc_id long, text string"), net).where("spans like '%learned%'")
     assert found.where("doc_id % 2 = 0").count() > 45 and found.where("doc_id % 2 = 1").count() > 45
+
+
+def test_few_known_secrets_are_enough_to_learn_from(spark):
+    # Made-up keys: five that a pattern knows, among texts without any other candidate.
+    texts = [_words(40) + (f" {_hex(40)} " + _words(5) if i % 80 == 0 else "") for i in range(400)]
+    net = train_on_findings(labelled_findings(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")))
+    bare = [(i, f"{_words(9)} {_hex(28) if i % 2 else _words(9).replace(' ', '')} {_words(9)}") for i in range(200)]
+    found = scan_secrets(spark.createDataFrame(bare, "doc_id long, text string"), net).where("spans like '%learned%'")
+    assert found.where("doc_id % 2 = 1").count() > 90 and found.where("doc_id % 2 = 0").count() < 10
