@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm import jaccard_join, mixing, perplexity_rules, pivot_search, quality_model, secret_scan, token_records, unigram_pieces, warc
+from reviewlens.llm import jaccard_join, mixing, perplexity_rules, pivot_search, quality_model, secret_scan, token_records, unigram_pieces, warc, word_merges
 from reviewlens.sources.tables import read_table
 
 
@@ -66,3 +66,10 @@ def source_mix(spark: SparkSession, base: str) -> DataFrame:
 def quality_rules(spark: SparkSession, base: str) -> DataFrame:
     """Each document's counts and the verdict of rules and perplexity bands."""
     return perplexity_rules.apply_quality_rules(read_table(spark, base, "documents"))
+
+
+def merged_words(spark: SparkSession, base: str) -> DataFrame:
+    """Digests of each document's word BPE ids and of the text they decode to."""
+    encoded = word_merges.encode_merges(read_table(spark, base, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
