@@ -23,20 +23,21 @@ LARGEST = 1 << 23  # of a scaled component's size: sums of 128 products stay exa
 _WINDOW = "struct<positive_id: bigint, positive_score: bigint, least: double, most: double>"
 
 
-def scan_block(columns: np.ndarray, query: np.ndarray, candidates: np.ndarray, least: np.ndarray, most: np.ndarray, k: int,
+def scan_block(columns: np.ndarray, limits: np.ndarray, query: np.ndarray, candidates: np.ndarray, least: np.ndarray, most: np.ndarray, k: int,
                step: int = 8) -> tuple[np.ndarray, np.ndarray]:
     """Rows and exact scores of those ``candidates`` (a bitmap) that may be among
     the ``k`` best of any score window [least, most]. ``columns`` holds one row
-    for each dimension."""
+    for each dimension, ``limits`` its smallest and largest value."""
     order = np.argsort(-np.abs(query), kind="stable")
-    edges = np.sort(query[order, None] * np.stack([columns.min(axis=1), columns.max(axis=1)], axis=1)[order], axis=1)
+    edges = np.sort(query[order, None] * limits[order], axis=1)
     # What the dimensions from each one on add to a score, at least and at most.
     unread = np.concatenate([np.cumsum(edges[::-1], axis=0)[::-1], np.zeros((1, 2))])
     rows = np.flatnonzero(candidates)
     scores = np.zeros(len(rows))
     for i in range(0, len(order), step):
         read = order[i:i + step]
-        scores += query[read] @ columns[read[:, None], rows]
+        # Whole columns are read faster until few rows remain.
+        scores += query[read] @ columns[read[:, None], rows] if len(rows) * 8 < len(candidates) else (query[read] @ columns[read])[rows]
         rest = unread[min(i + step, len(order))]
         low, high = scores + rest[0], scores + rest[1]
         keep = np.zeros(len(rows), bool)
@@ -66,12 +67,13 @@ def _best(blocks: DataFrame, anchors: DataFrame, n_blocks: int, k: int, same_lab
             for row in range(len(batch)):
                 ids, labels = (np.frombuffer(batch[name][row].as_py(), np.int64) for name in ("ids", "labels"))
                 columns = np.frombuffer(batch["columns"][row].as_py()).reshape(-1, len(ids))
+                limits = np.stack([columns.min(axis=1), columns.max(axis=1)], axis=1)
                 found = []
                 for anchor in batch["anchors"][row]:
                     query, own = np.asarray(anchor["v"].values), anchor["anchor_id"].as_py()
                     candidates = ((labels == anchor["label"].as_py()) == same_label) & (ids != own)
                     windows = anchor["windows"].as_py()
-                    rows, scores = scan_block(columns, query, candidates, [w["least"] for w in windows], [w["most"] for w in windows], k)
+                    rows, scores = scan_block(columns, limits, query, candidates, [w["least"] for w in windows], [w["most"] for w in windows], k)
                     for w in windows:
                         inside = np.flatnonzero((scores >= w["least"]) & (scores <= w["most"]))
                         best = inside[np.lexsort((ids[rows[inside]], -scores[inside]))[:k]]
@@ -83,7 +85,9 @@ def _best(blocks: DataFrame, anchors: DataFrame, n_blocks: int, k: int, same_lab
         .agg(F.collect_list(F.struct("anchor_id", "label", "v", "windows")).alias("anchors"))
     pairs = groups.select(F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_blocks - 1).cast("long"))).alias("block"), "anchors")
     order = Window.partitionBy("anchor_id", "positive_id").orderBy(F.desc("score"), "vec_id")
-    return blocks.where(F.col("block") < n_blocks).join(pairs, "block").mapInArrow(scan, ", ".join(f"{name} long" for name in names)) \
+    # Few bytes, but much work: as many partitions as blocks, and no broadcast, which would leave all of it to the few tasks that hold the anchors.
+    both = blocks.where(F.col("block") < n_blocks).repartition(n_blocks, "block").hint("merge").join(pairs.repartition(n_blocks, "block"), "block")
+    return both.mapInArrow(scan, ", ".join(f"{name} long" for name in names)) \
         .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
@@ -96,7 +100,7 @@ def _narrowed(blocks: DataFrame, anchors: DataFrame, k: int, same_label: bool) -
 
 
 def hard_negatives(vectors: DataFrame, is_anchor: Column, n_positives: int = 5, n_negatives: int = 10, least: int = 30, most: int = 90,
-                   scale: float = 256.0, block: int = 8192, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label") -> DataFrame:
+                   scale: float = 256.0, block: int = 4096, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label") -> DataFrame:
     """anchor_id, positive_id, rank, negative_id, positive_score, negative_score.
 
     An anchor is a row for which ``is_anchor`` holds; its positives are the

@@ -26,7 +26,7 @@ def plain(rows, anchors):
     return sorted(out)
 
 
-@pytest.mark.parametrize("block", [40, 8192])
+@pytest.mark.parametrize("block", [40, 4096])
 def test_equals_brute_force(spark, block):
     r = random.Random(5)
     # Made-up vectors around a few centres, with many equal scores.
@@ -45,7 +45,8 @@ def test_bounds_drop_rows_before_all_dimensions_are_read():
     r = np.random.default_rng(3)
     columns = np.floor(r.normal(size=(64, 5000)) * 50)
     query = np.floor(columns[:, 17] + r.normal(size=64) * 5)
-    rows, scores = scan_block(columns, query, np.ones(5000, bool), np.array([-np.inf]), np.array([np.inf]), 5)
+    limits = np.stack([columns.min(axis=1), columns.max(axis=1)], axis=1)
+    rows, scores = scan_block(columns, limits, query, np.ones(5000, bool), np.array([-np.inf]), np.array([np.inf]), 5)
     exact = query @ columns
     assert len(rows) < 100 and set(np.argsort(-exact)[:5]) <= set(rows) and (scores == exact[rows]).all()
 
