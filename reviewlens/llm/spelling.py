@@ -13,15 +13,25 @@ its own, so no task holds more than two pieces.
 
 from __future__ import annotations
 
+import re
+from collections import Counter
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.llm.components import stored
 from reviewlens.llm.words import ragged
 
-LETTERS = "[a-zÀ-ÿ]+"
+letter_runs = re.compile("[a-zÀ-ÿ]+").findall
+_LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
+
+
+def lower_letters(text: str) -> str:
+    """``text`` with a-z for A-Z; other letters stay."""
+    return text.encode().translate(_LOWER).decode()
 
 
 class SuffixRanks:
@@ -152,11 +162,21 @@ def near_pairs(words: DataFrame, piece: int) -> DataFrame:
         .groupBy("side", "bucket", "i", "j").applyInPandas(_pairs, "word string, near string, near_n long").distinct()
 
 
-def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
+def word_counts(docs: DataFrame, text_col: str = "text", most: int = 500_000) -> DataFrame:
     """(word, n) of the runs of Latin letters in all texts. A-Z count as a-z,
-    other capitals stand for themselves."""
-    lower = F.translate(text_col, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    return docs.select(F.explode(F.regexp_extract_all(lower, F.lit(LETTERS), F.lit(0))).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
+    other capitals stand for themselves. A task counts up to ``most`` distinct
+    words before it hands them on."""
+    def count(batches):
+        counts = Counter()
+        for batch in batches:
+            for text in batch.column(0):
+                counts.update(letter_runs(lower_letters(text.as_py() or "")))
+                if len(counts) >= most:
+                    yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], names=["word", "n"])
+                    counts.clear()
+        yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], names=["word", "n"])
+
+    return docs.select(text_col).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def spelling_variants(docs: DataFrame, least_length: int = 6, least_count: int = 5, ratio: int = 5, text_col: str = "text", piece: int = 50_000) -> DataFrame:
