@@ -162,7 +162,7 @@ def near_pairs(words: DataFrame, piece: int) -> DataFrame:
         .groupBy("side", "bucket", "i", "j").applyInPandas(_pairs, "word string, near string, near_n long").distinct()
 
 
-def word_counts(docs: DataFrame, text_col: str = "text", most: int = 500_000) -> DataFrame:
+def word_counts(docs: DataFrame, text_col: str = "text", most: int = 200_000) -> DataFrame:
     """(word, n) of the runs of Latin letters in all texts. A-Z count as a-z,
     other capitals stand for themselves. A task counts up to ``most`` distinct
     words before it hands them on."""
