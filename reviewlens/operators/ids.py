@@ -29,21 +29,24 @@ def _bucket_column(df: DataFrame, first: str, n_buckets: int):
     return F.least(F.greatest(F.coalesce(raw, F.lit(0)), F.lit(0)), F.lit(n_buckets - 1)).cast("int")
 
 
-def _with_quantile_bucket(df: DataFrame, first: str, n_buckets: int) -> DataFrame:
-    """Add the range number of the first order column, with about as many rows
-    in each range however its values are spread."""
-    shares = [i / n_buckets for i in range(1, n_buckets)]
-    bounds = df.agg(F.percentile_approx(first, shares, 10 * n_buckets)).scalar()
-    below = F.size(F.filter("_bounds", lambda b: b < F.col(first)))
-    return df.withColumn("_bounds", bounds).withColumn(_BUCKET, F.coalesce(below, F.lit(0))).drop("_bounds")
+def with_sampled_ranges(df: DataFrame, order_cols: list[str], n_buckets: int) -> DataFrame:
+    """Add the number of each row's range, with about as many rows in each range
+    however the values are spread. The ranges are cut by all order columns, so rows
+    that share the first one (lines that arrive together) are split by the next.
+    Their bounds come from the rows with the smallest hashes, 50 for each range."""
+    place = F.struct(*order_cols)
+    sample = df.select(place.alias("p")).orderBy(F.xxhash64("p"), "p").limit(50 * n_buckets).agg(F.array_sort(F.collect_list("p")).alias("s"))
+    cuts = F.transform(F.sequence(F.lit(1), F.lit(n_buckets - 1)), lambda i: F.get("s", F.floor(i * F.size("s") / n_buckets).cast("int")))
+    below = F.size(F.filter("_bounds", lambda b: b < place))
+    return df.withColumn("_bounds", sample.select(cuts).scalar()).withColumn(_BUCKET, F.greatest(below, F.lit(0))).drop("_bounds")
 
 
 def dense_index(df: DataFrame, order_cols: list[str], out_col: str = "idx",
                 n_buckets: int | None = None, even: bool = True) -> DataFrame:
     """Add ``out_col`` = 0-based position of each row in ``order_cols`` order.
 
-    The first order column must be numeric. Ranges have equal width if its values
-    are ``even``, else about equally many rows. Rows that tie on all order
+    Ranges have equal width if the values of the first order column, a number, are
+    ``even``; else they hold about equally many rows. Rows that tie on all order
     columns get distinct but arbitrary positions, so pass a unique tie-break.
     """
     spark = df.sparkSession
@@ -52,7 +55,7 @@ def dense_index(df: DataFrame, order_cols: list[str], out_col: str = "idx",
     if even or n_buckets == 1:
         bucketed = df.withColumn(_BUCKET, _bucket_column(df, order_cols[0], n_buckets))
     else:
-        bucketed = _with_quantile_bucket(df, order_cols[0], n_buckets)
+        bucketed = with_sampled_ranges(df, order_cols, n_buckets)
     ranked = bucketed \
                .withColumn("_in_bucket", F.row_number().over(
                    Window.partitionBy(_BUCKET).orderBy(*order_cols)) - 1)

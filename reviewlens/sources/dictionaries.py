@@ -46,8 +46,7 @@ def load_dictionary(spark: SparkSession, dataset: str, kind: str,
 def new_entries(stored: DataFrame, rows: DataFrame, key_col: str, order_col, batch: int) -> DataFrame:
     """(key, id, batch) for keys of ``rows`` missing from ``stored``.
 
-    ``order_col`` is one column or a list (compared left to right, the
-    first numeric). Ids continue at max(stored id) + 1, or 0, in order of
+    ``order_col`` is one column or a list (compared left to right). Ids continue at max(stored id) + 1, or 0, in order of
     each new key's first appearance. Only keys cross the shuffle, once each
     after a map-side minimum, so a key, file or arrival time holding a
     large share of the rows costs one record per task; the anti-join
@@ -59,7 +58,7 @@ def new_entries(stored: DataFrame, rows: DataFrame, key_col: str, order_col, bat
         .select("key", *[F.col(f"_first.{c}").alias(f"_o{i}") for i, c in enumerate(cols)])
     fresh = firsts.join(stored.select("key"), "key", "left_anti")
     start = stored.agg(F.coalesce(F.max("id") + 1, F.lit(0)).cast("long")).scalar()
-    numbered = dense_index(fresh, [f"_o{i}" for i in range(len(cols))] + ["key"], "_rank")
+    numbered = dense_index(fresh, [f"_o{i}" for i in range(len(cols))] + ["key"], "_rank", even=False)
     return numbered.select("key", (F.col("_rank") + start).cast("long").alias("id"),
                            F.lit(int(batch)).cast("int").alias("batch"))
 

@@ -64,29 +64,38 @@ def process_batch(spark: SparkSession, dataset: str, batch: DataFrame, batch_id:
     """Quarantine, dictionary extension and review append for one batch."""
     c = _batch_rows(spread(batch, "feed_id")).persist()
     try:
-        rejects = c.filter(F.col("outcome").isin("malformed", "missing_key")).select(
-            "feed_id", "file_name", "line_in_file",
-            F.col("outcome").alias("reason"),
-            F.coalesce("missing_keys", F.array().cast("array<string>")).alias("missing"), "line",
-            F.lit(int(batch_id)).alias("batch"))
-        rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy("batch").parquet(f"{dataset}/quarantine")
-
-        kept = c.filter(F.col("outcome") == "kept") \
-            .select("feed_id", "hotel_url", "author", "rating", *STREAM_ORDER) \
-            .withColumn("_t", F.unix_micros("arrived_at"))
-        order = ["_t", "file_name", "line_in_file", "feed_id"]
-        dicts = {kind: D.extend_dictionary(spark, dataset, kind, kept, col, int(batch_id) + 1, order)
-                 for kind, col in (("hotel", "hotel_url"), ("author", "author"))}
-        encoded = D.apply_dictionary(D.apply_dictionary(kept, dicts["hotel"], "hotel_url", "hotel_id"),
-                                     dicts["author"], "author", "author_id")
-        encoded.select("feed_id", "hotel_id", "author_id", "rating", F.lit(int(batch_id)).alias("batch")) \
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy("batch").parquet(f"{dataset}/reviews")
+        store_rejects(c, dataset, batch_id)
+        kept = c.filter(F.col("outcome") == "kept").select("feed_id", "hotel_url", "author", "rating", *STREAM_ORDER)
+        encoded = encode_keys(spark, dataset, kept, kept, int(batch_id) + 1)
+        append_batch(encoded.select("feed_id", "hotel_id", "author_id", "rating"), f"{dataset}/reviews", batch_id)
     finally:
         c.unpersist()
 
 
+def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Write one batch's partition of the table at ``path``, replacing what an
+    interrupted run of the same batch left there."""
+    rows.withColumn("batch", F.lit(int(batch_id))).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy("batch").parquet(path)
+
+
+def store_rejects(classified: DataFrame, dataset: str, batch_id: int) -> None:
+    """Add a batch's rejected lines, with their reasons, to the quarantine table."""
+    rejects = classified.filter(F.col("outcome").isin("malformed", "missing_key")).select(
+        "feed_id", "file_name", "line_in_file", F.col("outcome").alias("reason"),
+        F.coalesce("missing_keys", F.array().cast("array<string>")).alias("missing"), "line")
+    append_batch(rejects, f"{dataset}/quarantine", batch_id)
+
+
+def encode_keys(spark: SparkSession, dataset: str, kept: DataFrame, rows: DataFrame, dictionary_batch: int) -> DataFrame:
+    """``rows`` with hotel_id and author_id. Keys of ``kept`` that the stored
+    dictionaries lack are added to them first, in stream order."""
+    order = [*STREAM_ORDER, "feed_id"]
+    for kind, key, id_col in (("hotel", "hotel_url", "hotel_id"), ("author", "author", "author_id")):
+        rows = D.apply_dictionary(rows, D.extend_dictionary(spark, dataset, kind, kept, key, dictionary_batch, order), key, id_col)
+    return rows
+
+
 def run_ingest(spark: SparkSession, feed: DataFrame, dataset: str, available_now: bool = True):
     """Start the ingest stream over ``feed``; with ``available_now`` it
     consumes what is there, stops, and returns after the last batch."""
