@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reviewlens.functions.lexicon import Lexicon, lookup
+from reviewlens.functions.lexicon import Lexicon
 
 COMPOUND_ALPHA = 15.0
 BEFORE_CONTRAST = 0.5
@@ -41,15 +41,10 @@ def final_valences(toks: Column, lex: Lexicon) -> Column:
     is built from the position of the first contrast word, so no lambda
     body looks at any other array.
     """
-    boost_words = lex.modifier_weights("booster", "dampener")
-    neg_words = lex.modifier_weights("negator")
-    contrast = lex.modifier_weights("contrast")
-    contrast_weight = max(contrast.values()) if contrast else 1.0
-
     n = F.size(toks)
     vals = F.transform(toks, lambda t: F.coalesce(lex.valence(t), F.lit(0.0)))
-    boosts = F.transform(toks, lambda t: F.coalesce(lookup(boost_words, t, "double"), F.lit(0.0)))
-    negs = F.transform(toks, lambda t: F.coalesce(lookup(neg_words, t, "double"), F.lit(1.0)))
+    boosts = F.transform(toks, lambda t: F.coalesce(lex.boost(t), F.lit(0.0)))
+    negs = F.transform(toks, lambda t: F.coalesce(lex.negation(t), F.lit(1.0)))
 
     b = [_shifted(boosts, d + 1, 0.0, n) for d in range(3)]
     boost = F.zip_with(F.zip_with(b[0], b[1], lambda x, y: x * DISTANCE_SCALE[0] + y * DISTANCE_SCALE[1]),
@@ -57,13 +52,10 @@ def final_valences(toks: Column, lex: Lexicon) -> Column:
     g = [_shifted(negs, d + 1, 1.0, n) for d in range(3)]
     neg = F.zip_with(F.zip_with(g[0], g[1], lambda x, y: x * y), g[2], lambda x, y: x * y)
 
-    if contrast:
-        first = F.array_position(F.transform(toks, lambda t: t.isin(*contrast)), True).cast("int")
-        factor = F.when(first == 0, F.array_repeat(F.lit(1.0), n)).otherwise(F.concat(
-            F.array_repeat(F.lit(BEFORE_CONTRAST), first - 1), F.array(F.lit(1.0)),
-            F.array_repeat(F.lit(contrast_weight), n - first)))
-    else:
-        factor = F.array_repeat(F.lit(1.0), n)
+    first = F.array_position(F.transform(toks, lambda t: lex.is_contrast(t)), True).cast("int")
+    factor = F.when(first == 0, F.array_repeat(F.lit(1.0), n)).otherwise(F.concat(
+        F.array_repeat(F.lit(BEFORE_CONTRAST), first - 1), F.array(F.lit(1.0)),
+        F.array_repeat(lex.contrast_weight(), n - first)))
 
     boosted = F.zip_with(vals, boost, lambda v, x: v + F.signum(v) * x)
     negated = F.zip_with(boosted, neg, lambda v, x: v * x)

@@ -27,7 +27,7 @@ def processed_tokens(clean: DataFrame, lex: Lexicon, extra_stop_words=()) -> Dat
     def norm(c):
         kept = F.filter(tokens(c), lambda t: ~lex.is_stop(t) & (~t.isin(*extra) if extra else F.lit(True)))
         return F.transform(kept, lambda t: lex.lemma(t))
-    return clean.withColumns({"text_tokens": norm("text"), "title_tokens": norm("title")})
+    return lex.attach(clean).withColumns({"text_tokens": norm("text"), "title_tokens": norm("title")})
 
 
 def normalize_text(clean: DataFrame, lex: Lexicon) -> DataFrame:
