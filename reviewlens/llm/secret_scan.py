@@ -5,14 +5,21 @@ hexadecimal strings; what they find always counts. Every other long run of key
 characters is a candidate. A convolutional network over its characters and the
 text around it decides, with a threshold that keeps a given share of known
 findings. It slides over the whole candidate and its highest score counts,
-so a key at the end of a long address is seen too. Half of the training windows hide the text before the value, so the
-network also learns what a key looks like where no word announces it.
+so a key at the end of a long address is seen too.
+
+The network learns from what the patterns find, and from the same and ordinary places
+with a random key in each. Its examples of harmless strings are ordinary words, apart and
+joined as in names and paths. Candidates themselves are never examples: an unknown
+key among them would teach it to reject such keys. Half of the training windows hide
+the text before the value, so that a key needs no word that announces it.
 """
 
 from __future__ import annotations
 
 import hashlib
+import random
 import re
+import string
 import warnings
 import zlib
 from dataclasses import dataclass
@@ -146,6 +153,17 @@ def train_network(windows: list[str], labels: np.ndarray, recall: float = 0.99,
     return net
 
 
+_ALPHABETS = ("0123456789abcdef", string.ascii_lowercase + string.digits, string.ascii_uppercase + string.digits, string.ascii_letters + string.digits,
+              string.ascii_letters + string.digits + "+/", string.ascii_letters + string.digits + "_-")
+
+
+def _with_new_key(context: str) -> str:
+    """A window with a random key in its candidate's place."""
+    rnd = random.Random(context)
+    key = "".join(rnd.choices(rnd.choice(_ALPHABETS), k=rnd.randint(SHORTEST, WIDTH - BEFORE)))
+    return (context[:BEFORE] + key + " " + context[BEFORE + len(key) + 1:])[:WIDTH]
+
+
 def _ordinary(text: str, found: list[Span]) -> list[str]:
     """Two windows of ordinary text: as it stands, and with its words joined as in
     a long name or path. None if a finding lies there."""
@@ -153,28 +171,30 @@ def _ordinary(text: str, found: list[Span]) -> list[str]:
     at = text.find(" ", code % max(1, len(text))) + 1
     if not at or any(a < at + 2 * WIDTH and at - BEFORE < b for a, _, b in found):
         return []
-    joined = re.sub(r"[^A-Za-z0-9]+", ("", "-", "/", "_")[code >> 8 & 3], text[at:at + 2 * WIDTH])
+    words = re.findall("[A-Za-z0-9]+", text[at:at + 2 * WIDTH])
+    if code >> 10 & 1:  # a number among the words, as in dated names
+        words.insert(1, str(code % 10 ** (1 + code % 8)))
+    joined = ("", "-", "/", "_", ".", "=")[code % 6].join(map((str, str.lower, str.title, str.upper)[code >> 8 & 3], words))
     length = SHORTEST + (code >> 12) % (WIDTH - BEFORE)
     return [window(text, at), window(text[:at] + joined[:length] + " " + text[at + length:], at)]
 
 
 def labelled_findings(docs: DataFrame, findings: int = 8_000, text_col: str = "text") -> DataFrame:
-    """(window, label) from all documents: label 1 for what the patterns find, 0 for
-    other candidates and for ordinary text; at most ``findings`` of each of the
-    three, chosen by a hash of the window."""
+    """(window, label) from all documents: label 1 for what the patterns find and for
+    random keys in findings' and ordinary places, 0 for ordinary text; at most ``findings`` of each label,
+    chosen by a hash of the window."""
     def label(batches):
-        held: list[set] = [set(), set(), set()]  # ordinary text, findings, other candidates
+        held: list[set] = [set(), set()]  # ordinary text, findings
         least = lambda rows: sorted(rows)[:findings]
         for batch in batches:
             for _, texts in _texts(batch.column(0)):
                 for text in texts:
-                    found, others = find_spans(text)
+                    found, _ = find_spans(text)
                     # A finding's window starts at its value, as a candidate's does.
                     starts = [(m.start() if kind == 0 and (m := re.search(r"[A-Za-z0-9+/_.=-]{8,}$", text[a:b])) else 0) + a for a, kind, b in found]
-                    # The rest of a run beside a finding may be a secret too, so it is no example of either kind.
-                    edges = {x for a, _, b in found for x in (a, b)}
-                    other = [w for a, b in others if a not in edges and b not in edges for w in windows_over(text, a, b)]
-                    for kind, own in enumerate((_ordinary(text, found), [window(text, s) for s in starts], other)):
+                    known = [window(text, s) for s in starts]
+                    ordinary = _ordinary(text, found)
+                    for kind, own in enumerate((ordinary, known + list(map(_with_new_key, known + ordinary)))):
                         held[kind].update((zlib.crc32(w.encode()), w) for w in own)
                         if len(held[kind]) > 2 * findings:
                             held[kind] = set(least(held[kind]))
@@ -185,7 +205,7 @@ def labelled_findings(docs: DataFrame, findings: int = 8_000, text_col: str = "t
 
     rows = stored(docs.select(text_col).mapInArrow(label, "kind int, place long, window string").distinct(), "findings")
     pick = lambda kind: rows.where(F.col("kind") == kind).orderBy("place", "window").limit(findings).select("window", F.lit(int(kind == 1)).alias("label"))
-    return pick(0).unionByName(pick(1)).unionByName(pick(2))
+    return pick(0).unionByName(pick(1))
 
 
 def train_on_findings(labelled: DataFrame, recall: float = 0.99) -> SecretNetwork:

@@ -44,3 +44,18 @@ def test_stages(spark, folder):
 
 def test_run(spark, folder):
     assert corpus_pipeline.run(spark, folder).count() > 0
+
+
+def test_clashing_columns_repeated_rows_and_an_empty_table(spark, folder):
+    docs = spark.read.parquet(f"{folder}/documents.parquet").where("doc_id >= 480")
+    docs = docs.unionByName(docs.where("doc_id % 50 = 0 or text is null"))
+    names = ("copies", "component_id", "score", "label", "ids", "target", "window")
+    docs = docs.selectExpr("*", *(f"concat('own ', doc_id) as {name}" for name in names)).cache()
+    assert docs.where("text is null").count() == 2
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, folder)
+        assert kept.columns == docs.columns and kept.count() > 50, name
+        assert kept.where(" or ".join(f"{c} <> concat('own ', doc_id)" for c in names)).isEmpty(), name
+    for name, stage in corpus_pipeline.STAGES[1:]:
+        assert stage(spark, docs.limit(0), folder).count() == 0, name
+    assert corpus_pipeline.STAGES[-1][1](spark, docs, folder).count() == docs.count()

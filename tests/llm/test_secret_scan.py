@@ -83,3 +83,13 @@ def test_few_known_secrets_are_enough_to_learn_from(spark):
     bare = [(i, f"{_words(9)} {_hex(28) if i % 2 else _words(9).replace(' ', '')} {_words(9)}") for i in range(200)]
     found = scan_secrets(spark.createDataFrame(bare, "doc_id long, text string"), net).where("spans like '%learned%'")
     assert found.where("doc_id % 2 = 1").count() > 90 and found.where("doc_id % 2 = 0").count() < 10
+
+
+def test_unknown_keys_are_found_in_the_texts_learnt_from(spark):
+    # Made-up keys of two kinds that no pattern knows, in half of the texts.
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    keys = [_hex(24) if i % 4 == 1 else "ghp_" + "".join(_rnd.choice(letters) for _ in range(36)) for i in range(1, 1200, 2)]
+    texts = [f"{_words(40)} {keys[i // 2] if i % 2 else _words(4).replace(' ', '-')} {_words(30)}" for i in range(1200)] + [f"{_words(20)} token={_hex(20)}"] * 9
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    found = scan_secrets(docs, train_on_findings(labelled_findings(docs))).where("doc_id < 1200 and spans like '%learned%'")
+    assert found.where("doc_id % 2 = 1").count() >= 540 and found.where("doc_id % 2 = 0").count() <= 6
