@@ -2,6 +2,11 @@
 
 Each stage takes (spark, docs, dataset folder). ``run`` writes what a stage
 returns to the cluster's shared folder and gives it to the next one.
+
+Documents need a doc_id, text and source; further columns may have any names and
+stay as they are until the last stage. A null text counts as empty and stays null.
+Rows that repeat a doc_id share that document's fate, and an empty table passes
+through all stages but the first, which needs labelled texts to learn from.
 """
 
 from __future__ import annotations
@@ -35,8 +40,9 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the mix of sources takes it."""
-    copies = mixing.mix_sources(docs).where("copies > 0").select("doc_id", "copies")
-    return docs.join(copies, "doc_id").withColumn("copies", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select(*docs.columns)
+    copies = max(docs.columns, key=len) + "_copies"  # no column of the documents has this name
+    taken = mixing.mix_sources(docs).where("copies > 0").select("doc_id", F.col("copies").alias(copies)).dropDuplicates(["doc_id"])
+    return docs.join(taken, "doc_id").withColumn(copies, F.explode(F.sequence(F.lit(1).cast("long"), copies))).select(*docs.columns)
 
 
 def to_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
