@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.functions.text import raw_tokens, tokens
+from reviewlens.functions.text import raw_tokens, tokens, written_tokens
 
 # Most rows of all word tables together that are embedded in expressions.
 MAX_INLINE_ENTRIES = 50_000
@@ -135,7 +135,8 @@ class JoinedLexicon(Lexicon):
         if self.COLUMN in reviews.columns:
             return reviews
         key = "line_no" if "line_no" in reviews.columns else "feed_id"
-        used = reviews.select(key, F.explode(F.array_distinct(F.concat(tokens("text"), raw_tokens("text"), tokens("title")))).alias("word"))
+        used = reviews.select(key, F.explode(F.array_distinct(F.concat(
+            tokens("text"), raw_tokens("text"), tokens("title"), *(F.transform(written_tokens(c), F.lower) for c in ("text", "title"))))).alias("word"))
         found = used.join(self.words, "word")
         lemmas = found.where("entry.lemma is not null").select(key, F.col("entry.lemma").alias("word")).join(self.words, "word")
         entries = found.unionByName(lemmas).groupBy(key).agg(F.map_from_entries(F.collect_set(F.struct("word", "entry"))).alias(self.COLUMN))

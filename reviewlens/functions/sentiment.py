@@ -33,8 +33,14 @@ def _shifted(arr: Column, d: int, fill: float, n: Column) -> Column:
     return F.slice(F.concat(F.array_repeat(F.lit(fill), d), arr), 1, n)
 
 
-def final_valences(toks: Column, lex: Lexicon) -> Column:
-    """Per-token valence after boosters, negators and contrast.
+CAPITALS = 0.733  # what a word in capitals adds to its valence's size
+EXCLAMATION = 0.292  # what each exclamation mark adds to the sum's size
+MOST_EXCLAMATIONS = 4
+
+
+def final_valences(toks: Column, lex: Lexicon, values: Column | None = None) -> Column:
+    """Per-token valence after boosters, negators and contrast. ``values`` are the
+    tokens' own valences, by default those of the lexicon.
 
     Linear in the number of tokens: the modifier arrays are shifted by one,
     two and three places and combined element-wise, and the contrast factor
@@ -42,7 +48,7 @@ def final_valences(toks: Column, lex: Lexicon) -> Column:
     body looks at any other array.
     """
     n = F.size(toks)
-    vals = F.transform(toks, lambda t: F.coalesce(lex.valence(t), F.lit(0.0)))
+    vals = F.transform(toks, lambda t: F.coalesce(lex.valence(t), F.lit(0.0))) if values is None else values
     boosts = F.transform(toks, lambda t: F.coalesce(lex.boost(t), F.lit(0.0)))
     negs = F.transform(toks, lambda t: F.coalesce(lex.negation(t), F.lit(1.0)))
 
@@ -62,19 +68,30 @@ def final_valences(toks: Column, lex: Lexicon) -> Column:
     return F.zip_with(negated, factor, lambda v, x: v * x)
 
 
-def scores_from_valences(v: Column) -> Column:
-    """struct(compound, positive, neutral, negative) of a valence array."""
+def capital_valences(written: Column, text: Column, lex: Lexicon) -> Column:
+    """Valences of tokens as written: a word in capitals counts more, if ``text``
+    has lower-case letters too."""
+    def value(t):
+        v = F.coalesce(lex.valence(F.lower(t)), F.lit(0.0))
+        return v + F.when(t.rlike(r"^[\p{Lu}']+$") & text.rlike(r"\p{Ll}"), F.signum(v) * CAPITALS).otherwise(F.lit(0.0))
+    return F.transform(written, value)
+
+
+def scores_from_valences(v: Column, exclamations: Column | None = None) -> Column:
+    """struct(compound, positive, neutral, negative) of a valence array, rounded.
+    With a number of ``exclamations``, they strengthen the sum, and nothing is
+    rounded."""
     s = F.aggregate(v, F.lit(0.0), lambda a, x: a + x)
+    if exclamations is not None:
+        s = s + F.when(F.abs(s) > 1e-9, F.signum(s) * EXCLAMATION * F.least(exclamations, F.lit(MOST_EXCLAMATIONS))).otherwise(F.lit(0.0))
     pos = F.aggregate(v, F.lit(0.0), lambda a, x: a + F.when(x > 0, x + 1).otherwise(F.lit(0.0)))
     neg = F.aggregate(v, F.lit(0.0), lambda a, x: a + F.when(x < 0, -x + 1).otherwise(F.lit(0.0)))
     neu = F.size(F.filter(v, lambda x: x == 0)).cast("double")
     total = pos + neg + neu
     empty = F.size(v) == 0
-    return F.struct(
-        F.when(empty, F.lit(0.0)).otherwise(F.round(s / F.sqrt(s * s + F.lit(COMPOUND_ALPHA)), 4)).alias("compound"),
-        F.when(empty, F.lit(0.0)).otherwise(F.round(F.abs(pos / total), 3)).alias("positive"),
-        F.when(empty, F.lit(0.0)).otherwise(F.round(F.abs(neu / total), 3)).alias("neutral"),
-        F.when(empty, F.lit(0.0)).otherwise(F.round(F.abs(neg / total), 3)).alias("negative"))
+    parts = (("compound", s / F.sqrt(s * s + F.lit(COMPOUND_ALPHA)), 4), ("positive", F.abs(pos / total), 3),
+             ("neutral", F.abs(neu / total), 3), ("negative", F.abs(neg / total), 3))
+    return F.struct(*(F.when(empty, F.lit(0.0)).otherwise(F.round(x, digits) if exclamations is None else x).alias(name) for name, x, digits in parts))
 
 
 def sentiment(toks: Column, lex: Lexicon) -> Column:

@@ -63,6 +63,12 @@ def raw_tokens(c: Column | str) -> Column:
     return F.transform(runs, lambda t: F.lower(t))
 
 
+def written_tokens(c: Column | str) -> Column:
+    """Letter/digit runs as written, joined across a single apostrophe between
+    them; a curved apostrophe counts as a straight one."""
+    return F.regexp_extract_all(F.translate(F.coalesce(_col(c), F.lit("")), "\u2019", "'"), F.lit(rf"{TOKEN_PATTERN}(?:'{TOKEN_PATTERN})*"), 0)
+
+
 def is_blank(c: Column) -> Column:
     return c.rlike(f"^{WHITE_SPACE_CLASS}*$")
 

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.functions.lexicon import Lexicon, lookup
-from reviewlens.functions.sentiment import final_valences, scores_from_valences
-from reviewlens.functions.text import tokens
+from reviewlens.functions.sentiment import capital_valences, final_valences, scores_from_valences
+from reviewlens.functions.text import tokens, written_tokens
 
 
 def processed_tokens(clean: DataFrame, lex: Lexicon, extra_stop_words=()) -> DataFrame:
@@ -50,6 +50,18 @@ def with_sentiment(processed: DataFrame, lex: Lexicon) -> DataFrame:
               .drop(*[f"_v_{f}" for f in fields], *[f"_s_{f}" for f in fields])
 
 
+def with_written_sentiment(clean: DataFrame, lex: Lexicon) -> DataFrame:
+    """Adds the same eight columns for text and title as written: no word is
+    dropped or lemmatised, so negators, boosters and "but" count, as do capitals
+    and exclamation marks. Nothing is rounded."""
+    fields = ("text", "title")
+    out = lex.attach(clean).withColumns({f"_w_{f}": written_tokens(f) for f in fields})
+    out = out.withColumns({f"_v_{f}": final_valences(F.transform(f"_w_{f}", F.lower), lex, capital_valences(F.col(f"_w_{f}"), F.col(f), lex)) for f in fields})
+    out = out.withColumns({f"_s_{f}": scores_from_valences(F.col(f"_v_{f}"), F.regexp_count(F.coalesce(f, F.lit("")), F.lit("!"))) for f in fields})
+    return out.withColumns({f"{f}_sentiment_{part}": F.col(f"_s_{f}.{part}") for f in fields for part, _ in SENTIMENT_PARTS}) \
+              .drop(*(f"_{x}_{f}" for x in "wvs" for f in fields))
+
+
 SENTIMENT_COLUMNS = tuple(f"{f}_sentiment_{p}" for f in ("text", "title") for p, _ in SENTIMENT_PARTS)
 
 

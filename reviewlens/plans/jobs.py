@@ -263,6 +263,10 @@ def normalize_text(spark, base):
     return _text.normalize_text(_clean_texts(spark, base), lexicon(spark, base))
 
 
+def raw_text_sentiment(spark, base):
+    return _text.with_written_sentiment(_clean_texts(spark, base), lexicon(spark, base)).select("line_no", *_text.SENTIMENT_COLUMNS)
+
+
 def sentiment_scores(spark, base):
     return _text.sentiment_scores(_clean_texts(spark, base), lexicon(spark, base))
 
@@ -347,6 +351,13 @@ def shard_offsets(spark, base, chunk_size=_shards.DEFAULT_CHUNK_SIZE):
     return _shards.shard_offsets(shard_manifest(spark, base, chunk_size))
 
 
+def rows_by_number(spark, base, chunk_size=_shards.DEFAULT_CHUNK_SIZE):
+    """Stored reviews whose row numbers are the line numbers of the logged predictions."""
+    numbers = read_table(spark, base, "rating_predictions").select(F.col("line_no").alias("row_number"))
+    return _shards.rows_by_number(spark, _written_shards(spark, base, chunk_size), numbers) \
+        .select("row_number", "shard", "position", "line_no", "hotel_url", "author", "rating")
+
+
 def merge_counts(spark, base, chunk_size=_shards.DEFAULT_CHUNK_SIZE):
     path = _written_shards(spark, base, chunk_size)
     return _shards.merge_counts(_shards.shard_counts(_shards.read_shards(spark, path)))

@@ -130,6 +130,26 @@ def shard_offsets(manifest: DataFrame) -> DataFrame:
         F.sum("n_reviews").over(everything).cast("long").alias("total"))
 
 
+def rows_by_number(spark: SparkSession, path: str, numbers: DataFrame, number_col: str = "row_number",
+                   order_col: str = "line_no") -> DataFrame:
+    """The stored rows with the given numbers, counted from 0 over all shards in
+    order: row_number, shard, position (within the shard) and the row's columns.
+
+    A number comes back once, however often it is asked for; numbers that no row
+    has give none. Only shards that hold a wanted row are read, and only their
+    shard and order columns are numbered, each shard in its own task.
+    """
+    ranges = shard_offsets(read_manifest(spark, path)).select("shard", "start_idx", "end_idx")  # one row per shard
+    wanted = numbers.select(F.col(number_col).cast("long").alias("row_number")).distinct()
+    located = wanted.join(F.broadcast(ranges), (F.col("row_number") >= F.col("start_idx")) & (F.col("row_number") < F.col("end_idx"))) \
+        .select("row_number", "shard", (F.col("row_number") - F.col("start_idx")).alias("position"))
+    needed = [r.shard for r in located.select("shard").distinct().collect()]
+    rows = read_shards(spark, path).where(F.col("shard").isin(needed))
+    place = F.row_number().over(Window.partitionBy("shard").orderBy(order_col)) - 1
+    found = rows.select("shard", order_col, place.cast("long").alias("position")).join(located, ["shard", "position"])
+    return found.join(rows, ["shard", order_col]).select("row_number", "shard", "position", *(c for c in rows.columns if c != "shard"))
+
+
 def shard_counts(shards: DataFrame, keys=(("hotel", "hotel_url"), ("author", "author"))) -> DataFrame:
     """(shard, kind, key, n): per-shard key counts, as a profiler stores them."""
     parts = [shards.filter(F.col(c).isNotNull())
@@ -163,6 +183,11 @@ sizes AS (SELECT shard, count(*) AS n FROM sharded GROUP BY shard)
 SELECT shard, (sum(n) OVER (ORDER BY shard) - n)::BIGINT AS start_idx, (sum(n) OVER (ORDER BY shard))::BIGINT AS end_idx,
        (sum(n) OVER ())::BIGINT AS total FROM sizes"""
 
+ROWS_BY_NUMBER_SQL = f"""WITH {SHARDED_SQL},
+numbered AS (SELECT row_number() OVER (ORDER BY line_no) - 1 AS row_number, * FROM sharded)
+SELECT row_number, shard, row_number - shard * 1000000 AS position, line_no, hotel_url, author, rating
+FROM numbered WHERE row_number IN (SELECT line_no FROM rating_predictions)"""
+
 MERGE_COUNTS_SQL = f"""WITH {SHARDED_SQL},
 per AS (SELECT shard, 'hotel' AS kind, hotel_url AS key, count(*) AS n FROM sharded GROUP BY shard, hotel_url
         UNION ALL SELECT shard, 'author', author, count(*) FROM sharded GROUP BY shard, author)

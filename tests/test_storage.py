@@ -53,3 +53,16 @@ class _Model:
     @classmethod
     def from_bytes(cls, _):
         return cls()
+
+
+def test_rows_by_number_reads_only_the_shards_it_needs(spark, tmp_path):
+    df = spark.range(100).select((F.col("id") * 3).alias("line_no"), F.concat(F.lit("h"), "id").alias("hotel_url"))
+    path = shards.write_shards(df, str(tmp_path / "numbered"), chunk_size=10)
+    numbers = spark.createDataFrame([(25,), (25,), (29,), (71,), (-1,), (100,), (None,)], "row_number long")
+    got = shards.rows_by_number(spark, path, numbers)
+    assert sorted(map(tuple, got.collect())) == [(25, 2, 5, 75, "h25"), (29, 2, 9, 87, "h29"), (71, 7, 1, 213, "h71")]
+    files = got._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(shard" in files or "shard#" in files and " IN (2,7)" in files
+    everything = shards.rows_by_number(spark, path, spark.range(100).withColumnRenamed("id", "row_number"))
+    assert everything.where("hotel_url = concat('h', row_number)").count() == everything.count() == 100
+    assert shards.rows_by_number(spark, path, numbers.limit(0)).collect() == []
