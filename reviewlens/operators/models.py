@@ -60,16 +60,32 @@ def mean_label(train: DataFrame) -> float:
 
 
 # ------------------------------------------------------------ neural models
-def train_network(kind: str, train: DataFrame, val: DataFrame, width: int,
-                  cfg: neural.TrainConfig | None = None):
-    """Fit a network of ``kind`` on (features, label) rows; (model, history)."""
+def first_model(kind: str, train: DataFrame, width: int, cfg: neural.TrainConfig | None = None) -> neural.Model:
+    """An untrained network of ``kind`` with the scaler of the training rows."""
     mean, std = fit_scaler(train, width)
     model = neural.new_model(kind, width, mean, std, seed=(cfg or neural.TrainConfig()).seed)
     # Start the rating output at the training mean, so training learns
     # deviations from it rather than spending its first steps on the offset.
     out = model.nets["head" if kind == "autoencoder" else "net"][-1]
     out["b"] = np.full_like(out["b"], mean_label(train))
-    return neural.fit(train, val, model, cfg)
+    return model
+
+
+def train_network(kind: str, train: DataFrame, val: DataFrame, width: int,
+                  cfg: neural.TrainConfig | None = None):
+    """Fit a network of ``kind`` on (features, label) rows; (model, history)."""
+    return neural.fit(train, val, first_model(kind, train, width, cfg), cfg)
+
+
+def save_state(spark: SparkSession, path: str, state: neural.TrainState) -> None:
+    """Store a run's state, to go on from with ``load_state``. States of earlier
+    epochs stay, so one that fails half-way loses nothing."""
+    spark.createDataFrame([(len(state.history), bytearray(state.to_bytes()))], "epoch int, state binary").write.mode("append").parquet(path)
+
+
+def load_state(spark: SparkSession, path: str) -> neural.TrainState:
+    """The state after the latest stored epoch."""
+    return neural.TrainState.from_bytes(bytes(spark.read.parquet(path).orderBy(F.desc("epoch")).first().state))
 
 
 def history_frame(spark: SparkSession, history: list[dict]) -> DataFrame:

@@ -87,6 +87,21 @@ def fit_with_validation(spark, base):
     return spark.read.parquet(folder)
 
 
+def resume_training(spark, base, stop_after=3):
+    """Train the content network, stop after some epochs, and go on from the stored
+    state alone: the joined history, with the epochs of the second run marked."""
+    cfg = neural.TrainConfig()
+    folder = run_folder(spark, "training")
+    train, val = M.split(content_rows(spark, base))
+    start = neural.TrainState(M.first_model("content", train, len(CONTENT_FEATURES), cfg), cfg.lr)
+    M.save_state(spark, f"{folder}/state", neural.train_on(train, val, start, cfg, stop_after))
+    resumed = neural.train_on(*M.split(content_rows(spark, base)), M.load_state(spark, f"{folder}/state"), cfg)
+    M.save_model(spark, f"{folder}/models", resumed.result(), "content-resumed")
+    M.history_frame(spark, resumed.history).withColumn("resumed", F.col("epoch") > stop_after) \
+        .select("epoch", "resumed", "train_loss", "val_loss", "val_rmse", "val_mae", "lr").write.parquet(f"{folder}/history")
+    return spark.read.parquet(f"{folder}/history")
+
+
 def model_store(spark, base):
     """Store content models from two seeds and reload the best per kind."""
     rows = content_rows(spark, base)
