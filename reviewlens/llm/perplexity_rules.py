@@ -1,14 +1,17 @@
-"""Quality rules, with perplexity bands of an n-gram language model per language.
+"""Quality rules, with perplexity bands of a word model for each language.
 
-The model is a modified Kneser-Ney model of four-symbol sequences. Symbols are
-40 classes of bytes, so a language has at most 40^4 sequences whatever the size
-of the corpus, and the model can go to every executor. Spark counts the
-sequences of all texts; the model is kept as sorted arrays of sequence codes
-and their counts.
+The model is an interpolated modified Kneser-Ney model of word pairs. Spark
+counts the pairs of all texts and works out their losses: the negative log
+probability of a word after the word before it, with that very occurrence taken
+out of the counts. A text therefore never makes its own words look usual.
 
-A document is rejected by a rule on its words, or if its perplexity lies
-outside its language's band. The bands come from the perplexities of all
-documents that pass the rules.
+Losses are looked up in sorted arrays of pair codes. Pairs that make up a
+``COMMON``-th of all words or more go to every task; there can't be more than
+``COMMON`` of them. The others are split by ranges of their codes, and the texts'
+rare pairs are sent to the ranges.
+
+A document is rejected by a rule on its words, or if its mean loss lies outside
+its language's band. The bands come from all documents that pass the rules.
 
 Equal and nearly equal texts of a language count once, in the model and in the
 bands, so a text with very many copies can't make its own perplexity the norm.
@@ -16,92 +19,97 @@ bands, so a text with very many copies can't make its own perplexity the norm.
 
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.llm.components import stored
 from reviewlens.llm.jaccard_join import BANDS, band_keys
 from reviewlens.llm.text_stats import text_stats
-from reviewlens.llm.words import mix, shingle_sets, text_chunks
+from reviewlens.llm.words import mix, shingle_sets, span_hashes, text_chunks, word_spans
 
-SYMBOLS, ORDER = 40, 4
-SIZE = SYMBOLS**ORDER
+COMMON = 400_000
+RANGE = 2_000_000  # rare pairs of texts that one task looks up
+UNIT = 1000  # losses are whole numbers of this part of a nat, so that sums don't depend on their order
 MARKS = 1 << 23
+_GAP = np.zeros(256, bool)  # the model's words also end at punctuation and at the bars of tables
+_GAP[list(b" \t\n\v\f\r.,;:?!'\"()-|")] = True
 
 
-def _classes() -> np.ndarray:
-    """Byte classes: 0 white space and control, 1-26 small letters, 27 capitals,
-    28 digits, 29 . ,  30 other punctuation, 31 # * $ % & | < >, 32-39 bytes of
-    other characters by their last three bits."""
-    table = np.zeros(256, np.int32)
-    table[0x21:0x7F] = 30
-    table[ord("a"):ord("z") + 1] = np.arange(1, 27)
-    table[ord("A"):ord("Z") + 1] = 27
-    table[ord("0"):ord("9") + 1] = 28
-    table[list(b".,")] = 29
-    table[list(b"#*$%&|<>")] = 31
-    table[0x80:] = 32 + np.arange(128) % 8
-    return table
+def _language_codes(langs: pa.Array) -> np.ndarray:
+    """A 64-bit code of each row's language; null counts as empty."""
+    coded = pc.fill_null(langs, "").dictionary_encode()
+    codes = [int.from_bytes(hashlib.blake2b(x.encode(), digest_size=8).digest(), "little") for x in coded.dictionary.to_pylist()]
+    return np.array(codes, np.uint64)[coded.indices.to_numpy()]
 
 
-_CLASS = _classes()
+def word_pairs(data: np.ndarray, offsets: np.ndarray, langs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Codes of the word before and of the word itself for each word of a chunk, and
+    the first word number of each row. Before a text's first word stands its language."""
+    starts, ends, first = word_spans(data, offsets, _GAP)
+    words = mix(span_hashes(data, starts, ends, lower=True) + np.repeat(langs, np.diff(first)))
+    before = np.roll(words, 1)
+    full = np.diff(first) > 0
+    before[first[:-1][full]] = langs[full]
+    return before, words, first
 
 
-def sequence_codes(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Code of the four classes that end at each byte; a text starts after space."""
-    classes = _CLASS[data]
-    codes = classes.copy()
-    for back in range(1, ORDER):
-        before = np.zeros_like(classes)
-        before[back:] = classes[:-back]
-        for i in range(back):  # bytes that still belong to the row before
-            at = offsets[:-1] + i
-            before[at[at < offsets[1:]]] = 0
-        codes += before * SYMBOLS**back
-    return codes
+def pair_codes(before: np.ndarray, words: np.ndarray) -> np.ndarray:
+    return ((before << np.uint64(1)) ^ words).view(np.int64)
 
 
-def _by_language(batch: pa.RecordBatch):
-    """(language, rows) of a batch; a null language counts as empty."""
-    langs = pc.fill_null(batch.column("lang"), "")
-    for lang in pc.unique(langs).to_pylist():
-        yield lang, batch.filter(pc.equal(langs, lang))
+def _summed(parts: list[tuple]) -> tuple:
+    """(language, before, word, n) arrays with one entry for each pair."""
+    lang, before, words, n = map(np.concatenate, zip(*parts))
+    codes = pair_codes(before, words)
+    order = np.argsort(codes)
+    new = np.flatnonzero(np.concatenate([[True], np.diff(codes[order]) != 0]))
+    first = order[new]
+    return lang[first], before[first], words[first], np.add.reduceat(n[order], new)
 
 
 def _count(batches):
-    held: dict[str, np.ndarray] = {}
+    held, size, most = [], 0, 1_500_000
 
-    def flush():
-        for lang, counts in held.items():
-            codes = np.flatnonzero(counts)
-            for i in range(0, len(codes), 100_000):
-                part = codes[i:i + 100_000]
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(part)), pa.array(part.astype(np.int32)), pa.array(counts[part])], names=["lang", "code", "n"])
-        held.clear()
+    def rows():
+        for i in range(0, len(held[0][0]), 100_000):
+            yield pa.RecordBatch.from_arrays([pa.array(c[i:i + 100_000].view(np.int64)) for c in held[0]], names=["lang", "before", "word", "n"])
 
     for batch in batches:
-        for lang, rows in _by_language(batch):
-            if lang not in held and len(held) == 6:
-                yield from flush()
-            counts = held.setdefault(lang, np.zeros(SIZE, np.int64))
-            for _, data, offsets in text_chunks(rows.column("text")):
-                counts += np.bincount(sequence_codes(data, offsets), minlength=SIZE)
-    yield from flush()
-
-
-def count_sequences(docs: DataFrame, copies: DataFrame) -> DataFrame:
-    """(lang, code, n): how often each sequence occurs in the texts of a language,
-    without those whose doc_id is in ``copies``.
+        codes = _language_codes(batch.column("lang"))
+        for row, data, offsets in text_chunks(batch.column("text")):
+            langs = codes[row:row + len(offsets) - 1]
+            before, words, first = word_pairs(data, offsets, langs)
+            if not len(words):
+                continue
+            held.append(_summed([(np.repeat(langs, np.diff(first)), before, words, np.ones(len(words), np.int64))]))
+            size += len(held[-1][0])
+            if size > most:
+                held = [_summed(held)]
+                size = len(held[0][0])
+                if size > most // 2:
+                    yield from rows()
+                    held, size = [], 0
+    if held:
+        held = [_summed(held)]
+        yield from rows()
+
+
+def count_pairs(docs: DataFrame, copies: DataFrame) -> DataFrame:
+    """(lang, before, word, n, seen): how often each word pair occurs in the texts of a
+    language without those whose doc_id is in ``copies`` (n), and in all (seen).
 
     All texts are counted where they lie, and the copies' counts taken off again,
     so only copies are sent to the join.
     """
-    count = lambda rows: rows.select("lang", "text").mapInArrow(_count, "lang string, code int, n long")
+    count = lambda rows: rows.select("lang", "text").mapInArrow(_count, "lang long, before long, word long, n long")
     return count(docs).unionByName(count(_with_ids(docs, copies)).withColumn("n", -F.col("n"))) \
-        .groupBy("lang", "code").agg(F.sum("n").alias("n")).where("n > 0")
+        .groupBy("lang", "before", "word").agg(F.sum("n").alias("n"), F.sum(F.greatest("n", F.lit(0))).alias("seen"))
 
 
 def _with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -147,55 +155,103 @@ def later_copies(keys: DataFrame) -> DataFrame:
     return rows.join(first, "key").where("doc_id > first").select("doc_id").distinct()
 
 
-def log_probabilities(codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Natural log of P(last symbol | first three) for every sequence, by
-    interpolated modified Kneser-Ney smoothing."""
-    top = np.zeros(SIZE)
-    top[codes] = counts
-    tables = [top.reshape((SYMBOLS,) * ORDER)]
-    while tables[-1].ndim > 1:  # lower orders count the symbols seen before a sequence
-        tables.append((tables[-1] > 0).sum(axis=0).astype(float))
-    p = np.full(SYMBOLS, 1 / SYMBOLS)
-    for table in reversed(tables):
-        seen = [(table == i).sum() for i in range(1, 5)]
-        y = seen[0] / max(1, seen[0] + 2 * seen[1])
-        cuts = [min(i, max(0.1, i - (i + 1) * y * seen[i] / max(1, seen[i - 1]))) for i in (1, 2, 3)]
-        longer = np.empty(table.shape)
-        for own, out in zip(*((table, longer) if table.ndim > 1 else (table[None], longer[None]))):  # a part at a time, to save memory
-            cut = np.select([own == 0, own == 1, own == 2], [0, cuts[0], cuts[1]], cuts[2])
-            total, rest = own.sum(axis=-1, keepdims=True), cut.sum(axis=-1, keepdims=True)
-            out[...] = np.where(total > 0, (own - cut + rest * p) / np.maximum(total, 1), p)
-        p = longer
-    return np.log(p, out=p).astype(np.float32).ravel()
+def _cut(n: Column, name: str) -> Column:
+    """The discount of a count: none for 0, then one each for 1, 2 and more."""
+    return F.when(n <= 0, 0.0).when(n == 1, F.col(f"{name}1")).when(n == 2, F.col(f"{name}2")).otherwise(F.col(f"{name}3"))
+
+
+def _discounts(counts: DataFrame, n: str, name: str) -> DataFrame:
+    """One row for each language: the three discounts of modified Kneser-Ney
+    smoothing, the sum and number of counts, and the whole mass discounted."""
+    seen = [F.count_if(F.col(n) == i).alias(f"s{i}") for i in range(1, 5)]
+    rows = counts.groupBy("lang").agg(*seen, F.sum(n).alias(f"{name}_sum"), F.count("*").alias(f"{name}_rows"))
+    y = F.col("s1") / F.greatest(F.lit(1), F.col("s1") + 2 * F.col("s2"))
+    cut = lambda i: F.least(F.lit(float(i)), F.greatest(F.lit(0.1), i - (i + 1) * y * F.col(f"s{i + 1}") / F.greatest(F.lit(1), F.col(f"s{i}"))))
+    rows = rows.withColumns({f"{name}{i}": cut(i) for i in (1, 2, 3)})
+    mass = F.col(f"{name}1") * F.col("s1") + F.col(f"{name}2") * F.col("s2") + F.col(f"{name}3") * (F.col(f"{name}_rows") - F.col("s1") - F.col("s2"))
+    return rows.withColumn(f"{name}_mass", mass).drop("s1", "s2", "s3", "s4")
+
+
+def pair_losses(pairs: DataFrame) -> DataFrame:
+    """(pair, loss, seen) for each counted pair: -log P(word | word before), in
+    ``UNIT``-ths of a nat, as if one of its occurrences had not been counted."""
+    counted = pairs.where("n > 0")
+    words = counted.groupBy("lang", "word").agg(F.count("*").alias("places"))  # different words before it
+    befores = counted.groupBy("before").agg(F.sum("n").alias("total"), *(F.count_if(c).alias(a) for a, c in (("a1", F.col("n") == 1), ("a2", F.col("n") == 2), ("a3", F.col("n") > 2))))
+    rows = pairs.join(F.broadcast(_discounts(counted, "n", "d").join(_discounts(words, "places", "e"), "lang")), "lang", "left") \
+        .join(words.drop("lang"), "word", "left").join(befores, "before", "left").na.fill(0)
+    n, places = F.col("n"), F.col("places")
+    fewer, fewer_places = F.greatest(n - 1, F.lit(0)), places - (n == 1).cast("int")
+    e_sum = F.col("e_sum") - (n == 1).cast("int")
+    e_mass = F.col("e_mass") - _cut(places, "e") + _cut(fewer_places, "e")
+    unknown = 1 / (F.col("e_rows") + 1)
+    alone = F.when(e_sum > 0, (fewer_places - _cut(fewer_places, "e") + e_mass * unknown) / F.greatest(e_sum, F.lit(1))).otherwise(unknown)
+    rows = rows.withColumn("alone", alone)
+    total = F.col("total") - (n > 0).cast("int")
+    d_mass = F.col("a1") * F.col("d1") + F.col("a2") * F.col("d2") + F.col("a3") * F.col("d3") - _cut(n, "d") + _cut(fewer, "d")
+    p = F.when(total > 0, (fewer - _cut(fewer, "d") + d_mass * F.col("alone")) / F.greatest(total, F.lit(1))).otherwise(F.col("alone"))
+    return rows.select(F.shiftleft("before", 1).bitwiseXOR(F.col("word")).alias("pair"), F.round(-F.log(p) * UNIT).cast("int").alias("loss"), "seen")
 
 
 STATS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
-def score_texts(docs: DataFrame, model: dict[str, tuple[np.ndarray, np.ndarray]]) -> DataFrame:
-    """The rules' counts and log_perplexity (null for an empty text) per document."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+def _look_up(codes: np.ndarray, losses: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the ``wanted`` codes are in the sorted ``codes``, and their losses, else 0."""
+    if not len(codes):
+        return np.zeros(len(wanted), bool), np.zeros(len(wanted), np.int64)
+    at = np.minimum(np.searchsorted(codes, wanted), len(codes) - 1)
+    known = codes[at] == wanted
+    return known, np.where(known, losses[at], 0).astype(np.int64)
+
+
+def _sum_range(key: tuple, model: pa.Table, texts: pa.Table) -> pa.Table:
+    """Losses of the texts' rare pairs in one range of codes, summed for each row."""
+    codes, losses = model["pair"].to_numpy(), model["loss"].to_numpy()
+    order = np.argsort(codes)
+    loss = _look_up(codes[order], losses[order], texts["pair"].to_numpy())[1]
+    return pa.table({"row": texts["row"], "loss": loss}).group_by("row").aggregate([("loss", "sum")]).rename_columns(["row", "rare_loss"])
+
+
+def score_texts(docs: DataFrame, losses: DataFrame) -> DataFrame:
+    """doc_id, lang (its code), the rules' counts and log_perplexity (null without
+    words) for each row of ``docs``."""
+    total = losses.agg(F.sum("seen")).first()[0] or 0
+    common = losses.where(F.col("seen") * COMMON >= total).select("pair", "loss").toArrow().sort_by("pair")
+    shared = docs.sparkSession.sparkContext.broadcast((common["pair"].to_numpy(), common["loss"].to_numpy()))
 
     def score(batches):
-        held: dict[str, np.ndarray] = {}
+        codes, known_losses = shared.value
+        number = TaskContext.get().partitionId() << 40  # ids may repeat, row numbers don't
         for batch in batches:
-            for lang, rows in _by_language(batch):
-                if lang not in held:
-                    if len(held) == 6:
-                        held.clear()
-                    held[lang] = log_probabilities(*shared.value[lang])
-                for row, data, offsets in text_chunks(rows.column("text")):
-                    stats, sizes = text_stats(data, offsets), np.diff(offsets)
-                    total = np.concatenate([[0], np.cumsum(held[lang][sequence_codes(data, offsets)], dtype=float)])
-                    loss = -np.diff(total[offsets]) / np.maximum(sizes, 1)
-                    yield pa.RecordBatch.from_arrays(
-                        [rows.column("doc_id").slice(row, len(sizes)), pa.array([lang] * len(sizes)), *(pa.array(stats[c]) for c in STATS), pa.array(loss, mask=sizes == 0)],
-                        names=["doc_id", "lang", *STATS, "log_perplexity"])
-
-    return docs.mapInArrow(score, "doc_id long, lang string, " + "".join(f"{c} long, " for c in STATS) + "log_perplexity double")
-
-
-def apply_quality_rules(docs: DataFrame, min_words: int = 50, max_repeat_percent: int = 50, below: float = 3.0, above: float = 12.0,
+            all_langs = _language_codes(batch.column("lang"))
+            for row, data, offsets in text_chunks(batch.column("text")):
+                langs = all_langs[row:row + len(offsets) - 1]
+                before, words, first = word_pairs(data, offsets, langs)
+                pairs, stats = pair_codes(before, words), text_stats(data, offsets)
+                known, loss = _look_up(codes, known_losses, pairs)
+                sums = np.diff(np.concatenate([[0], np.cumsum(loss)])[first])
+                ends = np.concatenate([[0], np.cumsum(~known)])[first].astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.arange(number, number + len(langs))), batch.column("doc_id").slice(row, len(langs)), pa.array(langs.view(np.int64)), *(pa.array(stats[c]) for c in STATS),
+                     pa.array(np.diff(first)), pa.array(sums), pa.ListArray.from_arrays(ends, pairs[~known])],
+                    names=["row", "doc_id", "lang", *STATS, "pairs", "loss", "rare"])
+                number += len(langs)
+
+    rows = docs.mapInArrow(score, "row long, doc_id long, lang long, " + "".join(f"{c} long, " for c in STATS) + "pairs long, loss long, rare array<long>")
+    rows = stored(rows, "pair-sums")
+    ranges = int((rows.agg(F.sum(F.size("rare"))).first()[0] or 0) // RANGE) + 1
+    placed = lambda df: df.withColumn("range", F.pmod(F.col("pair"), F.lit(ranges)).cast("int"))
+    wanted = placed(rows.select("row", F.explode("rare").alias("pair")))
+    rare = placed(losses.where(F.col("seen") * COMMON < total).select("pair", "loss"))
+    found = rare.groupBy("range").cogroup(wanted.groupBy("range")).applyInArrow(_sum_range, "row long, rare_loss long") \
+        .groupBy("row").agg(F.sum("rare_loss").alias("rare_loss"))
+    mean = (F.col("loss") + F.coalesce("rare_loss", F.lit(0))) / (UNIT * F.col("pairs"))
+    return rows.drop("rare").join(found, "row", "left") \
+        .select("doc_id", "lang", *STATS, F.when(F.col("pairs") > 0, mean).alias("log_perplexity"))
+
+
+def apply_quality_rules(docs: DataFrame, min_words: int = 50, max_repeat_percent: int = 50, below: float = 8.0, above: float = 2.0,
                         id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """Per document: doc_id, the rules' counts, base_failed, kept, log_perplexity
     and its language's band (lower, upper).
@@ -203,22 +259,17 @@ def apply_quality_rules(docs: DataFrame, min_words: int = 50, max_repeat_percent
     base_failed: fewer than ``min_words`` words, or more than
     ``max_repeat_percent`` of them in repeated three-word windows. The band of a
     language reaches from ``below`` interquartile ranges under the first quartile
-    of the documents that pass to ``above`` over the third; it is wider there
-    because a quotation in another language is no fault. Of equal and nearly equal
-    texts only the one with the smallest id counts for the model and the band. Null texts count as empty and fail; a null language is
-    a language of its own. Every row of ``docs`` gives one row.
+    of the documents that pass to ``above`` over the third; it is wider below
+    because passages that many documents share are no fault. Of equal and nearly
+    equal texts only the one with the smallest id counts for the model and the band.
+    Null texts count as empty and fail; a null language is the same as an empty one.
+    Every row of ``docs`` gives one row, also where ids repeat.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang"))
     keys = stored(text_keys(texts), "text-keys")
-    counts = count_sequences(texts, stored(later_copies(keys), "copies")).toArrow()  # at most 40^4 rows for each language
-    model = {}
-    for lang, rows in _by_language(counts.combine_chunks().to_batches()[0]) if len(counts) else ():
-        rows = rows.sort_by("code")
-        model[lang] = rows.column("code").to_numpy(), rows.column("n").to_numpy()
-    for lang in texts.select(F.coalesce("lang", F.lit("")).alias("lang")).distinct().toLocalIterator():
-        model.setdefault(lang.lang, (np.zeros(0, int), np.zeros(0, int)))  # a language with empty texts only
+    losses = stored(pair_losses(stored(count_pairs(texts, stored(later_copies(keys), "copies")), "pairs")), "losses")
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
-    scores = stored(score_texts(texts, model).withColumn("base_failed", failed), "perplexities")
+    scores = stored(score_texts(texts, losses).withColumn("base_failed", failed), "perplexities")
     quartile = lambda p: F.percentile_approx("log_perplexity", F.lit(p), F.lit(10_000))
     spread = F.greatest(F.col("q3") - F.col("q1"), F.lit(0.01))
     passed = scores.where("not base_failed")

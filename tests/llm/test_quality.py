@@ -1,13 +1,17 @@
 """Quality rules against plain Python; the classifier and the language model
 against held-out and hand-counted values."""
 
+import math
 import random
 import re
+from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from reviewlens.llm.perplexity_rules import SYMBOLS, apply_quality_rules, log_probabilities, sequence_codes
+from reviewlens.llm import perplexity_rules
+from reviewlens.llm.perplexity_rules import UNIT, apply_quality_rules, count_pairs, pair_losses, score_texts
 from reviewlens.llm.quality_model import score_quality, text_features, train_quality_model
 
 _rnd = random.Random(8)
@@ -47,13 +51,42 @@ def test_copies_of_one_text_do_not_set_the_band(spark):
     assert len(got) == len(texts) and all(r.kept for r in got)
 
 
-def test_language_model_is_a_distribution():
-    text = np.frombuffer(b"the cat sat on the mat. the cat", np.uint8)
-    codes, counts = np.unique(sequence_codes(text, np.array([0, 10, len(text)])), return_counts=True)
-    p = np.exp(log_probabilities(codes, counts)).reshape(-1, SYMBOLS)
-    assert np.allclose(p.sum(axis=1), 1, atol=1e-4) and (p > 0).all()
-    other = sequence_codes(text[10:], np.array([0, len(text) - 10]))
-    assert (sequence_codes(text, np.array([0, 10, len(text)]))[10:] == other).all()  # rows don't see each other
+def plain_losses(texts):
+    """Mean loss of each text, each pair taken out of the counts before it is judged."""
+    split = lambda t: re.findall(r"[^\s.,;:?!'\"()|-]+", (t or "").lower())
+    pairs = [list(zip([None, *split(t)], split(t))) for t in texts]
+    counts = Counter(p for own in pairs for p in own)
+    places = Counter(w for _, w in counts)
+
+    def discounts(values):
+        seen = [sum(v == i for v in values) for i in range(5)]
+        y = seen[1] / max(1, seen[1] + 2 * seen[2])
+        return [0] + [min(i, max(0.1, i - (i + 1) * y * seen[i + 1] / max(1, seen[i]))) for i in (1, 2, 3)]
+
+    d, e = discounts(counts.values()), discounts(places.values())
+
+    def loss(pair):
+        left = counts - Counter([pair])
+        before = Counter(w for _, w in left)
+        alone = (before[pair[1]] - e[min(3, before[pair[1]])] + sum(e[min(3, v)] for v in before.values()) / (len(places) + 1)) / sum(before.values())
+        after = {w: n for (b, w), n in left.items() if b == pair[0]}
+        own = after.get(pair[1], 0)
+        return -math.log((own - d[min(3, own)] + sum(d[min(3, n)] for n in after.values()) * alone) / sum(after.values()) if after else alone)
+
+    return [sum(map(loss, own)) / len(own) if own else None for own in pairs]
+
+
+@pytest.mark.parametrize("common", [perplexity_rules.COMMON, 20, 1])
+def test_losses_equal_plain_counts(spark, monkeypatch, common):
+    monkeypatch.setattr(perplexity_rules, "COMMON", common)  # pairs looked up everywhere, in part or in ranges only
+    monkeypatch.setattr(perplexity_rules, "RANGE", 50)
+    texts = ["The cat sat on the mat.", "the cat sat | on a hat", None, "...", "A dog sat on the cat; the dog sat", "on the mat the cat sat", "zebra", "the the the the the"]
+    docs = spark.createDataFrame([(i // 2, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string")  # ids repeat
+    losses = pair_losses(count_pairs(docs, docs.select("doc_id").limit(0)))
+    got = [r.log_perplexity for r in score_texts(docs.coalesce(1), losses).orderBy("doc_id", "n_words", "word_chars").collect()]
+    want = plain_losses(texts)
+    assert sorted(x for x in got if x is not None) == pytest.approx(sorted(x for x in want if x is not None), abs=1 / UNIT)
+    assert got.count(None) == want.count(None) == 2
 
 
 def test_features_do_not_depend_on_the_next_text():
