@@ -2,9 +2,9 @@
 
 Normalisation keeps tokens as arrays in the row (lower-case, letter/digit
 runs, stop words dropped, then lemmatised); sentiment is scored on those
-arrays in the same row. TF-IDF counts each review's terms inside its row: only
-totals per term are shuffled to fit the vocabulary, and nothing to weight the
-counts with it (at most ``max_features`` terms, embedded in the expressions).
+arrays in the same row. To fit the TF-IDF vocabulary, each review's terms are
+counted inside its row and only totals per term are shuffled. The vocabulary (at
+most ``max_features`` terms) is then broadcast to weight the terms.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewlens.functions.lexicon import Lexicon, lookup
+from reviewlens.functions.lexicon import Lexicon
 from reviewlens.functions.sentiment import capital_valences, final_valences, scores_from_valences
 from reviewlens.functions.text import tokens, written_tokens
 
@@ -111,20 +111,14 @@ def tfidf_vocabulary(processed: DataFrame, max_features: int = 1000, min_df: int
 def tfidf(processed: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """(line_no, term_idx, weight), L2-normalised per review.
 
-    Tokens outside the vocabulary are dropped first; the rest are counted,
-    weighted and normalised inside the row, without any shuffle.
+    The vocabulary goes to every task, so tokens outside it are dropped where the
+    text lies. Only the numbers of the terms a review has are shuffled.
     """
-    vocab = vocabulary.select("term", "term_idx", "idf").collect()
-    if not vocab:
-        return processed.select("line_no", F.lit(0).alias("term_idx"), F.lit(0.0).alias("weight")).limit(0)
-    number, idf = {r.term: r.term_idx for r in vocab}, {r.term: r.idf for r in vocab}
-    known = F.filter(_terms(), lambda t: t.isin(*number))
-    weighted = with_term_counts(processed, known).select("line_no", F.explode_outer(F.array(F.transform(
-        "counts", lambda x: F.struct(lookup(number, x["term"], "int").alias("term_idx"),
-                                     (x["tf"] * lookup(idf, x["term"], "double")).alias("w"))))).alias("_w"))
-    norm = F.sqrt(F.aggregate("_w", F.lit(0.0), lambda s, x: s + x["w"] * x["w"]))
-    return weighted.select("line_no", norm.alias("_norm"), F.inline("_w")) \
-                   .select("line_no", "term_idx", (F.col("w") / F.col("_norm")).alias("weight"))
+    known = processed.select("line_no", F.explode(_terms()).alias("term")) \
+        .join(F.broadcast(vocabulary.select("term", "term_idx", "idf")), "term")
+    weighted = known.groupBy("line_no", "term_idx").agg((F.count(F.lit(1)) * F.first("idf")).alias("w"))
+    norm = F.sqrt(F.sum(F.col("w") * F.col("w")).over(Window.partitionBy("line_no")))
+    return weighted.select("line_no", "term_idx", (F.col("w") / norm).alias("weight"))
 
 
 # Reference SQL (DuckDB).
