@@ -2,12 +2,12 @@
 
 By the triangle inequality, the distance between two vectors is at least the
 largest difference of their distances to any pivot. Distance and norms bound the
-inner product from above. Candidates are evaluated in the order of that bound
-until the next one can't enter the result any more.
+inner product from above. The most promising candidates are evaluated first; of
+the others, only those whose bound reaches the k-th best score found there.
 
-Vectors are kept in blocks with their distances to all pivots. Each block of
-queries meets each block of candidates once, and only the best ``k`` of every
-query leave such a meeting.
+Vectors are dealt into blocks, whose distances to all pivots are taken inside
+the task. Each block of queries meets each block of candidates once, and only the
+best ``k`` of every query leave such a meeting.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from reviewlens.llm.components import stored
 
 LARGEST = 1 << 23  # of a component's size: sums of 128 products stay exact
+QUERY_BLOCKS = 4  # blocks of queries that meet a block of candidates at once
 
 
 def distances(x: np.ndarray, pivots: np.ndarray) -> np.ndarray:
@@ -30,20 +31,22 @@ def best_matches(query: np.ndarray, own: int, to_pivots: np.ndarray, ids: np.nda
                  table: np.ndarray, k: int, step: int = 256) -> tuple[np.ndarray, np.ndarray, int]:
     """Ids and scores of the ``k`` best rows but ``own``, ties to smaller ids, and
     the number of rows evaluated. ``norms`` are squared."""
-    least = np.abs(table - to_pivots).max(axis=1)
+    least = np.zeros(len(ids))
+    for distance, to_pivot in zip(table.T, to_pivots):
+        np.maximum(least, np.abs(distance - to_pivot), out=least)
     size = float(query @ query)
     bound = (size + norms - np.maximum(least - 1e-3, 0) ** 2) / 2 + 1e-6 * (size + norms) + 1
-    order = np.argsort(-bound, kind="stable")
-    found, scores = np.zeros(0, np.int64), np.zeros(0)
-    done = 0
-    while done < len(order) and (len(found) < k or bound[order[done]] >= scores[-1]):
-        rows = order[done:done + step]
-        done += len(rows)
-        rows = rows[ids[rows] != own]
-        found, scores = np.concatenate([found, ids[rows]]), np.concatenate([scores, vectors[rows] @ query])
-        top = np.lexsort((found, -scores))[:k]
-        found, scores = found[top], scores[top]
-    return found, scores, done
+
+    def kth(scores: np.ndarray) -> float:
+        return np.partition(scores, -k)[-k] if len(scores) > k else -np.inf
+
+    first = np.argpartition(-bound, step)[:step] if len(ids) > step else np.arange(len(ids))
+    first = first[ids[first] != own]
+    rows = np.flatnonzero((bound >= kth(vectors[first] @ query)) & (ids != own))
+    scores = vectors[rows] @ query if 2 * len(rows) < len(ids) else (vectors @ query)[rows]
+    top = np.flatnonzero(scores >= kth(scores))
+    top = top[np.lexsort((ids[rows[top]], -scores[top]))[:k]]
+    return ids[rows[top]], scores[top], len(rows)
 
 
 def top_matches(vectors: DataFrame, is_query, k: int = 5, scale: float = 256.0, n_pivots: int = 48, block: int = 8192,
@@ -59,52 +62,50 @@ def top_matches(vectors: DataFrame, is_query, k: int = 5, scale: float = 256.0,
     """
     usable = vectors.select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).cast("array<double>").alias("v"), F.coalesce(is_query, F.lit(False)).alias("q")) \
         .where("v is not null and forall(v, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))")
-    usable = stored(usable, "vectors")
-    width, n_rows = usable.agg(F.max(F.size("v")), F.count("*")).first()
+
+    def whole(batches):
+        for batch in batches:
+            lengths, x = np.asarray(batch["v"].value_lengths()), np.floor(scale * np.asarray(batch["v"].flatten()))
+            if (np.abs(x) >= LARGEST).any():
+                raise ValueError(f"a scaled component has a size of {LARGEST} or more")
+            v = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), x.astype(np.int32))
+            yield pa.RecordBatch.from_arrays([batch["vec_id"], v, batch["q"]], names=["vec_id", "v", "q"])
+
+    usable = stored(usable.mapInArrow(whole, "vec_id long, v array<int>, q boolean"), "vectors")
+    width, n_rows, n_queries = usable.agg(F.max(F.size("v")), F.count("*"), F.count_if("q")).first()
     width = max(width or 0, 1)
 
-    def whole(column) -> np.ndarray:
-        column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    def matrix(column: pa.ChunkedArray) -> np.ndarray:
+        column = column.combine_chunks()
         lengths = np.asarray(column.value_lengths()).astype(np.int64)
         x = np.zeros((len(column), width))
-        x[np.repeat(np.arange(len(x)), lengths), np.arange(int(lengths.sum())) - np.repeat(np.cumsum(lengths) - lengths, lengths)] = np.floor(scale * np.asarray(column.flatten()))
-        if (np.abs(x) >= LARGEST).any():
-            raise ValueError(f"a scaled component has a size of {LARGEST} or more")
+        x[np.repeat(np.arange(len(x)), lengths), np.arange(int(lengths.sum())) - np.repeat(np.cumsum(lengths) - lengths, lengths)] = np.asarray(column.flatten())
         return x
 
     # Pivots far from each other, from a bounded sample.
     sample = usable.orderBy(F.xxhash64("vec_id")).limit(1000).select("v").toArrow()
-    sample = whole(sample["v"]) if len(sample) else np.zeros((1, width))
+    sample = matrix(sample["v"]) if len(sample) else np.zeros((1, width))
     chosen, nearest = [0], distances(sample, sample[:1])[:, 0]
     while len(chosen) < min(n_pivots, len(sample)):
         chosen.append(int(nearest.argmax()))
         nearest = np.minimum(nearest, distances(sample, sample[chosen[-1:]])[:, 0])
     pivots = sample[chosen]
 
-    def pack(key, table):
-        x = whole(table["v"])
-        return pa.table({"block": [key[0].as_py()], "ids": [table["vec_id"].to_numpy().tobytes()], "x": [x.tobytes()], "d": [distances(x, pivots).tobytes()]})
-
-    def blocks(rows: DataFrame, n: int) -> DataFrame:
-        return rows.groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(n)).alias("block")).applyInArrow(pack, "block long, ids binary, x binary, d binary")
-
-    n_blocks = -(-n_rows // block) or 1
-    n_queries = usable.where("q").count()
-    candidates = stored(blocks(usable, n_blocks), "blocks")
-    queries = blocks(usable.where("q"), -(-n_queries // block) or 1) \
-        .select(F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_blocks - 1).cast("long"))).alias("block"), F.struct("ids", "x", "d").alias("query"))
-
-    def search(batches):
-        for batch in batches:
-            for row in batch.to_pylist():
-                ids, own = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["query"]["ids"], np.int64)
-                x, q = (np.frombuffer(r["x"]).reshape(-1, width) for r in (row, row["query"]))
-                d, to_pivots = (np.frombuffer(r["d"]).reshape(-1, len(pivots)) for r in (row, row["query"]))
-                norms = (x * x).sum(axis=1)
-                found = [best_matches(q[i], own[i], to_pivots[i], ids, x, norms, d, k)[:2] for i in range(len(own))]
-                yield pa.RecordBatch.from_arrays([pa.array(np.repeat(own, [len(f) for f, _ in found])), pa.array(np.concatenate([f for f, _ in found])),
-                                                  pa.array(np.concatenate([s for _, s in found]).astype(np.int64))], names=["query_id", "vec_id", "score"])
+    # Only single vectors are shuffled, each to the meetings of its block.
+    n_blocks, n_query_blocks = -(-n_rows // block) or 1, -(-n_queries // (QUERY_BLOCKS * block)) or 1
+    own_block = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n))
+    each = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long"))).alias("other")
+    candidates = usable.select("vec_id", "v", F.lit(False).alias("q"), each(n_query_blocks)).withColumn("meeting", own_block(n_blocks) * n_query_blocks + F.col("other"))
+    queries = usable.where("q").select("vec_id", "v", "q", each(n_blocks)).withColumn("meeting", F.col("other") * n_query_blocks + own_block(n_query_blocks))
+
+    def search(table: pa.Table) -> pa.Table:
+        x, ids, asks = matrix(table["v"]), table["vec_id"].to_numpy(), table["q"].to_numpy()
+        q, own, x, ids = x[asks], ids[asks], x[~asks], ids[~asks]
+        d, to_pivots, norms = np.asfortranarray(distances(x, pivots)), distances(q, pivots), (x * x).sum(axis=1)
+        found = [best_matches(q[i], own[i], to_pivots[i], ids, x, norms, d, k)[:2] for i in range(len(own))]
+        return pa.table({"query_id": np.repeat(own, [len(f) for f, _ in found]), "vec_id": np.concatenate([ids[:0], *(f for f, _ in found)]),
+                         "score": np.concatenate([norms[:0], *(s for _, s in found)]).astype(np.int64)})
 
     place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return candidates.join(queries, "block").mapInArrow(search, "query_id long, vec_id long, score long") \
+    return candidates.unionByName(queries).drop("other").groupBy("meeting").applyInArrow(search, "query_id long, vec_id long, score long") \
         .withColumn("rank", place).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

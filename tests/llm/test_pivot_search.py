@@ -31,3 +31,10 @@ def test_search_stops_early():
     pivots = x[::100]
     found, _, done = best_matches(x[1999], 1999, distances(x[1999:], pivots)[0], np.arange(2000), x, (x * x).sum(axis=1), distances(x, pivots), 5)
     assert done < 1000 and set(found) == set(sorted(range(1999), key=lambda i: (-x[i] @ x[1999], i))[:5])
+
+
+def test_moves_single_vectors_between_tasks(spark):
+    """Rows that hold whole packed blocks outgrow the memory of a task."""
+    df = spark.range(300).selectExpr("id as vec_id", "array(float(id % 7), float(id % 11)) as embedding")
+    plan = top_matches(df, F.col("vec_id") % 50 == 0, block=100)._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema" in plan and "binary" not in plan
