@@ -2,8 +2,10 @@
 
 from pyspark.sql import functions as F
 
-from reviewlens.functions.lexicon import Lexicon
+from reviewlens.functions.lexicon import JoinedLexicon, Lexicon
 from reviewlens.functions.sentiment import sentiment, with_scores
+from reviewlens.operators.aspects import ASPECT_COLUMNS, with_aspect_sentiment, with_mentions
+from reviewlens.operators.text import processed_tokens
 
 
 def test_batches_follow_the_rules_of_single_rows(spark):
@@ -13,3 +15,16 @@ def test_batches_follow_the_rules_of_single_rows(spark):
     scored = with_scores(df.withColumn("expected", sentiment(F.col("t"), lex)), {"score": F.col("t")}, lex)
     assert "ArrowEvalPython" in scored._jdf.queryExecution().executedPlan().toString()
     assert all(r.score == r.expected for r in scored.collect())
+
+
+def test_sentences_and_words_of_odd_texts_are_those_of_single_rows(spark):
+    lex = Lexicon(["the"], {"rooms": "room"}, {"good": 1.9}, {"not": ("negator", -0.74)}, {"room": "room", "\u03b1\u03c2": "food", "i\u0307": "value"})
+    # Made-up texts: empty sentences, kinds of white space, letters whose lower case depends on their neighbours.
+    texts = [None, "", " \u3000", "Good rooms. - . .\u00a0.\tThe ROOM?!not-good room", "\u0391\u03a3.\u0391 room", "\u0130 good\x1froom\u2028rooms", "a\r\nroom..room"]
+    df = spark.createDataFrame(list(enumerate(texts)), "line_no long, text string").withColumn("title", F.col("text"))
+    tables = [(k, w, None, None) for k, w in (("stop", "the"),)] + [("lemma", "rooms", "room", None), ("valence", "good", None, 1.9), ("modifier", "not", "negator", -0.74),
+              *(("aspect", t, a, None) for t, a in lex.aspects.items())]
+    joined = JoinedLexicon(spark.createDataFrame(tables, "t string, a string, b string, c double"))
+    both = [{r.line_no: r for r in with_aspect_sentiment(with_mentions(processed_tokens(df, each), each), each)
+             .select("line_no", "mentions", "text_tokens", "title_tokens", *ASPECT_COLUMNS).collect()} for each in (lex, joined)]
+    assert both[0] == both[1]
