@@ -31,7 +31,7 @@ DEEP_FEATURES = items.PROFILE_FEATURES
 # ------------------------------------------------------------ feature rows
 def content_rows(spark: SparkSession, base: str) -> DataFrame:
     """(line_no, features[8], label) for clean reviews with a usable rating."""
-    cf = _features.content_features(jobs._clean(spark, base))
+    cf = _features.content_features(jobs._clean_texts(spark, base))
     return cf.filter(F.col("label").isNotNull()).withColumn("label", F.least(F.greatest("label", F.lit(1.0)), F.lit(5.0)))
 
 
@@ -345,7 +345,7 @@ def _explained(spark, base, background_rows, seed):
 def review_attributions(spark, base, background_rows=50, seed=42):
     """How much each feature moves each clean review's predicted rating."""
     model, _, background = _explained(spark, base, background_rows, seed)
-    rows = _features.content_features(jobs._clean(spark, base))
+    rows = _features.content_features(jobs._clean_texts(spark, base))
     return attributions(rows, model, background)
 
 
