@@ -1,9 +1,12 @@
 """Sentiment of whole batches against the rules applied row by row."""
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from reviewlens.functions import word_arrays
 from reviewlens.functions.lexicon import JoinedLexicon, Lexicon
 from reviewlens.functions.sentiment import sentiment, with_scores
+from reviewlens.functions.text import sentence_lines, spaced_tokens
 from reviewlens.operators.aspects import ASPECT_COLUMNS, with_aspect_sentiment, with_mentions
 from reviewlens.operators.text import processed_tokens
 
@@ -28,3 +31,21 @@ def test_sentences_and_words_of_odd_texts_are_those_of_single_rows(spark):
     both = [{r.line_no: r for r in with_aspect_sentiment(with_mentions(processed_tokens(df, each), each), each)
              .select("line_no", "mentions", "text_tokens", "title_tokens", *ASPECT_COLUMNS).collect()} for each in (lex, joined)]
     assert both[0] == both[1]
+
+
+def test_ascii_texts_are_cut_like_single_rows(spark):
+    lex = Lexicon(["the"], {"rooms": "room"}, {"good": 1.9}, {"not": ("negator", -0.74)}, {"room": "room"})
+    # Made-up texts: each ASCII character between words, alone in a sentence and beside another one.
+    texts = [f"Good{chr(i)}ROOMS the room. {chr(i)} . not{chr(i)}{chr(j)}rooms 9" for i in range(128) for j in (33, 45, 32)]
+    df = spark.createDataFrame(list(enumerate(texts)), "line_no long, text string").withColumn("title", F.lit("")).coalesce(1)
+    assert df.where((spaced_tokens("text") != F.col("text")) | (sentence_lines("text") != F.col("text"))).isEmpty()
+    tables = [("stop", "the", None, None), ("lemma", "rooms", "room", None), ("valence", "good", None, 1.9), ("modifier", "not", "negator", -0.74), ("aspect", "room", "room", None)]
+    joined = JoinedLexicon(spark.createDataFrame(tables, "t string, a string, b string, c double"))
+    both = [{r.line_no: r for r in with_mentions(processed_tokens(df, each), each).select("line_no", "mentions", "text_tokens").collect()} for each in (lex, joined)]
+    assert both[0] == both[1]
+
+
+def test_bytes_of_a_part_of_an_array_are_replaced():
+    texts = pa.array(["A", None, "B-c\u00e9", "", "D.e"])
+    assert word_arrays.recoded(texts[1:], word_arrays.WORDS).to_pylist() == [None, "b c\u00e9", "", "d e"]
+    assert word_arrays.recoded(pa.array([], pa.string()), word_arrays.WORDS).to_pylist() == []
