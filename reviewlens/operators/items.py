@@ -47,17 +47,17 @@ def review_vectors(encoded: DataFrame, lex: Lexicon) -> DataFrame:
     return scored.withColumn("features", F.array(*[F.col(c).cast("double") for c in PROFILE_FEATURES]))
 
 
-def hotel_profiles(vectors: DataFrame, col: str = "features") -> DataFrame:
-    """(hotel_id, profile, n_reviews): entry-wise mean per hotel.
+def hotel_profiles(vectors: DataFrame, col: str = "features", key: str = "hotel_id") -> DataFrame:
+    """(key, profile, n_reviews): entry-wise mean per hotel.
 
     The mean of each entry is a partial aggregation, so a hotel holding a
     large share of the reviews is summed inside each task before the
     shuffle. An entry null on every review of a hotel stays null.
     """
     width = len(PROFILE_FEATURES)
-    agg = vectors.groupBy("hotel_id").agg(
+    agg = vectors.groupBy(key).agg(
         F.count(F.lit(1)).alias("n_reviews"), *[F.avg(F.col(col)[i]).alias(f"_m{i}") for i in range(width)])
-    return agg.select("hotel_id", F.array(*[f"_m{i}" for i in range(width)]).alias("profile"), "n_reviews")
+    return agg.select(key, F.array(*[f"_m{i}" for i in range(width)]).alias("profile"), "n_reviews")
 
 
 def hotel_training_set(profiles: DataFrame, targets: DataFrame) -> DataFrame:

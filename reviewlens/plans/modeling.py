@@ -35,15 +35,10 @@ def content_rows(spark: SparkSession, base: str) -> DataFrame:
     return cf.filter(F.col("label").isNotNull()).withColumn("label", F.least(F.greatest("label", F.lit(1.0)), F.lit(5.0)))
 
 
-def review_feature_rows(spark: SparkSession, base: str) -> DataFrame:
-    """(line_no, author_id, hotel_id, rating, features[14]) for every clean
-    review: six imputed sub-ratings and eight sentiment scores."""
-    v = jobs.review_vectors(spark, base)
-    return v.select("line_no", "author_id", "hotel_id", "rating", "features")
-
-
 def deep_rows(spark: SparkSession, base: str) -> DataFrame:
-    return M.labelled(review_feature_rows(spark, base)).select("line_no", "features", "label")
+    """(line_no, features[14], label) for clean reviews with a usable rating: six
+    imputed sub-ratings and eight sentiment scores."""
+    return M.labelled(jobs.review_vectors(spark, base)).select("line_no", "features", "label")
 
 
 # ------------------------------------------------------------ neural jobs
@@ -215,7 +210,7 @@ def top_predicted_hotels(spark, base, k=5):
 
 # ------------------------------------------------------------ embeddings
 def _autoencoder_and_vectors(spark, base):
-    vectors = review_feature_rows(spark, base)
+    vectors = jobs.review_vectors(spark, base)
     run_folder(spark, "vectors")
     vectors = vectors.checkpoint()
     rows = M.labelled(vectors).select("line_no", "features", "label")
@@ -230,9 +225,10 @@ def _hotel_embeddings(spark, base):
     mean, std = model.mean, model.std
     z = [F.when(F.lit(float(s)) > 0, (F.coalesce(F.col("features")[i], F.lit(float(m))) - float(m)) / float(s if s else 1.0))
          .otherwise(F.lit(0.0)) for i, (m, s) in enumerate(zip(mean, std))]
-    per_hotel = vectors.select("hotel_id", F.array(*z).alias("z")).groupBy("hotel_id") \
+    per_hotel = vectors.select("hotel_url", F.array(*z).alias("z")).groupBy("hotel_url") \
         .agg(*[F.avg(F.col("z")[i]).alias(f"m{i}") for i in range(width)]) \
-        .select("hotel_id", F.array(*[f"m{i}" for i in range(width)]).alias("features"))
+        .select("hotel_url", F.array(*[f"m{i}" for i in range(width)]).alias("features"))
+    per_hotel = jobs.with_hotel_ids(spark, base, per_hotel)
     # Already standardised: encode with an identity scaler.
     ident = neural.Model(model.kind, model.nets, np.zeros(width), np.ones(width))
     b = spark.sparkContext.broadcast(ident.to_bytes())
