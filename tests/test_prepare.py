@@ -68,3 +68,13 @@ def test_folder_of_line_files(spark, sf0001, tmp_path):
     rejects = spark.read.parquet(str(tmp_path / "out" / "quarantine"))
     assert sorted((r.file_name, r.line_number, r.reason) for r in rejects.collect()) == [("a/one +.jsonl", 1, "malformed"), ("b/two.jsonl", 2, "malformed")]
     assert spark.read.parquet(str(tmp_path / "out" / "shards")).where(F.col("aspect_room_compound") > 0).count() == 1
+
+
+def test_chosen_reviews_are_stored_before_they_are_prepared(spark, sf0001, monkeypatch):
+    taken = []
+    monkeypatch.setattr(prepare, "prepare", lambda session, raw, lex, dataset, *rest: taken.append((raw, dataset)))
+    prepare.prepare_random_sample(spark, sf0001, n=50)
+    prepare.prepare_active_subset(spark, sf0001)
+    for raw, dataset in taken:
+        assert raw.inputFiles() and all(f"{dataset}/reviews/" in file for file in raw.inputFiles())
+    assert taken[0][0].count() == 50
